@@ -28,6 +28,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from mercato.session import ship_code
+
 METRICS = ("cosine", "euclidean")
 
 NEIGHBOR_SCHEMA = T.StructType([
@@ -166,6 +168,7 @@ def nearest_neighbors(vectors: DataFrame, k: int, metric: str = "cosine", querie
     """
     if metric not in METRICS:
         raise ValueError(f"metric must be one of {METRICS}")
+    ship_code(vectors.sparkSession)
     n = vectors.count()
     n_blocks = max(1, math.ceil(n / block_size))
     block = F.pmod(F.xxhash64("key"), F.lit(n_blocks)).cast("int")

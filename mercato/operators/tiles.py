@@ -1,0 +1,46 @@
+"""All-pairs work between two sets of dense vectors, cut into bounded tiles.
+
+Rows of each side are hashed into blocks of about ``block_size`` rows; each (left block, right
+block) pair is one Spark group whose rows a NumPy function compares. Every group is bounded by two
+blocks, nothing is emitted per pair of rows, and the number of blocks grows with the data so the
+tile size stays fixed.
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from mercato.session import ship_code
+
+
+def blocked_pairs(left: DataFrame, right: DataFrame, key: str, fn, schema: T.StructType,
+                  block_size: int = 2048) -> DataFrame:
+    """Run ``fn(left_pdf, right_pdf) -> pdf`` on every tile of ``left x right``.
+
+    Both inputs must carry the same columns, including the unique ``key``. ``fn`` receives the
+    tile's left and right rows as pandas frames (without the helper columns).
+    """
+    ship_code(left.sparkSession)
+    n_left = left.count()
+    n_right = right.count()
+    bl = max(1, math.ceil(n_left / block_size))
+    br = max(1, math.ceil(n_right / block_size))
+    lb = F.pmod(F.xxhash64(F.col(key), F.lit("left")), F.lit(bl)).cast("int")
+    rb = F.pmod(F.xxhash64(F.col(key), F.lit("right")), F.lit(br)).cast("int")
+    cols = left.columns
+    lt = (left.withColumn("_lb", lb).withColumn("_rb", F.explode(F.sequence(F.lit(0), F.lit(br - 1))))
+          .withColumn("_role", F.lit(0)))
+    rt = (right.withColumn("_rb", rb).withColumn("_lb", F.explode(F.sequence(F.lit(0), F.lit(bl - 1))))
+          .withColumn("_role", F.lit(1)))
+    tiles = lt.select("_lb", "_rb", "_role", *cols).unionByName(rt.select("_lb", "_rb", "_role", *cols))
+
+    def run(pdf):
+        lpdf = pdf[pdf["_role"] == 0][cols].reset_index(drop=True)
+        rpdf = pdf[pdf["_role"] == 1][cols].reset_index(drop=True)
+        return fn(lpdf, rpdf)
+
+    return tiles.groupBy("_lb", "_rb").applyInPandas(run, schema=schema)

@@ -55,3 +55,33 @@ def warehouse_dir(spark: SparkSession) -> str:
 def fresh_subdir(base: str, prefix: str) -> str:
     """A new, unique folder name under ``base`` for one run's scratch output."""
     return f"{base.rstrip('/')}/{prefix}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set = set()
+
+
+def ship_code(spark: SparkSession) -> None:
+    """Make this package importable in executor Python workers (as ``--py-files`` would).
+
+    Jobs with pandas UDFs call this once per session: the package is zipped on the driver and
+    added with ``SparkContext.addPyFile``, which distributes it to every executor.
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    parent = os.path.dirname(root)
+    target = os.path.join(tempfile.mkdtemp(prefix="mercato-code-"), "mercato.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for dirpath, _, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(dirpath, name)
+                    zf.write(full, os.path.relpath(full, parent))
+    sc.addPyFile(target)
+    _SHIPPED.add(key)
