@@ -112,13 +112,15 @@ def _pass(df: DataFrame, features: list[str], beta: np.ndarray, kind: str, y):
     return float(r["loss"] or 0.0), h, g
 
 
-def newton_fit(df: DataFrame, features: list[str], label, kind: str, C: float = 1.0, tol: float = 1e-20,
-               max_iter: int = 100) -> np.ndarray:
+def newton_fit(df: DataFrame, features: list[str], label, kind: str, C: float = 1.0, tol: float = 1e-10,
+               max_iter: int = 60) -> np.ndarray:
     """Newton's method for L2-penalised logistic regression (labels 0/1) or the squared-hinge SVM
     (labels -1/+1); returns ``[intercept, weights...]``.
 
-    Each pass evaluates the objective, gradient and Hessian at one point; a step that does not
-    lower the objective is halved before it is taken."""
+    Each pass evaluates the objective, gradient and Hessian at one point. Steps are halved until
+    the objective falls; once the Newton decrement is below ``tol`` relative to the objective, one
+    last full step (quadratic convergence) finishes the fit.
+    """
     p = len(features) + 1
     pen = np.eye(p)
     pen[0, 0] = 0.0
@@ -128,19 +130,20 @@ def newton_fit(df: DataFrame, features: list[str], label, kind: str, C: float =
     for _ in range(max_iter):
         grad = pen @ beta + C * g
         step = np.linalg.solve(pen + C * h, grad)
-        decrement = float(grad @ step)  # Newton decrement squared: predicted halved gain x 2
+        decrement = float(grad @ step)
         if decrement <= tol * max(1.0, abs(current)):
-            break
-        t = 1.0
-        while True:
+            return beta - step
+        t, accepted = 1.0, False
+        for _ in range(40):
             cand = beta - t * step
             loss, h2, g2 = _pass(df, features, cand, kind, label)
             value = 0.5 * float(cand[1:] @ cand[1:]) + C * loss
-            if value <= current or t < 1e-8:
+            if value <= current:
+                accepted = True
                 break
             t *= 0.5
-        if value > current:
-            break
+        if not accepted:
+            return beta
         beta, current, h, g = cand, value, h2, g2
     return beta
 

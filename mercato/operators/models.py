@@ -72,16 +72,17 @@ def tree_estimator(family: str, task: str, label: str, seed: int = 42, **params)
     common = dict(featuresCol="features", labelCol=label, predictionCol="prediction", seed=seed)
     if family == "decision_tree":
         cls = DecisionTreeRegressor if task == "regression" else DecisionTreeClassifier
-        return cls(maxDepth=params.get("max_depth", 6), **common)
+        return cls(maxDepth=params.get("max_depth", 3), minInstancesPerNode=params.get("min_rows", 50), **common)
     if family == "random_forest":
         cls = RandomForestRegressor if task == "regression" else RandomForestClassifier
         return cls(numTrees=params.get("trees", 100), maxDepth=params.get("max_depth", 8),
-                   featureSubsetStrategy="auto", bootstrap=True, **common)
+                   minInstancesPerNode=params.get("min_rows", 5), featureSubsetStrategy="auto",
+                   bootstrap=True, **common)
     if family == "boosted_trees":
         cls = GBTRegressor if task == "regression" else GBTClassifier
-        return cls(maxIter=params.get("iterations", 100), maxDepth=params.get("max_depth", 3),
+        return cls(maxIter=params.get("iterations", 100), maxDepth=params.get("max_depth", 2),
                    stepSize=params.get("step", 0.1), subsamplingRate=params.get("subsample", 1.0),
-                   **common)
+                   minInstancesPerNode=params.get("min_rows", 20), **common)
     raise ValueError(f"unknown tree family {family!r}")
 
 
