@@ -34,13 +34,11 @@ def _clean_text(c):
     return F.when(~F.lower(F.trim(c)).isin(MISSING_WORDS), c)
 
 
-def coerce_types(df: DataFrame) -> DataFrame:
-    """Missing-value words become null; text columns holding numbers or dates get proper types.
+def coercion_exprs(df: DataFrame) -> dict[str, str]:
+    """Per column, the SQL that cleans and types it (see :func:`coerce_types`).
 
-    A string column whose remaining values (trimmed) are all whole numbers becomes bigint, all
-    numbers double, all yyyy-MM-dd dates date; other text is kept as stored. NaN in floating
-    columns becomes null. One aggregation decides every column's type.
-    """
+    One aggregation over the data decides each text column's type; the result is plain SQL text,
+    so a saved preparation applies exactly the same decisions to new rows."""
     strings = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
     checks = []
     for i, c in enumerate(strings):
@@ -54,25 +52,37 @@ def coerce_types(df: DataFrame) -> DataFrame:
                    .alias(f"t{i}")]
     stats = df.agg(*checks).first() if checks else None
     idx = {c: i for i, c in enumerate(strings)}
-    out = []
+    words = ", ".join("'" + w + "'" for w in MISSING_WORDS)
+    out = {}
     for f in df.schema.fields:
-        c = col(f.name)
+        name = q(f.name)
         if f.name in idx:
             i = idx[f.name]
-            v = _clean_text(c)
+            cleaned = f"CASE WHEN lower(trim({name})) IN ({words}) THEN NULL ELSE {name} END"
             if stats[f"p{i}"] > 0 and stats[f"l{i}"] == 0:
-                out.append(F.trim(v).cast("bigint").alias(f.name))
+                out[f.name] = f"CAST(trim({cleaned}) AS BIGINT)"
             elif stats[f"p{i}"] > 0 and stats[f"d{i}"] == 0:
-                out.append(F.trim(v).cast("double").alias(f.name))
+                out[f.name] = f"CAST(trim({cleaned}) AS DOUBLE)"
             elif stats[f"p{i}"] > 0 and stats[f"t{i}"] == 0:
-                out.append(F.to_date(F.trim(v), "yyyy-MM-dd").alias(f.name))
+                out[f.name] = f"to_date(trim({cleaned}), 'yyyy-MM-dd')"
             else:
-                out.append(v.alias(f.name))
+                out[f.name] = cleaned
         elif isinstance(f.dataType, FLOAT_TYPES):
-            out.append(F.when(~F.isnan(c), c).alias(f.name))
+            out[f.name] = f"CASE WHEN isnan({name}) THEN NULL ELSE {name} END"
         else:
-            out.append(c)
-    return df.select(*out)
+            out[f.name] = name
+    return out
+
+
+def coerce_types(df: DataFrame) -> DataFrame:
+    """Missing-value words become null; text columns holding numbers or dates get proper types.
+
+    A string column whose remaining values (trimmed) are all whole numbers becomes bigint, all
+    numbers double, all yyyy-MM-dd dates date; other text is kept as stored. NaN in floating
+    columns becomes null. One aggregation decides every column's type.
+    """
+    exprs = coercion_exprs(df)
+    return df.select(*[F.expr(exprs[c]).alias(c) for c in df.columns])
 
 
 def resolve_features(columns: list[str], task: str, features=None, target=None) -> tuple[list[str], str | None]:

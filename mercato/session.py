@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
 
 from pyspark.sql import SparkSession
@@ -23,6 +24,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
@@ -58,6 +60,7 @@ def fresh_subdir(base: str, prefix: str) -> str:
 
 
 _SHIPPED: set = set()
+_SHIP_LOCK = threading.Lock()
 
 
 def ship_code(spark: SparkSession) -> None:
@@ -72,8 +75,18 @@ def ship_code(spark: SparkSession) -> None:
 
     sc = spark.sparkContext
     key = sc.applicationId
-    if key in _SHIPPED:
-        return
+    with _SHIP_LOCK:
+        if key in _SHIPPED:
+            return
+        _ship(sc)
+        _SHIPPED.add(key)
+
+
+def _ship(sc) -> None:
+    import os
+    import tempfile
+    import zipfile
+
     root = os.path.dirname(os.path.abspath(__file__))
     parent = os.path.dirname(root)
     target = os.path.join(tempfile.mkdtemp(prefix="mercato-code-"), "mercato.zip")
@@ -84,4 +97,3 @@ def ship_code(spark: SparkSession) -> None:
                     full = os.path.join(dirpath, name)
                     zf.write(full, os.path.relpath(full, parent))
     sc.addPyFile(target)
-    _SHIPPED.add(key)
