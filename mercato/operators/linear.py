@@ -187,3 +187,119 @@ def linear_prediction(coefs: list[tuple[str, float]]):
     for c, w in terms.items():
         eta = eta + col(c).cast("double") * F.lit(w)
     return eta
+
+
+# --------------------------------------------------------------------------------------------
+# wide feature sets: per-partition NumPy partial sums
+# --------------------------------------------------------------------------------------------
+
+_PARTIAL_SCHEMA = "v array<double>"
+
+
+def partition_sums(df: DataFrame, columns: list[str], fn) -> np.ndarray:
+    """Sum ``fn(x)`` over all rows, where ``x`` is a batch of ``columns`` as a NumPy matrix.
+
+    Each task folds its batches into one vector and emits it (one row per partition), so the
+    driver receives ``partitions x len(result)`` numbers however many rows there are, as with
+    MLlib's tree aggregation. Used when the number of features makes per-cell SQL aggregates
+    (quadratic in the feature count) too large to compile."""
+    from mercato.session import ship_code
+
+    ship_code(df.sparkSession)
+
+    def run(batches):
+        import pandas as pd
+        acc = None
+        for pdf in batches:
+            x = pdf.to_numpy(dtype=np.float64)
+            out = fn(x)
+            acc = out if acc is None else acc + out
+        if acc is not None:
+            yield pd.DataFrame({"v": [acc.tolist()]})
+
+    rows = df.select(*[col(c).cast("double") for c in columns]).mapInPandas(run, _PARTIAL_SCHEMA).collect()
+    return np.sum([np.asarray(r["v"]) for r in rows], axis=0)
+
+
+def _numpy_pass(df: DataFrame, features: list[str], label_col: str, beta: np.ndarray, kind: str):
+    p = len(features) + 1
+    b = beta.copy()
+
+    def fn(x):
+        y = x[:, 0]
+        xa = np.column_stack([np.ones(len(x)), x[:, 1:]])
+        eta = xa @ b
+        if kind == "logistic":
+            s = 1.0 / (1.0 + np.exp(-eta))
+            loss = np.where(eta > 0, eta + np.log1p(np.exp(-eta)), np.log1p(np.exp(eta))) - y * eta
+            w, g = s * (1 - s), s - y
+        else:
+            ys = np.where(y > 0, 1.0, -1.0)
+            m = 1 - ys * eta
+            act = (m > 0).astype(float)
+            loss, w, g = act * m * m, 2.0 * act, -2.0 * act * m * ys
+        h = (xa * w[:, None]).T @ xa
+        return np.concatenate([[loss.sum()], h.ravel(), xa.T @ g])
+
+    out = partition_sums(df, [label_col] + features, fn)
+    return float(out[0]), out[1:1 + p * p].reshape(p, p), out[1 + p * p:]
+
+
+def newton_fit_wide(df: DataFrame, features: list[str], label_col: str, kind: str, C: float = 1.0,
+                    tol: float = 1e-10, max_iter: int = 60) -> np.ndarray:
+    """:func:`newton_fit` for many features: each pass is one per-partition NumPy aggregation.
+    ``label_col`` holds 0/1 labels (the SVM maps them to -1/+1)."""
+    p = len(features) + 1
+    pen = np.eye(p)
+    pen[0, 0] = 0.0
+    beta = np.zeros(p)
+    loss, h, g = _numpy_pass(df, features, label_col, beta, kind)
+    current = C * loss
+    for _ in range(max_iter):
+        grad = pen @ beta + C * g
+        step = np.linalg.lstsq(pen + C * h, grad, rcond=None)[0]
+        decrement = float(grad @ step)
+        if decrement <= tol * max(1.0, abs(current)):
+            return beta - step
+        t, accepted = 1.0, False
+        for _ in range(40):
+            cand = beta - t * step
+            loss, h2, g2 = _numpy_pass(df, features, label_col, cand, kind)
+            value = 0.5 * float(cand[1:] @ cand[1:]) + C * loss
+            if value <= current:
+                accepted = True
+                break
+            t *= 0.5
+        if not accepted:
+            return beta
+        beta, current, h, g = cand, value, h2, g2
+    return beta
+
+
+def class_moments(df: DataFrame, features: list[str], label_col: str, classes: list[float]):
+    """Per class: count, mean vector and scatter matrix, from one per-partition NumPy pass."""
+    p = len(features)
+    k = len(classes)
+    cls = np.asarray(classes, dtype=np.float64)
+
+    def fn(x):
+        y, xs = x[:, 0], x[:, 1:]
+        out = []
+        for c in cls:
+            sel = xs[y == c]
+            out.append(np.concatenate([[len(sel)], sel.sum(axis=0), (sel.T @ sel).ravel()]))
+        return np.concatenate(out)
+
+    flat = partition_sums(df, [label_col] + features, fn)
+    size = 1 + p + p * p
+    stats = {}
+    for i, c in enumerate(classes):
+        part = flat[i * size:(i + 1) * size]
+        n = part[0]
+        if n == 0:
+            continue
+        mean = part[1:1 + p] / n
+        scatter = part[1 + p:].reshape(p, p) - n * np.outer(mean, mean)
+        stats[c] = (int(n), mean, scatter)
+    del k
+    return stats

@@ -24,6 +24,7 @@ import math
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
+import pandas as pd
 from pyspark import keyword_only
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import GBTClassifier
@@ -233,15 +234,15 @@ def fit_family(family: str, task: str, train: DataFrame, cols: list[str], seed:
         return LinearRegression(featuresCol="features", labelCol="label", loss="huber", epsilon=1.35,
                                 regParam=1e-4, standardization=True, maxIter=50).fit(train)
     if family == "logistic_regression":
-        beta = linear.newton_fit(train, cols, F.col("label"), "logistic", C=1.0)
+        beta = linear.newton_fit_wide(train, cols, "label", "logistic", C=1.0)
         expr = _linear_sql(cols, beta[0], beta[1:])
         return _sql_model(f"CASE WHEN ({expr}) > 0 THEN 1D ELSE 0D END AS prediction, {_sigmoid(expr)} AS score")
     if family == "linear_svm":
-        beta = linear.newton_fit(train, cols, F.when(F.col("label") > 0, 1.0).otherwise(-1.0), "svm", C=1.0)
+        beta = linear.newton_fit_wide(train, cols, "label", "svm", C=1.0)
         expr = _linear_sql(cols, beta[0], beta[1:])
         return _sql_model(f"CASE WHEN ({expr}) > 0 THEN 1D ELSE 0D END AS prediction, {_sigmoid(expr)} AS score")
     if family in ("naive_bayes", "linear_discriminant", "quadratic_discriminant"):
-        return _sql_model(_gaussian_sql(family, train, cols))
+        return _ChainModel([GaussianScorer(spec=json.dumps(_gaussian_spec(family, train, cols)))])
     if family in models.TREE_FAMILIES:
         est = models.tree_estimator(family, task, "label", seed, **tree_params)
         if family == "boosted_trees" and task == "classification":
@@ -289,46 +290,74 @@ class _ChainModel:
         return self.pipeline.transform(df)
 
 
-def _gaussian_sql(family: str, train: DataFrame, cols: list[str]) -> str:
-    from mercato.operators.gaussian import class_stats
-    divisor = "population" if family == "naive_bayes" else "sample"
-    stats = class_stats(train, cols, "label", divisor)
+def _gaussian_spec(family: str, train: DataFrame, cols: list[str]) -> dict:
+    """Fitted Gaussian classifier as plain numbers: per class a log prior, mean and the inverse
+    covariance (diagonal for naive Bayes, pooled for LDA, per class for QDA) with its log
+    determinant. One per-partition NumPy pass gathers the class moments."""
+    classes = sorted(float(r[0]) for r in train.select("label").distinct().collect())
+    stats = linear.class_moments(train, cols, "label", classes)
     n = sum(v[0] for v in stats.values())
-    scores = {}
+    p = len(cols)
+    out = {"cols": cols, "classes": []}
     if family == "naive_bayes":
-        overall = train.agg(*[F.var_pop(q(c)).alias(f"v{i}") for i, c in enumerate(cols)]).first()
-        eps = 1e-9 * max([(overall[f"v{i}"] or 0.0) for i in range(len(cols))] + [1e-12])
-        for cls, (nk, m, s) in stats.items():
-            terms = [_lit(math.log(nk / n))]
-            for i, c in enumerate(cols):
-                var = float(s[i, i]) + eps
-                terms.append(f"({_lit(-0.5 * math.log(2 * math.pi * var))} - pow({q(c)} - {_lit(m[i])}, 2) / {_lit(2 * var)})")
-            scores[cls] = " + ".join(terms)
-    else:
-        k = len(stats)
-        p = len(cols)
-        ridge = 1e-6 * np.eye(p)
-        if family == "linear_discriminant":
-            pooled = sum((v[0] - 1) * v[2] for v in stats.values()) / max(n - k, 1)
-            pooled = pooled + ridge * max(1.0, float(np.trace(pooled)) / p)
-            inv = np.linalg.pinv(pooled)
-        for cls, (nk, m, s) in stats.items():
-            if family == "linear_discriminant":
-                w = inv @ m
-                scores[cls] = _linear_sql(cols, -0.5 * float(m @ w) + math.log(nk / n), w)
-            else:
-                sk = s + ridge * max(1.0, float(np.trace(s)) / p)
-                inv_k = np.linalg.pinv(sk)
-                _, logdet = np.linalg.slogdet(sk)
-                quad = " + ".join(f"({q(a)} - {_lit(m[i])}) * ({q(b)} - {_lit(m[j])}) * {_lit(inv_k[i, j])}"
-                                  for i, a in enumerate(cols) for j, b in enumerate(cols) if inv_k[i, j] != 0)
-                scores[cls] = f"{_lit(-0.5 * logdet + math.log(nk / n))} - 0.5D * ({quad or '0D'})"
-    classes = sorted(scores)
-    if len(classes) == 1:
-        return f"{_lit(classes[0])} AS prediction, {_lit(classes[0])} AS score"
-    s0, s1 = scores[classes[0]], scores[classes[-1]]
-    return (f"CASE WHEN ({s1}) > ({s0}) THEN {_lit(classes[-1])} ELSE {_lit(classes[0])} END AS prediction, "
-            f"1D / (1D + exp(({s0}) - ({s1}))) AS score")
+        total = sum(v[2] for v in stats.values())
+        grand = sum(v[0] * v[1] for v in stats.values()) / n
+        overall_var = (np.diag(total) + sum(v[0] * (v[1] - grand) ** 2 for v in stats.values())) / n
+        eps = 1e-9 * max(float(overall_var.max()), 1e-12)
+    if family == "linear_discriminant":
+        pooled = sum(v[2] for v in stats.values()) / max(n - len(stats), 1)
+        pooled = pooled + 1e-6 * max(1.0, float(np.trace(pooled)) / p) * np.eye(p)
+    for c, (nk, m, scatter) in sorted(stats.items()):
+        if family == "naive_bayes":
+            var = np.diag(scatter) / nk + eps
+            inv, logdet = np.diag(1.0 / var), float(np.sum(np.log(var)))
+        elif family == "linear_discriminant":
+            inv, logdet = np.linalg.pinv(pooled), 0.0
+        else:
+            cov = scatter / max(nk - 1, 1)
+            cov = cov + 1e-6 * max(1.0, float(np.trace(cov)) / p) * np.eye(p)
+            inv, logdet = np.linalg.pinv(cov), float(np.linalg.slogdet(cov)[1])
+        out["classes"].append({"label": c, "log_prior": math.log(nk / n), "mean": m.tolist(),
+                               "inv": inv.tolist(), "logdet": logdet})
+    return out
+
+
+class GaussianScorer(Transformer, DefaultParamsReadable, DefaultParamsWritable):
+    """Scores a fitted Gaussian classifier (``spec`` as JSON) in Arrow batches: ``prediction``
+    (largest log prior plus Gaussian log density, smaller class on ties) and ``score`` (posterior
+    probability of the larger class)."""
+
+    spec = Param(Params._dummy(), "spec", "fitted classifier as JSON", typeConverter=TypeConverters.toString)
+
+    @keyword_only
+    def __init__(self, spec: str = "{}"):
+        super().__init__()
+        self._setDefault(spec="{}")
+        self._set(**self._input_kwargs)
+
+    def _transform(self, df: DataFrame) -> DataFrame:
+        spec = json.loads(self.getOrDefault(self.spec))
+        classes = spec["classes"]
+
+        @F.pandas_udf("prediction double, score double")
+        def score(rows: pd.DataFrame) -> pd.DataFrame:
+            x = rows.to_numpy(dtype=np.float64)
+            s = []
+            for cl in classes:
+                d = x - np.asarray(cl["mean"])
+                quad = np.einsum("ij,jk,ik->i", d, np.asarray(cl["inv"]), d)
+                s.append(cl["log_prior"] - 0.5 * cl["logdet"] - 0.5 * quad)
+            s = np.column_stack(s)
+            best = np.argmax(s, axis=1)
+            labels = np.asarray([cl["label"] for cl in classes])
+            top = s - s.max(axis=1, keepdims=True)
+            post = np.exp(top) / np.exp(top).sum(axis=1, keepdims=True)
+            return pd.DataFrame({"prediction": labels[best], "score": post[:, -1]})
+
+        ship_code(df.sparkSession)
+        inputs = F.struct(*[F.col(q(c)).cast("double").alias(f"x{i}") for i, c in enumerate(spec["cols"])])
+        out = df.withColumn("_g", score(inputs))
+        return out.withColumn("prediction", F.col("_g.prediction")).withColumn("score", F.col("_g.score")).drop("_g")
 
 
 # --------------------------------------------------------------------------------------------
