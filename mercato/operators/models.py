@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from mercato.functions.columns import INTEGRAL_TYPES, NUMERIC_TYPES, col
 from mercato.operators.tiles import blocked_pairs
-from mercato.session import checkpoint_dir
+from mercato.session import checkpoint_dir, ship_code
 
 # --------------------------------------------------------------------------------------------
 # task inference and baselines
@@ -249,3 +249,76 @@ def cluster_metrics(assigned: DataFrame, features: list[str], cluster: str = "cl
         .otherwise((F.col("b") - F.col("a")) / F.greatest("a", "b"))
     sil = rows.agg(F.avg(s)).first()[0]
     return spark.createDataFrame([(sil, ch, db)], schema)
+
+
+# --------------------------------------------------------------------------------------------
+# approximate nearest neighbours (sorted neighbourhood)
+# --------------------------------------------------------------------------------------------
+
+
+def knn_predict_approx(train: DataFrame, query: DataFrame, features: list[str], label: str, k: int = 5,
+                       block_size: int = 2048, reach: int = 1) -> DataFrame:
+    """Like :func:`knn_predict`, but each query row is compared only with training rows whose
+    projection on the data's first principal direction falls in the same block or ``reach``
+    neighbouring blocks (blocks cut at approximate quantiles of the projection).
+
+    Work is linear in the rows (``2 * reach + 1`` blocks per row) instead of quadratic; rows whose
+    true neighbours lie farther along the projection get approximate neighbours. ``query`` carries
+    a unique ``_rid``; returns ``(_rid, prediction)``."""
+    from pyspark.ml.feature import Bucketizer
+
+    from mercato.operators.linear import centred_stats
+
+    ship_code(train.sparkSession)
+    xs = [col(c).cast("double") for c in features]
+    stats = centred_stats(train.select(*[x.alias(c) for x, c in zip(xs, features)], F.lit(0.0).alias("_z")),
+                          features, "_z")
+    n, mean, cov = stats[0], stats[1], stats[3] / max(stats[0], 1)
+    _, vecs = np.linalg.eigh(cov)
+    direction = vecs[:, -1]
+    proj = sum([(col(c).cast("double") - float(m)) * float(w) for c, m, w in zip(features, mean, direction)],
+               F.lit(0.0))
+    n_blocks = max(1, int(np.ceil(n / block_size)))
+    probs = [i / n_blocks for i in range(1, n_blocks)]
+    cuts = train.agg(F.percentile_approx(proj, probs, 10000)).first()[0] if probs else []
+    splits = [-float("inf")] + sorted(set(float(c) for c in (cuts or []))) + [float("inf")]
+    if len(splits) >= 3:
+        bucketize = Bucketizer(splits=splits, inputCol="_proj", outputCol="_blk", handleInvalid="keep").transform
+    else:
+        def bucketize(df):
+            return df.withColumn("_blk", F.lit(0.0))
+    cols = ["_rid", "_label"] + features
+    t = bucketize(train.select(F.col("_rid"), col(label).cast("double").alias("_label"),
+                               *[col(c).cast("double").alias(c) for c in features], proj.alias("_proj")))
+    qy = bucketize(query.select(F.col("_rid"), F.lit(None).cast("double").alias("_label"),
+                                *[col(c).cast("double").alias(c) for c in features], proj.alias("_proj")))
+    offsets = F.sequence(F.lit(-reach), F.lit(reach))
+    left = (qy.withColumn("_off", F.explode(offsets))
+            .select(F.col("_blk").cast("int").alias("_lb"), (F.col("_blk") + F.col("_off")).cast("int").alias("_rb"),
+                    F.lit(0).alias("_role"), *cols))
+    right = t.select(F.col("_blk").cast("int").alias("_lb"), F.col("_blk").cast("int").alias("_rb"),
+                     F.lit(1).alias("_role"), *cols)
+    right = (right.withColumn("_off", F.explode(offsets))
+             .select((F.col("_rb") - F.col("_off")).alias("_lb"), "_rb", "_role", *cols))
+    tile_fn = _knn_tile(features, k)
+
+    def run(pdf):
+        lpdf = pdf[pdf["_role"] == 0][cols].reset_index(drop=True)
+        rpdf = pdf[pdf["_role"] == 1][cols].reset_index(drop=True)
+        return tile_fn(lpdf, rpdf)
+
+    cands = left.unionByName(right).groupBy("_lb", "_rb").applyInPandas(run, schema=_KNN_SCHEMA)
+    return _knn_from_candidates(cands, k)
+
+
+def _knn_from_candidates(cands: DataFrame, k: int) -> DataFrame:
+    w = Window.partitionBy("qid").orderBy("d2")
+    kth = (cands.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= k)
+           .groupBy("qid").agg(F.max("d2").alias("kth"), F.count("*").alias("kk")))
+    agg = (cands.join(kth, "qid").where(F.col("d2") <= F.col("kth"))
+           .groupBy("qid", "kth", "kk")
+           .agg(F.sum(F.when(F.col("d2") < F.col("kth"), F.col("y")).otherwise(0.0)).alias("closer"),
+                F.count_if(F.col("d2") < F.col("kth")).alias("nc"),
+                F.avg(F.when(F.col("d2") == F.col("kth"), F.col("y"))).alias("tie")))
+    pred = (F.col("closer") + (F.col("kk") - F.col("nc")) * F.col("tie")) / F.col("kk")
+    return agg.select(F.col("qid").alias("_rid"), pred.alias("prediction"))

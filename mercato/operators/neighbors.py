@@ -193,3 +193,85 @@ def nearest_neighbors(vectors: DataFrame, k: int, metric: str = "cosine", querie
     w = Window.partitionBy("customer_id").orderBy(F.round("distance", 9), "neighbor_id")
     return (cands.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
             .select("customer_id", F.col("rank").cast("int"), "neighbor_id", "distance"))
+
+
+# --------------------------------------------------------------------------------------------
+# approximate cosine neighbours: random-projection buckets
+# --------------------------------------------------------------------------------------------
+
+_MASK = (1 << 64) - 1
+
+
+def _mix(x: np.ndarray) -> np.ndarray:
+    """SplitMix64 finaliser on unsigned 64-bit integers (vectorised)."""
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
+
+
+def band_keys(items: np.ndarray, vals: np.ndarray, bands: int, bits: int, seed: int) -> list[int]:
+    """Signs of ``bands * bits`` random +-1 projections of one sparse vector, packed per band.
+
+    The projection weight of an item is a hash of (seed, projection, item), so every executor
+    derives the same hyperplanes without any broadcast."""
+    if len(items) == 0:
+        return [0] * bands
+    proj = np.arange(bands * bits, dtype=np.uint64)
+    with np.errstate(over="ignore"):
+        h = _mix(items.astype(np.uint64)[None, :] * np.uint64(0x9E3779B97F4A7C15)
+                 + proj[:, None] * np.uint64(0xD1B54A32D192ED03) + np.uint64(seed))
+    signs = np.where((h >> np.uint64(63)) == 1, 1.0, -1.0)
+    positive = (signs @ vals) > 0
+    out = []
+    for b in range(bands):
+        key = 0
+        for j in range(bits):
+            key = (key << 1) | int(positive[b * bits + j])
+        out.append(key)
+    return out
+
+
+def approximate_neighbors(vectors: DataFrame, k: int = 10, bands: int = 40, bits: int = 3, seed: int = 42,
+                          block_size: int = 2048) -> DataFrame:
+    """Approximate cosine neighbours with exact distances.
+
+    Customers whose random-projection signatures agree on any band are compared exactly (large
+    buckets are split into bounded sub-blocks compared pairwise); the ``k + 1`` smallest ids are
+    added as candidates for everyone, so each customer gets ``k`` neighbours when ``k`` others exist.
+    Returns ``customer_id, rank, neighbor_id, distance`` ranked like :func:`nearest_neighbors`."""
+    ship_code(vectors.sparkSession)
+
+    @F.pandas_udf("array<bigint>")
+    def keys(items: pd.Series, vals: pd.Series) -> pd.Series:
+        return pd.Series([band_keys(np.asarray(i, dtype=np.int64), np.asarray(v, dtype=np.float64), bands, bits, seed)
+                          for i, v in zip(items, vals)])
+
+    base = vectors.withColumn("bkeys", keys("items", "vals"))
+    bucketed = base.select("key", "items", "vals", "sq_norm",
+                           F.posexplode("bkeys").alias("band", "bkey"))
+    sizes = bucketed.groupBy("band", "bkey").agg(F.count("*").alias("size"))
+    sub = (bucketed.join(sizes, ["band", "bkey"])
+           .withColumn("nsub", F.greatest(F.lit(1), F.ceil(F.col("size") / block_size)).cast("int"))
+           .withColumn("sub", F.pmod(F.xxhash64("key", F.lit(seed)), F.col("nsub")).cast("int")))
+    tiles = (sub.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("nsub") - 1)))
+             .select("band", "bkey", F.least("sub", "other").alias("tile_lo"), F.greatest("sub", "other").alias("tile_hi"),
+                     F.when(F.col("sub") <= F.col("other"), 0).otherwise(1).alias("role"),
+                     F.lit(True).alias("symmetric"), "key", "items", "vals", "sq_norm"))
+    in_buckets = tiles.groupBy("band", "bkey", "tile_lo", "tile_hi").applyInPandas(
+        _tile_function(k, "cosine"), schema=NEIGHBOR_SCHEMA)
+    # fallback candidates: the k + 1 smallest ids, compared with every vector block by block
+    n = vectors.count()
+    n_blocks = max(1, math.ceil(n / block_size))
+    fillers = vectors.orderBy("key").limit(k + 1)
+    left = (vectors.withColumn("tile_lo", F.pmod(F.xxhash64("key"), F.lit(n_blocks)).cast("int"))
+            .select("tile_lo", F.lit(0).alias("tile_hi"), F.lit(0).alias("role"), F.lit(False).alias("symmetric"),
+                    "key", "items", "vals", "sq_norm"))
+    right = (fillers.withColumn("tile_lo", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+             .select("tile_lo", F.lit(0).alias("tile_hi"), F.lit(1).alias("role"), F.lit(False).alias("symmetric"),
+                     "key", "items", "vals", "sq_norm"))
+    from_fillers = left.unionByName(right).groupBy("tile_lo", "tile_hi").applyInPandas(
+        _tile_function(k, "cosine"), schema=NEIGHBOR_SCHEMA)
+    cands = in_buckets.unionByName(from_fillers).dropDuplicates(["customer_id", "neighbor_id"])
+    w = Window.partitionBy("customer_id").orderBy(F.round("distance", 9), "neighbor_id")
+    return (cands.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+            .select("customer_id", F.col("rank").cast("int"), "neighbor_id", "distance"))

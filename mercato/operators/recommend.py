@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercato.functions.joins import broadcast_if_small
-from mercato.operators.neighbors import nearest_neighbors, sparse_vectors
+from mercato.operators.neighbors import approximate_neighbors, nearest_neighbors, sparse_vectors
 
 
 class UnknownCustomer(ValueError):
@@ -179,6 +179,13 @@ def similar_customers(matrix: DataFrame, k: int = 2, metric: str = "cosine",
     return nearest_neighbors(sparse_vectors(matrix), k, metric, queries=customers, block_size=block_size)
 
 
+def similar_customers_approx(matrix: DataFrame, k: int = 10, bands: int = 40, bits: int = 3,
+                             seed: int = 42) -> DataFrame:
+    """Approximate cosine neighbours for large customer sets (exact distances, candidates from
+    random-projection buckets)."""
+    return approximate_neighbors(sparse_vectors(matrix), k, bands, bits, seed)
+
+
 # --------------------------------------------------------------------------------------------
 # candidates and recommendations
 # --------------------------------------------------------------------------------------------

@@ -213,6 +213,14 @@ def knn_predict(spark: SparkSession, folder: str) -> DataFrame:
     return data.join(pred, "_rid").select(*SEGMENT_COLUMNS, "prediction")
 
 
+def knn_predict_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """As :func:`knn_predict`, searching only nearby blocks along the first principal direction."""
+    rows = linear.complete_rows(segments(spark, folder), SEGMENT_COLUMNS)
+    data = models.with_row_ids(rows.select(*SEGMENT_COLUMNS))
+    pred = models.knn_predict_approx(data, data, ["Age", "Income", "SpendingScore"], "Savings", k=5)
+    return data.join(pred, "_rid").select(*SEGMENT_COLUMNS, "prediction")
+
+
 def kmeans(spark: SparkSession, folder: str) -> DataFrame:
     out, _ = models.kmeans(imputed_segments(spark, folder), SEGMENT_COLUMNS, k=4, seed=42)
     return out.select(*SEGMENT_COLUMNS, "cluster")

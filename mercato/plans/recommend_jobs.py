@@ -58,6 +58,10 @@ def similar_customers_euclidean(spark: SparkSession, folder: str) -> DataFrame:
     return rec.similar_customers(_matrix(spark, folder), k=2, metric="euclidean")
 
 
+def similar_customers_approx(spark: SparkSession, folder: str) -> DataFrame:
+    return rec.similar_customers_approx(_matrix(spark, folder), k=10)
+
+
 def candidate_products(spark: SparkSession, folder: str) -> DataFrame:
     active = _active(spark, folder)
     matrix = rec.rating_matrix(active)

@@ -184,3 +184,13 @@ def test_infer_task(spark, sf01):
     got = {r["column"]: r["task"] for r in model_jobs.infer_task(spark, sf01).collect()}
     assert got["churned"] == "classification" and got["annual_spend"] == "regression"
     assert got[None] == "clustering" and got["preferred_channel"] == "classification"
+
+
+def test_knn_approx_agrees_with_exact(spark, sf01):
+    exact = sorted(map(tuple, model_jobs.knn_predict(spark, sf01).collect()))
+    approx = sorted(map(tuple, model_jobs.knn_predict_approx(spark, sf01).collect()))
+    assert len(exact) == len(approx)
+    same = sum(1 for a, b in zip(exact, approx) if a[:4] == b[:4] and math.isclose(a[4], b[4], rel_tol=1e-9))
+    assert same >= 0.9 * len(exact)
+    lo, hi = min(r[3] for r in exact), max(r[3] for r in exact)
+    assert all(lo - 1e-9 <= r[4] <= hi + 1e-9 for r in approx)

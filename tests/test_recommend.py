@@ -107,3 +107,25 @@ def test_rating_pivot_round_trip(spark, sf01, scratch_dir):
     back = recommend_jobs.read_rating_pivot(spark, sf01, target=scratch_dir + "/pivot")
     matrix = recommend_jobs.rating_matrix(spark, sf01)
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, matrix.collect()))
+
+
+def test_approximate_neighbours_recall_and_exact_distances(spark, sf01):
+    matrix = recommend_jobs.rating_matrix(spark, sf01)
+    exact = {}
+    for r in rec.similar_customers(matrix, k=10).collect():
+        exact.setdefault(r.customer_id, []).append(r.distance)
+    approx = {}
+    for r in rec.similar_customers_approx(matrix, k=10).collect():
+        approx.setdefault(r.customer_id, []).append((r.rank, r.neighbor_id, r.distance))
+    rows = [tuple(r) for r in matrix.collect()]
+    truth = brute_force(rows, 10 ** 6, "cosine")
+    recalls = []
+    for c, ds in exact.items():
+        kth = round(max(ds), 9)
+        got = approx.get(c, [])
+        assert len(got) >= min(5, len(ds))
+        true_d = dict(truth[c])
+        for _, nb, d in got:
+            assert nb != c and math.isclose(d, true_d[nb], abs_tol=1e-9)
+        recalls.append(min(len(ds), sum(1 for _, _, d in got if round(d, 9) <= kth)) / len(ds))
+    assert sum(recalls) / len(recalls) >= 0.9
