@@ -21,7 +21,7 @@ class TextEncoder:
     whole, as runs of white space can form tokens of their own. At most ``max_words`` are kept.
     """
 
-    def __init__(self, path: str, max_words: int = 1_000_000):
+    def __init__(self, path: str, max_words: int = 2_000_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -30,10 +30,29 @@ class TextEncoder:
         self.joined = Tokenizer.from_file(path)  # here a special token is a border between words
         self.border_id, border = next(iter(self.joined.get_added_tokens_decoder().items()))
         self.border = border.content
+        # In a row of words made of letters, tokens themselves tell where a word begins: with the blank
+        # before it, or behind a token that ends a word.
+        names = self.tokenizer.get_vocab()
+        self.word_ends = any(name.endswith("</w>") for name in names)
+        self.marks_word = np.zeros(max(names.values()) + 1, bool)
+        self.marks_word[[i for name, i in names.items() if (name.endswith("</w>") if self.word_ends else name[0] == "\u0120")]] = True
         self.max_words = max_words
         self.words: dict[str, bytes] = {}
         self.marks = {mark: self._encode_text(mark) for mark in _MARKS}
 
+    def _encode_row(self, words: list[str]) -> list[bytes]:
+        """Ids of words of letters, each with a blank before it."""
+        found = []
+        for i in range(0, len(words), 16384):
+            part = words[i:i + 16384]
+            ids = np.array(self.tokenizer.encode_batch_fast([f" {' '.join(part)}"], add_special_tokens=False)[0].ids, "<u4")
+            cuts = np.flatnonzero(self.marks_word[ids]) + self.word_ends
+            cuts = (4 * cuts).tolist()
+            cuts = [0, *cuts] if self.word_ends else [*cuts, ids.nbytes]
+            data = ids.tobytes()
+            found += [data[a:b] for a, b in zip(cuts, cuts[1:])]
+        return found
+
     def _encode_words(self, words: list[str]) -> list[bytes]:
         """Ids of many short strings: joined by borders they cost far less than one by one."""
         if any("<|" in word for word in words):
@@ -64,12 +83,14 @@ class TextEncoder:
             else:
                 first, *rest = text.split(" ")
                 split.append([" " + first, *rest])  # marks the first word, which has no blank before it
-        new = {word for words in split if words for word in words} - known.keys()
+        new = {word for word in set().union(*filter(None, split)) if word not in known}
         # A mark after a letter is a token of its own, so "word," needs no ids beyond "word" and ",".
         marked = [word for word in new if word[-1:] in _MARKS and "A" <= word[-2:-1] < "\u0250" and word[-2].isalpha()]
-        plain = list((new.difference(marked) | {word[:-1] for word in marked}) - known.keys())
-        if plain:
-            known.update(zip(plain, self._encode_words([w[1:] if w[:1] == " " else " " + w for w in plain])))
+        plain = new.difference(marked) | {word[:-1] for word in marked if word[:-1] not in known}
+        letters = [word for word in plain if word.isalpha() and max(word) < "\u0250"]
+        other = list(plain.difference(letters))
+        known.update(zip(letters, self._encode_row(letters)))
+        known.update(zip(other, self._encode_words([w[1:] if w[:1] == " " else " " + w for w in other])))
         known.update((word, known[word[:-1]] + self.marks[word[-1]]) for word in marked)
         return [np.frombuffer((self._encode_text(text) if words is None else b"".join(map(known.__getitem__, words))) + end,
                               dtype="<u4") for text, words in zip(texts, split)]
