@@ -50,10 +50,6 @@ CLASSIFICATION_FAMILIES = ("baseline", "logistic_regression", "linear_svm", "rid
                            "linear_discriminant", "quadratic_discriminant", "decision_tree", "random_forest",
                            "boosted_trees", "knn")
 
-# Tree sizes used while comparing families; the winner is refitted with the same settings.
-COMPARE_TREE_PARAMS = {"random_forest": {"trees": 30}, "boosted_trees": {"iterations": 20, "step": 0.3}}
-
-
 def _lit(v) -> str:
     """A SQL literal: text quoted, numbers as exact doubles (a bare 0.5 would be a decimal)."""
     if v is None:
@@ -142,7 +138,12 @@ def fit_preparation(train: DataFrame, features: list[str], target: str | None, t
             exprs.append((f"CASE {filled} {cases} ELSE {_lit(prior)} END" if cases else _lit(prior), c))
     cols = []
     select = []
+    taken: set[str] = set()
     for i, (e, name) in enumerate(exprs):
+        plain, again = name, 2
+        while name.lower() in taken:  # tables and files compare column names without case
+            name, again = f"{plain}_{again}", again + 1
+        taken.add(name.lower())
         out = f"prep_{i}_{_safe(name)}"[:120]
         cols.append(out)
         names[out] = name
@@ -224,15 +225,14 @@ def fit_family(family: str, task: str, train: DataFrame, cols: list[str], seed:
             else:
                 b0, b = linear.ridge_from_stats(stats, alpha)
         else:
-            b0, b = linear.elastic_net_from_stats(stats, 1.0, 1.0 if family == "lasso" else 0.5, tol=1e-10,
-                                                  max_iter=20000)
+            b0, b = linear.elastic_net_from_stats(stats, 1.0, 1.0 if family == "lasso" else 0.5)
         expr = _linear_sql(cols, b0, b)
         if family == "ridge_classifier":
             return _sql_model(f"CASE WHEN ({expr}) > 0 THEN CAST(1 AS DOUBLE) ELSE CAST(0 AS DOUBLE) END AS prediction, {_sigmoid(expr)} AS score")
         return _sql_model(f"{expr} AS prediction")
     if family == "huber":
         return LinearRegression(featuresCol="features", labelCol="label", loss="huber", epsilon=1.35,
-                                regParam=1e-4, standardization=True, maxIter=50).fit(train)
+                                regParam=1e-4, standardization=True, maxIter=100).fit(train)
     if family == "logistic_regression":
         beta = linear.newton_fit_wide(train, cols, "label", "logistic", C=1.0)
         expr = _linear_sql(cols, beta[0], beta[1:])
@@ -385,7 +385,7 @@ def _fold_predictions(fold: int, data: DataFrame, features, target, task, famili
     te = te.select("label", "features", *cols).persist()
     result = None
     for fam in families:
-        scored = fit_family(fam, task, tr, cols, seed, COMPARE_TREE_PARAMS.get(fam)).transform(te)
+        scored = fit_family(fam, task, tr, cols, seed).transform(te)
         score = F.col("score") if "score" in scored.columns else F.lit(None)
         part = scored.select(F.lit(fam).alias("model"), F.lit(fold).alias("fold"), "label",
                              F.col("prediction").cast("double").alias("prediction"),
@@ -405,12 +405,13 @@ def cross_validate(data: DataFrame, features: list[str], target: str, task: str,
 
     def run(f):
         preds, cached = _fold_predictions(f, data, features, target, task, families, outliers, seed, coercion)
+        preds = preds.persist()  # the metrics read them several times
         if task == "regression":
             m = regression_metrics(preds, "label", "prediction", by=["model", "fold"])
         else:
             m = classification_metrics(preds, "label", "prediction", "score", by=["model", "fold"])
         rows = m.collect()
-        for c in cached:
+        for c in (preds, *cached):
             c.unpersist()
         return rows
 
@@ -474,7 +475,7 @@ def fit_and_save(data: DataFrame, features, target, task, family: str, path: str
     """Refit a family with its preparation on all training rows and save both."""
     prep, cols, _, tr, _ = prepare_fold(data, data.limit(0), features, target, task, outliers, seed, coercion)
     tr = tr.select("label", "features", *cols)
-    model = fit_family(family, task, tr, cols, seed, COMPARE_TREE_PARAMS.get(family))
+    model = fit_family(family, task, tr, cols, seed)
     save_model(path, prep, model, family, task, features, target)
     return prep, model
 

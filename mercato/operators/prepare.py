@@ -60,11 +60,11 @@ def coercion_exprs(df: DataFrame) -> dict[str, str]:
             i = idx[f.name]
             cleaned = f"CASE WHEN lower(trim({name})) IN ({words}) THEN NULL ELSE {name} END"
             if stats[f"p{i}"] > 0 and stats[f"l{i}"] == 0:
-                out[f.name] = f"CAST(trim({cleaned}) AS BIGINT)"
+                out[f.name] = f"TRY_CAST(trim({cleaned}) AS BIGINT)"
             elif stats[f"p{i}"] > 0 and stats[f"d{i}"] == 0:
-                out[f.name] = f"CAST(trim({cleaned}) AS DOUBLE)"
+                out[f.name] = f"TRY_CAST(trim({cleaned}) AS DOUBLE)"
             elif stats[f"p{i}"] > 0 and stats[f"t{i}"] == 0:
-                out[f.name] = f"to_date(trim({cleaned}), 'yyyy-MM-dd')"
+                out[f.name] = f"try_to_date(trim({cleaned}), 'yyyy-MM-dd')"
             else:
                 out[f.name] = cleaned
         elif isinstance(f.dataType, FLOAT_TYPES):
@@ -243,8 +243,9 @@ def category_levels(train: DataFrame, column: str, limit: int | None = None) ->
 
 
 def encode_binary(c, levels: list[str]):
-    """0 for the smaller of two levels, 1 for the other; null where null."""
-    return F.when(c.isNull(), F.lit(None).cast("int")).when(c.cast("string") == F.lit(levels[0]), 0).otherwise(1)
+    """0 for the smaller of the training levels, 1 for the other; null where null or unseen."""
+    code = F.when(c.cast("string") == F.lit(levels[0]), 0)
+    return code.when(c.cast("string") == F.lit(levels[1]), 1) if len(levels) > 1 else code
 
 
 def one_hot(c, levels: list[str]):

@@ -362,7 +362,8 @@ def text_summary(texts: DataFrame, column: str) -> DataFrame:
 def text_word_frequencies(texts: DataFrame, column: str, n: int = 10) -> DataFrame:
     """The ``n`` most common words: maximal runs of Unicode letters and digits, lower-cased."""
     words = (texts.where(col(column).isNotNull())
-             .select(F.explode(F.split(F.lower(col(column)), WORD_SPLIT)).alias("word"))
+             .select(F.explode(F.split(col(column), WORD_SPLIT)).alias("word"))
+             .select(F.lower("word").alias("word"))
              .where(F.col("word") != ""))
     counts = words.groupBy("word").agg(F.count("*").alias("count"))
     w = Window.orderBy(F.col("count").desc(), F.col("word"))
@@ -388,11 +389,16 @@ def datetime_summary(df: DataFrame, columns: list[str] | None = None) -> DataFra
 
 
 def _micros(c):
-    return F.unix_micros(c.cast("timestamp"))
+    """Microseconds since 1970 of a time without zone, whatever the session's zone."""
+    since = c.cast("timestamp_ntz") - F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+    part = {unit: F.extract(F.lit(unit), since) for unit in ("DAY", "HOUR", "MINUTE", "SECOND")}
+    seconds = (part["DAY"].cast("bigint") * 24 + part["HOUR"]) * 3600 + part["MINUTE"] * 60
+    return seconds * 1_000_000 + (part["SECOND"] * 1_000_000).cast("bigint")
 
 
 def to_ts(micros):
-    return F.timestamp_micros(micros).cast("timestamp_ntz")
+    seconds = (micros.cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)")
+    return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'") + F.make_dt_interval(secs=seconds)
 
 
 def datetime_histograms(df: DataFrame, bins: int = 50, columns: list[str] | None = None) -> DataFrame:

@@ -156,11 +156,10 @@ def classification_model_selection(spark: SparkSession, folder: str) -> DataFram
 
 def _saved_classifier(spark, folder) -> pl.SavedModel:
     path = model_path(spark, "classification")
-    try:
-        return pl.load_model(spark, path)
-    except Exception:
+    saved = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/meta")
+    if not saved.getFileSystem(spark._jsc.hadoopConfiguration()).exists(saved):
         classification_model_selection(spark, folder)
-        return pl.load_model(spark, path)
+    return pl.load_model(spark, path)
 
 
 def score_with_saved_model(spark: SparkSession, folder: str) -> DataFrame:

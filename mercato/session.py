@@ -36,11 +36,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
     Jobs that cut lineage or keep streaming progress need it; it must be on storage every
     executor and the driver can reach. When the session names none, a ``_checkpoints`` folder
-    under the session's warehouse folder (itself shared storage on a cluster) is used and recorded
-    in the session.
+    under the session's warehouse folder is used in local mode and recorded in the session; on a
+    cluster that folder may be one machine's own, so the setting is required there.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors and the driver share")
         path = f"{warehouse_dir(spark)}/_checkpoints"
         spark.conf.set("spark.checkpoint.dir", path)
     jsc = spark.sparkContext._jsc

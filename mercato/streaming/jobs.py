@@ -1,8 +1,7 @@
 """Structured Streaming jobs over landing files, with checkpointed, restartable sinks.
 
-* :func:`monthly_orders_stream` - orders per month of order date, kept current as order rows land
-  (up to 60 days after their order date). State per month lives in the state store and is dropped
-  once the event-time watermark passes it; each micro-batch upserts the months it touched.
+* :func:`monthly_orders_stream` - orders per month of order date, kept current as order rows land,
+  however late. State is one row per month; each micro-batch upserts the months it touched.
 * :func:`product_ratings_stream` - per-product review count and rating average, upserted by
   product as reviews land.
 * :func:`delivery_days_stream` - delivered shipments matched to orders (a stream-static join),
@@ -72,17 +71,13 @@ MONTHLY_KEYS = ["order_year", "order_month"]
 
 
 def monthly_orders_stream(spark: SparkSession, source: str, table_path: str, checkpoint: str,
-                          max_lateness_days: int = 60, files_per_batch: int | None = None,
-                          once: bool = True) -> StreamingQuery:
+                          files_per_batch: int | None = None, once: bool = True) -> StreamingQuery:
     """Start the monthly order counts job (``total_orders``, ``guest_orders`` per month).
 
-    The watermark runs on the month's first instant and trails by ``max_lateness_days`` plus a
-    month, so a row landing ``max_lateness_days`` after its order date still finds its month's
-    state; older months' state is then dropped."""
+    State is one row per month, so it is kept for good and a row counts however late it lands."""
     orders = landing_stream(spark, "shop_orders", source, files_per_batch)
     month = F.date_trunc("month", F.col("order_date").cast("timestamp")).alias("month_start")
     counts = (orders.select(month, "customer_id")
-              .withWatermark("month_start", f"{max_lateness_days + 33} days")
               .groupBy("month_start")
               .agg(F.count("*").alias("total_orders"),
                    F.count_if(F.col("customer_id").isNull()).alias("guest_orders")))

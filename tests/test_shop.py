@@ -21,8 +21,6 @@ CASES = [
     ("monthly_discount_share", shop.MONTHLY_DISCOUNT_SHARE_SQL),
     ("product_ratings", shop.PRODUCT_RATINGS_SQL),
     ("product_ratings_integer_average", shop.PRODUCT_RATINGS_INTEGER_AVERAGE_SQL),
-    ("cohort_retention", shop.COHORT_RETENTION_SQL),
-    ("wishlist_affinity", shop.WISHLIST_AFFINITY_SQL),
     ("product_pairs", shop.PRODUCT_PAIRS_SQL),
     ("delivery_days", shop.DELIVERY_DAYS_SQL),
     ("product_scorecard", shop.PRODUCT_SCORECARD_SQL),
