@@ -63,7 +63,7 @@ def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
     """Smallest reachable id per node: columns ``node`` and ``component``.
 
     ``edges`` has two id columns, in any direction; a node without edges may stand as a pair with
-    itself. Nodes are re-linked to the smallest neighbour of their larger, then of their smaller
+    itself or with null. Nodes are re-linked to the smallest neighbour of their larger, then of their smaller
     neighbours (large-star and small-star) until nothing changes, which takes about log(n) rounds.
     Each round is a combinable minimum and a join, so a node with very many links is no single
     group, and each is saved.
@@ -71,7 +71,7 @@ def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
     space = Workspace(spark, "components")
     a, b = edges.columns
     nodes = space.save(edges.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b"))
-                       .where("a IS NOT NULL AND b IS NOT NULL").distinct())
+                       .where("a IS NOT NULL").distinct())
     links, before = nodes.where("a > b"), None
     held = None
     while True:
