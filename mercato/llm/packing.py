@@ -21,6 +21,8 @@ from mercato.session import ship_code
 
 #: Pieces of one length that are numbered in one group.
 GROUP_ROWS = 50_000
+#: Words whose ids a worker keeps; packing often follows other work, so it leaves room for that.
+KEPT_WORDS = 500_000
 
 
 def exact_fill(gap: int, free: np.ndarray) -> list[int]:
@@ -100,7 +102,7 @@ def token_pieces(documents: DataFrame, tokenizer: str, end_id: int, capacity: in
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part, rows = batch.slice(at, 256), []
-                for doc_id, ids in zip(part["doc_id"].to_pylist(), text_encoder(tokenizer).encode(part["text"].to_pylist(), end_id)):
+                for doc_id, ids in zip(part["doc_id"].to_pylist(), text_encoder(tokenizer, KEPT_WORDS).encode(part["text"].to_pylist(), end_id)):
                     ends = range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)
                     for piece, end in enumerate(ends):
                         start = max(0, end - capacity)

@@ -97,9 +97,9 @@ class TextEncoder:
 
 
 @functools.lru_cache(maxsize=2)
-def text_encoder(path: str) -> TextEncoder:
-    """The encoder of a file, kept while its Python worker lives."""
-    return TextEncoder(path)
+def text_encoder(path: str, max_words: int = 2_000_000) -> TextEncoder:
+    """The encoder of a file, kept while its Python worker lives; a million words take about 250 MB."""
+    return TextEncoder(path, max_words)
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
