@@ -24,6 +24,7 @@ ROWS = 1 << 15
 DIMENSIONS = 16
 #: Bound of the training sample: about so many texts of each language, and so many characters of each.
 TEXTS_PER_LANGUAGE = 1500
+LANGUAGES = 300
 CHARACTERS = 1500
 
 _FOLD = np.full(256, 32, np.uint8)  # ASCII other than letters parts words and tells nothing
@@ -110,14 +111,17 @@ def train(texts: list[str], labels: list[str], epochs: int = 6, batch: int = 32,
 def train_on(labelled: DataFrame) -> LanguageModel | None:
     """Train on a sample of ``labelled`` (doc_id, text, lang), or return None if it has no usable row.
 
-    Of every language about ``TEXTS_PER_LANGUAGE`` texts are taken by a hash of their ids, and of a
+    Of each of the ``LANGUAGES`` most frequent languages about ``TEXTS_PER_LANGUAGE`` texts are taken by a hash of their ids, and of a
     longer text ``CHARACTERS`` characters from a place that the hash picks.
     """
     labelled = labelled.where("lang IS NOT NULL AND text IS NOT NULL AND text != ''")
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
-    rates = labelled.groupBy("lang").agg((TEXTS_PER_LANGUAGE * 1e6 / F.count("*")).alias("rate"))
+    counts = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES).collect()
+    if not counts:
+        return None
+    rates = F.create_map(*[F.lit(x) for lang, n in counts for x in (lang, TEXTS_PER_LANGUAGE * 1e6 / n)])
     start = 1 + F.pmod(F.xxhash64("doc_id", F.lit(1)), F.greatest(F.lit(1), F.length("text") - CHARACTERS))
-    rows = (labelled.join(rates, "lang").where(draw < F.col("rate"))
+    rows = (labelled.where(draw < F.try_element_at(rates, "lang"))
             .select("lang", F.substr("text", start.cast("int"), F.lit(CHARACTERS)).alias("text"), F.xxhash64("doc_id").alias("at"))
             .toPandas().sort_values(["at", "lang", "text"]))
     return train(rows["text"].tolist(), rows["lang"].tolist()) if len(rows) else None
