@@ -27,8 +27,7 @@ class TextEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # such strings in a text are ordinary text
-        self.joined = Tokenizer.from_file(path)  # here a special token is a border between words
-        self.border_id, border = next(iter(self.joined.get_added_tokens_decoder().items()))
+        self.border_id, border = next(iter(self.tokenizer.get_added_tokens_decoder().items()))
         self.border = border.content
         # In a row of words made of letters, tokens themselves tell where a word begins: with the blank
         # before it, or behind a token that ends a word.
@@ -58,12 +57,14 @@ class TextEncoder:
         if any("<|" in word for word in words):
             return [self._encode_text(word) for word in words]
         found = []
+        self.tokenizer.encode_special_tokens = False  # a special token is a border between words here
         for i in range(0, len(words), 4096):
             part = words[i:i + 4096]
-            ids = np.array(self.joined.encode_batch_fast([self.border.join(part)], add_special_tokens=False)[0].ids, "<u4")
+            ids = np.array(self.tokenizer.encode_batch_fast([self.border.join(part)], add_special_tokens=False)[0].ids, "<u4")
             cuts = np.flatnonzero(ids == self.border_id)
             data = ids.tobytes()
             found += [data[a:b] for a, b in zip([0, *(4 * (cuts + 1)).tolist()], [*(4 * cuts).tolist(), len(data)])]
+        self.tokenizer.encode_special_tokens = True
         return found
 
     def _encode_text(self, text: str) -> bytes:
