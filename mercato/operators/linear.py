@@ -303,3 +303,25 @@ def class_moments(df: DataFrame, features: list[str], label_col: str, classes: l
         stats[c] = (int(n), mean, scatter)
     del k
     return stats
+
+
+def wide_stats(df: DataFrame, features: list[str], label: str):
+    """What :func:`centred_stats` returns, for many columns without nulls, from one NumPy pass.
+
+    Sums are taken about one row's values, so that large means cost no precision."""
+    columns = [*features, label]
+    row = df.select(*[col(c).cast("double") for c in columns]).first()
+    p = len(features)
+    if row is None:
+        return 0, np.zeros(p), None, np.zeros((p, p)), np.zeros(p), 0.0
+    origin = np.array(row, dtype=np.float64)
+
+    def fn(x):
+        x = x - origin
+        return np.concatenate([[len(x)], x.sum(axis=0), (x.T @ x).ravel()])
+
+    flat = partition_sums(df, columns, fn)
+    n, mean = flat[0], flat[1:p + 2] / flat[0]
+    scatter = flat[p + 2:].reshape(p + 1, p + 1) - n * np.outer(mean, mean)
+    mean = mean + origin
+    return int(n), mean[:p], float(mean[p]), scatter[:p, :p], scatter[:p, p], float(scatter[p, p])

@@ -42,7 +42,7 @@ from mercato.operators import linear, models
 from mercato.operators.metrics import classification_metrics, regression_metrics
 from mercato.operators.outliers import remove_outliers
 from mercato.operators.prepare import category_levels, fit_mean_imputer, fit_mode_imputer
-from mercato.session import ship_code
+from mercato.session import checkpoint_dir, fresh_subdir, ship_code
 
 REGRESSION_FAMILIES = ("baseline", "linear", "ridge", "lasso", "elastic_net", "huber", "decision_tree",
                        "random_forest", "boosted_trees", "knn")
@@ -216,7 +216,7 @@ def fit_family(family: str, task: str, train: DataFrame, cols: list[str], seed:
     if family in ("linear", "ridge", "lasso", "elastic_net", "ridge_classifier"):
         data = train if family != "ridge_classifier" else train.withColumn(
             "label", F.when(F.col("label") > 0, 1.0).otherwise(-1.0))
-        stats = linear.centred_stats(data, cols, "label")
+        stats = linear.wide_stats(data, cols, "label")
         if family in ("linear", "ridge", "ridge_classifier"):
             alpha = 0.0 if family == "linear" else 1.0
             if alpha == 0.0:
@@ -376,8 +376,10 @@ def prepare_fold(train: DataFrame, held: DataFrame, features, target, task, outl
     return prep, cols, names, tr, te
 
 
-def _fold_predictions(fold: int, data: DataFrame, features, target, task, families, outliers, seed, coercion):
-    """Held-out predictions of every family for one fold: ``model, fold, label, prediction, score``."""
+def _fold_predictions(fold: int, data: DataFrame, features, target, task, families, outliers, seed, coercion) -> str:
+    """Write one fold's held-out predictions of every family; returns their folder.
+
+    Columns: ``model, fold, label, prediction, score``."""
     train = data.where(F.col("fold") != fold).drop("fold")
     held = data.where(F.col("fold") == fold).drop("fold")
     _, cols, _, tr, te = prepare_fold(train, held, features, target, task, outliers, seed, coercion)
@@ -391,38 +393,40 @@ def _fold_predictions(fold: int, data: DataFrame, features, target, task, famili
                              F.col("prediction").cast("double").alias("prediction"),
                              score.cast("double").alias("score"))
         result = part if result is None else result.unionByName(part)
-    return result, (tr, te)
+    path = fresh_subdir(checkpoint_dir(data.sparkSession), "fold")
+    result.write.parquet(path)
+    tr.unpersist()
+    te.unpersist()
+    return path
 
 
 def cross_validate(data: DataFrame, features: list[str], target: str, task: str, folds: int = 10,
-                   families=None, outliers: bool = True, seed: int = 42, threads: int = 8,
+                   families=None, outliers: bool = True, seed: int = 42, threads: int = 10,
                    coercion: dict[str, str] | None = None) -> DataFrame:
-    """Mean held-out metrics per family over ``folds`` folds (``data`` carries ``fold``)."""
-    threads = max(1, threads)
+    """Mean held-out metrics per family over ``folds`` folds (``data`` carries ``fold``).
+
+    The folds are drawn once and shared by all fits. Each fold's predictions are written to the
+    checkpoint folder, and one aggregation over all of them gives the metrics."""
     families = families or (REGRESSION_FAMILIES if task == "regression" else CLASSIFICATION_FAMILIES)
     spark = data.sparkSession
     ship_code(spark)
-
-    def run(f):
-        preds, cached = _fold_predictions(f, data, features, target, task, families, outliers, seed, coercion)
-        preds = preds.persist()  # the metrics read them several times
-        if task == "regression":
-            m = regression_metrics(preds, "label", "prediction", by=["model", "fold"])
-        else:
-            m = classification_metrics(preds, "label", "prediction", "score", by=["model", "fold"])
-        rows = m.collect()
-        for c in (preds, *cached):
-            c.unpersist()
-        return rows
-
-    with ThreadPoolExecutor(max_workers=threads) as pool:
-        per_fold = [r for rows in pool.map(run, range(1, folds + 1)) for r in rows]
-    metric_names = ["mae", "mse", "rmse", "r2", "rmsle", "mape"] if task == "regression" else \
-        ["accuracy", "auc", "recall", "precision", "f1", "kappa", "mcc"]
-    schema = "model string, " + ", ".join(f"{m} double" for m in metric_names)
-    fold_df = spark.createDataFrame([(r["model"], *[r[m] for m in metric_names]) for r in per_fold], schema)
-    board = fold_df.groupBy("model").agg(*[F.avg(m).alias(m) for m in metric_names])
-    key = "r2" if task == "regression" else "accuracy"
+    data = data.persist()
+
+    def run(fold):
+        return _fold_predictions(fold, data, features, target, task, families, outliers, seed, coercion)
+
+    with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
+        written = list(pool.map(run, range(1, folds + 1)))
+    data.unpersist()
+    preds = spark.read.schema("model string, fold int, label double, prediction double, score double").parquet(*written)
+    if task == "regression":
+        per_fold = regression_metrics(preds, "label", "prediction", by=["model", "fold"])
+        metrics, key = ["mae", "mse", "rmse", "r2", "rmsle", "mape"], "r2"
+    else:
+        per_fold = classification_metrics(preds, "label", "prediction", "score", by=["model", "fold"])
+        metrics, key = ["accuracy", "auc", "recall", "precision", "f1", "kappa", "mcc"], "accuracy"
+    rows = per_fold.groupBy("model").agg(*[F.avg(m).alias(m) for m in metrics]).collect()  # a row per family
+    board = spark.createDataFrame(rows, "model string, " + ", ".join(f"{m} double" for m in metrics))
     return board.orderBy(F.col(key).desc_nulls_last(), "model")
 
 

@@ -168,11 +168,11 @@ def score_with_saved_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def model_save_reload(spark: SparkSession, folder: str) -> DataFrame:
-    """Save the selected classifier to a folder, load it back, and count rows scored identically."""
+    """Fit the selected family, save it to a folder, load it back, and count rows scored identically.
+
+    The family is that of the saved classifier; a selection runs first only if none was saved."""
+    winner = _saved_classifier(spark, folder).meta["family"]
     d = modelling_data(spark, folder, "classification")
-    board = pl.cross_validate(d["folds"], d["features"], d["target"], "classification", 10,
-                              coercion=d["coercion"])
-    winner = board.first()["model"]
     path = f"{_root(spark)}/save_reload/model"
     prep_model, model = pl.fit_and_save(d["train"], d["features"], d["target"], "classification", winner, path,
                                         coercion=d["coercion"])
