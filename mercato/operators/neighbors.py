@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mercato.session import ship_code
+from mercato.session import checkpoint_dir, fresh_subdir, ship_code
 
 METRICS = ("cosine", "euclidean")
 
@@ -236,8 +236,8 @@ def approximate_neighbors(vectors: DataFrame, k: int = 10, bands: int = 40, bits
     """Approximate cosine neighbours with exact distances.
 
     Customers whose random-projection signatures agree on any band are compared exactly (large
-    buckets are split into bounded sub-blocks compared pairwise); the ``k + 1`` smallest ids are
-    added as candidates for everyone, so each customer gets ``k`` neighbours when ``k`` others exist.
+    buckets are split into bounded sub-blocks compared pairwise). Customers who meet fewer than
+    ``k`` others that way are searched exactly, so each gets ``k`` neighbours when ``k`` others exist.
     Returns ``customer_id, rank, neighbor_id, distance`` ranked like :func:`nearest_neighbors`."""
     ship_code(vectors.sparkSession)
 
@@ -259,19 +259,14 @@ def approximate_neighbors(vectors: DataFrame, k: int = 10, bands: int = 40, bits
                      F.lit(True).alias("symmetric"), "key", "items", "vals", "sq_norm"))
     in_buckets = tiles.groupBy("band", "bkey", "tile_lo", "tile_hi").applyInPandas(
         _tile_function(k, "cosine"), schema=NEIGHBOR_SCHEMA)
-    # fallback candidates: the k + 1 smallest ids, compared with every vector block by block
-    n = vectors.count()
-    n_blocks = max(1, math.ceil(n / block_size))
-    fillers = vectors.orderBy("key").limit(k + 1)
-    left = (vectors.withColumn("tile_lo", F.pmod(F.xxhash64("key"), F.lit(n_blocks)).cast("int"))
-            .select("tile_lo", F.lit(0).alias("tile_hi"), F.lit(0).alias("role"), F.lit(False).alias("symmetric"),
-                    "key", "items", "vals", "sq_norm"))
-    right = (fillers.withColumn("tile_lo", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
-             .select("tile_lo", F.lit(0).alias("tile_hi"), F.lit(1).alias("role"), F.lit(False).alias("symmetric"),
-                     "key", "items", "vals", "sq_norm"))
-    from_fillers = left.unionByName(right).groupBy("tile_lo", "tile_hi").applyInPandas(
-        _tile_function(k, "cosine"), schema=NEIGHBOR_SCHEMA)
-    cands = in_buckets.unionByName(from_fillers).dropDuplicates(["customer_id", "neighbor_id"])
+    path = fresh_subdir(checkpoint_dir(vectors.sparkSession), "neighbors")
+    in_buckets.dropDuplicates(["customer_id", "neighbor_id"]).write.parquet(path)
+    cands = vectors.sparkSession.read.schema(in_buckets.schema).parquet(path)
+    found = cands.groupBy("customer_id").count().where(F.col("count") >= k)
+    short = vectors.select(F.col("key").alias("customer_id")).join(found, "customer_id", "left_anti")
+    if not short.isEmpty():
+        exact = nearest_neighbors(vectors, k, "cosine", short, block_size).select(*cands.columns)
+        cands = cands.join(short, "customer_id", "left_anti").unionByName(exact)
     w = Window.partitionBy("customer_id").orderBy(F.round("distance", 9), "neighbor_id")
     return (cands.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
             .select("customer_id", F.col("rank").cast("int"), "neighbor_id", "distance"))

@@ -290,10 +290,8 @@ def target_encode(train: DataFrame, df: DataFrame, feature: str, label: str, nam
                   smoothing: float = 10.0) -> DataFrame:
     """Add ``name``: the feature's smoothed training label mean; null or unseen levels get the prior.
 
-    The per-level table is joined (broadcast after a size check), not collected."""
-    from mercato.functions.joins import broadcast_if_small
+    The per-level table is joined, not collected."""
     codes, prior = fit_target_encoder(train, feature, label, smoothing)
-    codes = broadcast_if_small(codes)
     joined = df.join(codes, col(feature) == F.col("level"), "left")
     return joined.select(*[col(c) for c in df.columns],
                          F.coalesce(F.col("code"), F.lit(prior).cast("double")).alias(name))

@@ -17,7 +17,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mercato.functions.joins import broadcast_if_small
 from mercato.operators.neighbors import approximate_neighbors, nearest_neighbors, sparse_vectors
 
 
@@ -140,7 +139,7 @@ def active_reviews(reviews: DataFrame, products: DataFrame, above: int = 25,
     if by not in ("customer_id", "product_id"):
         raise ValueError("by must be 'customer_id' or 'product_id'")
     keys = reviews.groupBy(by).agg(F.count("*").alias("n")).where(F.col("n") > above).select(by)
-    names = broadcast_if_small(products.select(F.col("id").alias("product_id"), "name"))
+    names = products.select(F.col("id").alias("product_id"), "name")
     return (reviews.join(keys, by, "left_semi")
             .join(names, "product_id")
             .select(F.col("id").alias("review_id"), "customer_id", "product_id", "name", "rating"))

@@ -64,6 +64,19 @@ def test_discount_share_edges(spark):
     assert [tuple(r) for r in rows] == [(2024, 3, 3, 1, 33.33)]
 
 
+def test_many_overlapping_discounts_make_no_more_lines(spark):
+    orders = spark.createDataFrame([(1, _ts("2024-03-10 12:00:00")), (2, _ts("2024-05-01 00:00:00"))],
+                                   "id bigint, order_date timestamp_ntz")
+    od = spark.createDataFrame([(1, 100), (1, 100), (2, 100)], "order_id bigint, product_id bigint")
+    products = spark.createDataFrame([(100, 9)], "id bigint, category_id bigint")
+    windows = [(100 if day % 2 else None, None if day % 2 else 9, True, _ts(f"2024-03-{day:02} 00:00:00"), _ts("2024-03-31 00:00:00"))
+               for day in range(1, 31)]
+    discounts = spark.createDataFrame(
+        windows, "product_id bigint, category_id bigint, is_active boolean, start_date timestamp_ntz, end_date timestamp_ntz")
+    assert [len(r["windows"]) for r in shop.discount_windows(products, discounts).collect()] == [2]
+    assert [r["order_id"] for r in shop.discounted_lines(orders, od, products, discounts).collect()] == [1, 1]
+
+
 def test_ratings_true_and_integer_average(spark):
     products = spark.createDataFrame([(1, "A"), (2, "B")], "id bigint, name string")
     reviews = spark.createDataFrame([(1, 4), (1, 5)], "product_id bigint, rating int")
