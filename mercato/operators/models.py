@@ -140,7 +140,7 @@ def with_row_ids(df: DataFrame, name: str = "_rid") -> DataFrame:
 
 
 _KNN_SCHEMA = T.StructType([T.StructField("qid", T.LongType()), T.StructField("d2", T.DoubleType()),
-                            T.StructField("y", T.DoubleType())])
+                            T.StructField("y", T.DoubleType()), T.StructField("n", T.LongType())])
 
 
 def _squared_distances(q: np.ndarray, r: np.ndarray) -> np.ndarray:
@@ -151,41 +151,55 @@ def _squared_distances(q: np.ndarray, r: np.ndarray) -> np.ndarray:
     return d2
 
 
+def _points(rows: DataFrame, features: list[str], label: str | None = None) -> DataFrame:
+    """Distinct feature rows with the smallest ``_rid``, the label sum ``_label`` and the number of copies ``_n``."""
+    y = (F.lit(None) if label is None else col(label)).cast("double")
+    rows = rows.select("_rid", y.alias("_label"), *[col(c).cast("double").alias(c) for c in features])
+    if label is not None:
+        rows = rows.where(F.col("_label").isNotNull())
+    return (rows.groupBy(*[col(c) for c in features])
+            .agg(F.min("_rid").alias("_rid"), F.sum("_label").alias("_label"), F.count("*").alias("_n"))
+            .select("_rid", "_label", "_n", *[col(c) for c in features]))
+
+
 def _knn_tile(features: list[str], k: int):
+    """Per query row of a tile at most ``k`` candidates: the closer points, and all ties at the k-th
+    distance as one (label sum ``y`` of ``n`` rows)."""
     def run(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if len(left) == 0 or len(right) == 0:
-            return pd.DataFrame({"qid": [], "d2": [], "y": []})
+            return pd.DataFrame({"qid": [], "d2": [], "y": [], "n": []})
+        ids, labels, copies = left["_rid"].to_numpy(np.int64), right["_label"].to_numpy(np.float64), right["_n"].to_numpy(np.int64)
         d2 = _squared_distances(left[features].to_numpy(np.float64), right[features].to_numpy(np.float64))
         kk = min(k, d2.shape[1])
         kth = np.partition(d2, kk - 1, axis=1)[:, kk - 1]
-        rows, cols = np.nonzero(d2 <= kth[:, None])
-        return pd.DataFrame({"qid": left["_rid"].to_numpy(np.int64)[rows], "d2": d2[rows, cols],
-                             "y": right["_label"].to_numpy(np.float64)[cols]})
+        rows, cols = np.nonzero(d2 < kth[:, None])
+        tied = d2 == kth[:, None]
+        return pd.DataFrame({"qid": np.concatenate([ids[rows], ids]), "d2": np.concatenate([d2[rows, cols], kth]),
+                             "y": np.concatenate([labels[cols], np.where(tied, labels, 0.0).sum(axis=1)]),
+                             "n": np.concatenate([copies[cols], np.where(tied, copies, 0).sum(axis=1)])})
     return run
 
 
+def _mean_of_nearest(candidates: DataFrame, k: int) -> DataFrame:
+    """Mean label of the ``k`` nearest rows; rows tied at the last distance share the slots that are left."""
+    distances = candidates.where("n > 0").groupBy("qid", "d2").agg(F.sum("y").alias("y"), F.sum("n").alias("n"))
+    before = F.sum("n").over(Window.partitionBy("qid").orderBy("d2")) - F.col("n")
+    used = F.least(F.col("n"), F.lit(k) - F.col("before"))
+    return (distances.withColumn("before", before).where(F.col("before") < k).groupBy(F.col("qid").alias("_rid"))
+            .agg((F.sum(F.col("y") * used / F.col("n")) / F.sum(used)).alias("prediction")))
+
+
 def knn_predict(train: DataFrame, query: DataFrame, features: list[str], label: str, k: int = 5,
                 block_size: int = 2048) -> DataFrame:
     """Mean label of the ``k`` nearest training rows (Euclidean, unscaled) for every query row.
 
     When rows tie at the k-th distance, the tied group fills the remaining slots with its mean
-    label. ``query`` must carry a unique ``_rid``; returns ``(_rid, prediction)``."""
-    cols = ["_rid", "_label"] + features
-    t = train.select(F.col("_rid"), col(label).cast("double").alias("_label"),
-                     *[col(c).cast("double").alias(c) for c in features]).select(*cols)
-    qy = query.select(F.col("_rid"), F.lit(None).cast("double").alias("_label"),
-                      *[col(c).cast("double").alias(c) for c in features]).select(*cols)
-    cands = blocked_pairs(qy, t, "_rid", _knn_tile(features, k), _KNN_SCHEMA, block_size)
-    w = Window.partitionBy("qid").orderBy("d2")
-    kth = (cands.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= k)
-           .groupBy("qid").agg(F.max("d2").alias("kth"), F.count("*").alias("kk")))
-    agg = (cands.join(kth, "qid").where(F.col("d2") <= F.col("kth"))
-           .groupBy("qid", "kth", "kk")
-           .agg(F.sum(F.when(F.col("d2") < F.col("kth"), F.col("y")).otherwise(0.0)).alias("closer"),
-                F.count_if(F.col("d2") < F.col("kth")).alias("nc"),
-                F.avg(F.when(F.col("d2") == F.col("kth"), F.col("y"))).alias("tie")))
-    pred = (F.col("closer") + (F.col("kk") - F.col("nc")) * F.col("tie")) / F.col("kk")
-    return agg.select(F.col("qid").alias("_rid"), pred.alias("prediction"))
+    label. Equal training rows are compared once. ``query`` must carry a unique ``_rid``; returns
+    ``(_rid, prediction)``."""
+    points = _points(train, features, label)
+    rows = query.select("_rid", F.lit(None).cast("double").alias("_label"), F.lit(1).cast("bigint").alias("_n"),
+                        *[col(c).cast("double").alias(c) for c in features])
+    return _mean_of_nearest(blocked_pairs(rows, points, "_rid", _knn_tile(features, k), _KNN_SCHEMA, block_size), k)
 
 
 _SIL_SCHEMA = T.StructType([T.StructField("rid", T.LongType()), T.StructField("other", T.IntegerType()),
@@ -273,25 +287,26 @@ def knn_predict_approx(train: DataFrame, query: DataFrame, features: list[str],
     xs = [col(c).cast("double") for c in features]
     stats = centred_stats(train.select(*[x.alias(c) for x, c in zip(xs, features)], F.lit(0.0).alias("_z")),
                           features, "_z")
-    n, mean, cov = stats[0], stats[1], stats[3] / max(stats[0], 1)
+    mean, cov = stats[1], stats[3] / max(stats[0], 1)
     _, vecs = np.linalg.eigh(cov)
     direction = vecs[:, -1]
     proj = sum([(col(c).cast("double") - float(m)) * float(w) for c, m, w in zip(features, mean, direction)],
                F.lit(0.0))
-    n_blocks = max(1, int(np.ceil(n / block_size)))
+    # distinct points only: copies of a row would all fall in one block
+    points, asked = _points(train, features, label), _points(query, features)
+    n_blocks = max(1, int(np.ceil(points.count() / block_size)))
     probs = [i / n_blocks for i in range(1, n_blocks)]
-    cuts = train.agg(F.percentile_approx(proj, probs, 10000)).first()[0] if probs else []
+    accuracy = max(10000, 10 * n_blocks)  # cuts are off by a tenth of a block at most
+    cuts = points.agg(F.percentile_approx(proj, probs, accuracy)).first()[0] if probs else []
     splits = [-float("inf")] + sorted(set(float(c) for c in (cuts or []))) + [float("inf")]
     if len(splits) >= 3:
         bucketize = Bucketizer(splits=splits, inputCol="_proj", outputCol="_blk", handleInvalid="keep").transform
     else:
         def bucketize(df):
             return df.withColumn("_blk", F.lit(0.0))
-    cols = ["_rid", "_label"] + features
-    t = bucketize(train.select(F.col("_rid"), col(label).cast("double").alias("_label"),
-                               *[col(c).cast("double").alias(c) for c in features], proj.alias("_proj")))
-    qy = bucketize(query.select(F.col("_rid"), F.lit(None).cast("double").alias("_label"),
-                                *[col(c).cast("double").alias(c) for c in features], proj.alias("_proj")))
+    cols = ["_rid", "_label", "_n"] + features
+    t = bucketize(points.withColumn("_proj", proj))
+    qy = bucketize(asked.withColumn("_proj", proj))
     offsets = F.sequence(F.lit(-reach), F.lit(reach))
     left = (qy.withColumn("_off", F.explode(offsets))
             .select(F.col("_blk").cast("int").alias("_lb"), (F.col("_blk") + F.col("_off")).cast("int").alias("_rb"),
@@ -308,17 +323,6 @@ def knn_predict_approx(train: DataFrame, query: DataFrame, features: list[str],
         return tile_fn(lpdf, rpdf)
 
     cands = left.unionByName(right).groupBy("_lb", "_rb").applyInPandas(run, schema=_KNN_SCHEMA)
-    return _knn_from_candidates(cands, k)
-
-
-def _knn_from_candidates(cands: DataFrame, k: int) -> DataFrame:
-    w = Window.partitionBy("qid").orderBy("d2")
-    kth = (cands.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= k)
-           .groupBy("qid").agg(F.max("d2").alias("kth"), F.count("*").alias("kk")))
-    agg = (cands.join(kth, "qid").where(F.col("d2") <= F.col("kth"))
-           .groupBy("qid", "kth", "kk")
-           .agg(F.sum(F.when(F.col("d2") < F.col("kth"), F.col("y")).otherwise(0.0)).alias("closer"),
-                F.count_if(F.col("d2") < F.col("kth")).alias("nc"),
-                F.avg(F.when(F.col("d2") == F.col("kth"), F.col("y"))).alias("tie")))
-    pred = (F.col("closer") + (F.col("kk") - F.col("nc")) * F.col("tie")) / F.col("kk")
-    return agg.select(F.col("qid").alias("_rid"), pred.alias("prediction"))
+    found = asked.join(_mean_of_nearest(cands, k), "_rid").drop("_rid", "_label", "_n")
+    return (query.select("_rid", *[col(c).cast("double").alias(c) for c in features])
+            .join(found, features).select("_rid", "prediction"))

@@ -371,6 +371,15 @@ def text_word_frequencies(texts: DataFrame, column: str, n: int = 10) -> DataFra
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "word", "count")
 
 
+def text_character_frequencies(texts: DataFrame, column: str, n: int = 10) -> DataFrame:
+    """The ``n`` most common characters (code points, as stored)."""
+    counts = (texts.select(F.explode(F.regexp_extract_all(col(column), F.lit("(?s)."), F.lit(0))).alias("character"))
+              .groupBy("character").agg(F.count("*").alias("count")))
+    order = [F.col("count").desc(), F.col("character")]
+    return counts.orderBy(*order).limit(n).select(
+        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "character", "count")
+
+
 def datetime_summary(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Earliest, latest and span in days of each timestamp column, with present and missing counts."""
     columns = columns or timestamp_columns(df)
@@ -479,11 +488,14 @@ def spearman_correlations(df: DataFrame, columns: list[str] | None = None) -> Da
     return spark.createDataFrame(out, "column_a string, column_b string, n_rows bigint, correlation double")
 
 
-def cramers_v(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Cramér's V for every pair of the given categorical columns (values as stored, nulls left out):
-    ``sqrt(chi2 / (n (min(r, c) - 1)))`` from Pearson's chi-square of the contingency counts."""
+def cramers_v(df: DataFrame, columns: list[str], pairs: list[tuple[str, str]] | None = None) -> DataFrame:
+    """Cramér's V for every pair of the given categorical columns, or for the given ``pairs`` (values
+    as stored, nulls left out): ``sqrt(chi2 / (n (min(r, c) - 1)))`` from Pearson's chi-square of the
+    contingency counts."""
     spark = df.sparkSession
-    pairs = _pairs(columns)
+    pairs = _pairs(columns) if pairs is None else pairs
+    if not pairs:
+        return spark.createDataFrame([], "column_a string, column_b string, n_rows bigint, cramers_v double")
     parts = [F.when(col(a).isNotNull() & col(b).isNotNull(),
                     F.struct(F.lit(j).alias("pair"), col(a).cast("string").alias("a"), col(b).cast("string").alias("b")))
              for j, (a, b) in enumerate(pairs)]
@@ -509,6 +521,17 @@ def cramers_v(df: DataFrame, columns: list[str]) -> DataFrame:
     return spark.createDataFrame(out, "column_a string, column_b string, n_rows bigint, cramers_v double")
 
 
+def mixed_correlations(df: DataFrame, numeric: list[str], categorical: list[str], bins: int = 10) -> DataFrame:
+    """Cramér's V of every numeric column, its finite values cut into ``bins`` equal widths, with every
+    categorical one."""
+    values = {c: F.when(~is_missing(df, c) & (F.abs(col(c).cast("double")) != float("inf")), col(c).cast("double")) for c in numeric}
+    ends = [f(v).alias(f"{f.__name__}{i}") for i, v in enumerate(values.values()) for f in (F.min, F.max)]
+    r = df.agg(*ends).first() if ends else None
+    binned = [F.when(v.isNotNull(), _bin_expr(v, F.lit(r[f"min{i}"]).cast("double"), F.lit(r[f"max{i}"]).cast("double"), bins)).alias(c)
+              for i, (c, v) in enumerate(values.items())]
+    return cramers_v(df.select(*binned, *[col(c) for c in categorical]), [], [(a, b) for a in numeric for b in categorical])
+
+
 def interactions(df: DataFrame, bins: int = 20, columns: list[str] | None = None) -> DataFrame:
     """2-D bin counts per pair of numeric columns over rows where both cells are present and finite."""
     columns = columns or numeric_columns(df)
@@ -592,7 +615,8 @@ def quality_alerts(df: DataFrame, summary: DataFrame | None = None, numeric: Dat
     Alerts: constant (one distinct value), unique (all present values distinct), missing (over 1%
     of cells), zeros (over 1%), infinite, high_cardinality (categorical/text over 50 levels), skewed
     (absolute skewness over 20), imbalance (1 minus normalised entropy over 0.5 for categorical
-    columns), high_correlation (absolute Spearman over 0.5), duplicates and empty table.
+    columns), high_correlation (over 0.5: absolute Spearman of two numeric columns, Cramér's V if one
+    is categorical), duplicates and empty table.
     """
     spark = df.sparkSession
     counts = counts if counts is not None else value_count_table(df, df.columns)
@@ -645,6 +669,10 @@ def quality_alerts(df: DataFrame, summary: DataFrame | None = None, numeric: Dat
         for r in spearman_correlations(df, num_cols).collect():
             if r["correlation"] is not None and abs(r["correlation"]) > 0.5:
                 alerts.append((r["column_a"], "high_correlation", float(r["correlation"])))
+    measures = [c for c in num_cols if c not in cat]
+    for r in cramers_v(df, cat).unionByName(mixed_correlations(df, measures, cat)).collect():
+        if r["cramers_v"] is not None and r["cramers_v"] > 0.5:
+            alerts.append((r["column_a"], "high_correlation", float(r["cramers_v"])))
     return spark.createDataFrame(alerts, "column string, alert string, value double")
 
 

@@ -6,7 +6,10 @@ for a numeric one; reviews and orders supply the free-text and timestamp columns
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mercato.operators import profiling as prof
 from mercato.session import warehouse_dir
@@ -107,24 +110,41 @@ def sample_rows(spark: SparkSession, folder: str) -> DataFrame:
     return prof.sample_rows(read_table(spark, folder, "shop_orders"), "id")
 
 
-def profile(df: DataFrame, order_by: str | None = None) -> dict[str, DataFrame]:
-    """The whole report for one table, as named tables. The input is persisted once and the
-    per-column value counts are shared by the column summary, frequencies and alerts."""
-    df = df.persist()
-    counts = prof.value_count_table(df, df.columns).persist()
+def _per_column(function, df: DataFrame, columns: list[str]) -> DataFrame:
+    """``function(df, column)`` for each column, under one another."""
+    parts = [function(df, c).select(F.lit(c).alias("column"), "*") for c in columns]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def profile(df: DataFrame, order_by: str | None = None, counts: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The whole report for one table, as named tables.
+
+    Samples are the first and last rows by ``order_by``, or else by the first column. Many sections
+    read ``df`` and its per-column value ``counts``, so a caller that writes them all should persist both."""
+    counts = prof.value_count_table(df, df.columns) if counts is None else counts
     nums = prof.numeric_columns(df)
     kinds = prof.column_kinds(df)
     summary = prof.column_summary(df, counts)
     overview = prof.table_overview(df)
     numeric = prof.numeric_summary(df, nums) if nums else None
-    cat = [r["column"] for r in kinds.collect() if r["kind"] in ("categorical", "boolean")]
+    kind = {r["column"]: r["kind"] for r in kinds.collect()}
+    cat = [c for c, k in kind.items() if k in ("categorical", "boolean")]
+    texts = [c for c, t in df.dtypes if t == "string" and kind[c] in ("categorical", "text")]
+    measures = [c for c in nums if c not in cat]
     sections = {
         "column_kinds": kinds, "table_overview": overview, "column_summary": summary,
         "value_frequencies": prof.value_frequencies(df, counts=counts),
         "missing_patterns": prof.missing_patterns(df), "null_correlations": prof.null_correlations(df),
         "duplicate_rows": prof.duplicate_rows(df),
         "quality_alerts": prof.quality_alerts(df, summary, numeric, kinds, overview, counts),
+        "sample_rows": prof.sample_rows(df, order_by or df.columns[0]),
     }
+    if texts:
+        sections.update({"text_summary": _per_column(prof.text_summary, df, texts),
+                         "text_word_frequencies": _per_column(prof.text_word_frequencies, df, texts),
+                         "text_character_frequencies": _per_column(prof.text_character_frequencies, df, texts)})
+    if cat and measures:
+        sections["mixed_correlations"] = prof.mixed_correlations(df, measures, cat)
     if nums:
         sections.update({"numeric_summary": numeric, "extreme_values": prof.extreme_values(df, columns=nums),
                          "histograms": prof.histograms(df, columns=nums),
@@ -135,8 +155,6 @@ def profile(df: DataFrame, order_by: str | None = None) -> dict[str, DataFrame]:
     if prof.timestamp_columns(df):
         sections["datetime_summary"] = prof.datetime_summary(df)
         sections["datetime_histograms"] = prof.datetime_histograms(df)
-    if order_by:
-        sections["sample_rows"] = prof.sample_rows(df, order_by)
     return sections
 
 
@@ -144,9 +162,12 @@ def profile_report(spark: SparkSession, folder: str, target: str | None = None)
     """Profile the uploaded table and publish every section as a Parquet table under ``target``;
     returns one row per section with its row count."""
     target = (target or f"{warehouse_dir(spark)}/profile").rstrip("/")
-    rows = []
-    for name, frame in profile(_churn(spark, folder)).items():
+    df, rows = _churn(spark, folder).persist(), []
+    counts = prof.value_count_table(df, df.columns).persist()
+    for name, frame in profile(df, counts=counts).items():
         path = f"{target}/{name}"
         frame.write.mode("overwrite").parquet(path)
         rows.append((name, spark.read.parquet(path).count()))
+    counts.unpersist()
+    df.unpersist()
     return spark.createDataFrame(rows, "section string, row_count bigint")

@@ -4,6 +4,7 @@ planted structure, and the laws the model jobs promise."""
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -126,6 +127,20 @@ def test_knn_equals_brute_force_with_ties(spark):
         assert math.isclose(got[r["_rid"]], want, rel_tol=1e-12)
 
 
+@pytest.mark.parametrize("predict", [models.knn_predict, models.knn_predict_approx])
+def test_knn_shares_slots_among_many_equal_rows(spark, predict):
+    rows = [(1.0, 2.0, float(i % 10)) for i in range(3000)] + [(9.0, 9.0, 50.0), (9.0, 9.0, 70.0)]
+    df = models.with_row_ids(spark.createDataFrame(rows, "a double, b double, y double"))
+    got = predict(df, df, ["a", "b"], "y", k=5).join(df, "_rid").groupBy("a").agg({"prediction": "avg", "*": "count"}).collect()
+    assert {r["a"]: (round(r["avg(prediction)"], 9), r["count(1)"]) for r in got} == {1.0: (4.5, 3000), 9.0: (26.7, 2)}
+
+
+def test_knn_tile_returns_few_candidates_for_equal_rows():
+    tile = pd.DataFrame({"_rid": range(200), "_label": 1.0, "_n": 1, "a": 3.0})
+    found = models._knn_tile(["a"], 5)(tile, tile)
+    assert len(found) == 200 and (found["n"] == 200).all()
+
+
 def test_kmeans_recovers_blobs_and_centroid_law(spark):
     import random
     rnd = random.Random(5)

@@ -93,3 +93,22 @@ def test_distinct_counts_exact_when_small(spark, sf01):
             assert got[c] == exact
         else:
             assert abs(got[c] - exact) <= 0.05 * exact
+
+
+def test_character_frequencies_count_code_points(spark):
+    df = spark.createDataFrame([("aab\n",), ("b\U0001f600a",), ("",), (None,)], "t string")
+    assert [tuple(r) for r in prof.text_character_frequencies(df, "t", 3).collect()] == [(1, "a", 3), (2, "b", 2), (3, "\n", 1)]
+
+
+def test_number_that_follows_a_category_correlates_and_alerts(spark):
+    df = spark.createDataFrame([("x" if i % 2 else "y", float(i % 2 * 100 + i / 100), i % 4 // 2 * 1.0 + i // 4) for i in range(80)]
+                               + [(None, float("inf"), float("nan")), ("x", None, 1.0)], "side string, level double, other double")
+    found = {r["column_a"]: r["cramers_v"] for r in prof.mixed_correlations(df, ["level", "other"], ["side"]).collect()}
+    assert math.isclose(found["level"], 1.0) and found["other"] < 0.3
+    assert ("level", "high_correlation") in {(r["column"], r["alert"]) for r in prof.quality_alerts(df).collect()}
+
+
+def test_report_has_samples_texts_and_mixed_correlations(spark, sf01, scratch_dir):
+    rows = {r["section"]: r["row_count"] for r in profile_jobs.profile_report(spark, sf01, scratch_dir).collect()}
+    for section in ("sample_rows", "text_summary", "text_word_frequencies", "text_character_frequencies", "mixed_correlations"):
+        assert rows[section] > 0
