@@ -112,3 +112,15 @@ def test_report_has_samples_texts_and_mixed_correlations(spark, sf01, scratch_di
     rows = {r["section"]: r["row_count"] for r in profile_jobs.profile_report(spark, sf01, scratch_dir).collect()}
     for section in ("sample_rows", "text_summary", "text_word_frequencies", "text_character_frequencies", "mixed_correlations"):
         assert rows[section] > 0
+
+
+def test_time_histogram_keeps_stored_times_in_any_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.sql("SELECT TIMESTAMP_NTZ'2024-03-10 02:30:00' AS t UNION ALL SELECT TIMESTAMP_NTZ'2024-03-10 04:30:00'")
+        bins = prof.datetime_histograms(df, bins=2).select("lower", "upper", "count").collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert [(str(r["lower"]), str(r["upper"]), r["count"]) for r in bins] == [
+        ("2024-03-10 02:30:00", "2024-03-10 03:30:00", 1), ("2024-03-10 03:30:00", "2024-03-10 04:30:00", 1)]

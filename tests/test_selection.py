@@ -23,3 +23,8 @@ def test_cross_validation_ranks_the_true_model_first(spark, rows):
     board = pipeline.cross_validate(rows, ["a", "b"], "y", "regression", 2, ["baseline", "linear"], outliers=False).collect()
     assert [r["model"] for r in board] == ["linear", "baseline"]
     assert board[0]["r2"] > 0.999999 and board[1]["r2"] <= 0
+
+
+def test_nearest_neighbours_take_part_in_cross_validation(spark, rows):
+    board = pipeline.cross_validate(rows, ["a", "b"], "y", "regression", 2, ["baseline", "knn"], outliers=False).collect()
+    assert [r["model"] for r in board] == ["knn", "baseline"] and board[0]["r2"] > 0.9
