@@ -2,7 +2,7 @@
 
 A rolling gear hash of the last bytes decides where a chunk ends, so the same passage is cut in the
 same places wherever it stands, and an insertion only changes the chunks next to it. Chunks with
-equal digests are copies; all but the first are reported.
+equal digests are copies; all but the first are reported, also within one document.
 """
 
 from __future__ import annotations
@@ -51,7 +51,10 @@ def cut(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def document_chunks(documents: DataFrame) -> DataFrame:
-    """All chunks of whole ``documents``: ``doc_id``, ``start``, ``end`` (characters) and a 128-bit digest."""
+    """All chunks of whole ``documents``: ``doc_id``, ``start``, ``end`` (characters) and a 128-bit digest.
+
+    ``first_start`` is where the first equal chunk of the same document starts.
+    """
     ship_code(documents.sparkSession)
 
     def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,26 +69,29 @@ def document_chunks(documents: DataFrame) -> DataFrame:
                 for values, base in zip(_BYTES, _BASES):
                     sums = np.concatenate([[np.uint64(0)], np.cumsum(values[data] * powers(base, len(data)), dtype=np.uint64)])
                     digests.append(mix((sums[cuts[1:]] - sums[cuts[:-1]]) * powers(pow(base, -1, 1 << 64), len(data))[cuts[:-1]]))
+                begin = (characters[cuts[:-1]] - first).astype(np.int32)
+                _, earliest, same = np.unique(mix(digests[0] + text.astype(np.uint64)) ^ digests[1], return_index=True, return_inverse=True)
                 yield pa.RecordBatch.from_arrays([
-                    batch["doc_id"].take(pa.array(start + text)), pa.array((characters[cuts[:-1]] - first).astype(np.int32)),
-                    pa.array((characters[cuts[1:]] - first).astype(np.int32)), *(pa.array(x.view(np.int64)) for x in digests)],
-                    ["doc_id", "start", "end", "digest", "digest2"])
+                    batch["doc_id"].take(pa.array(start + text)), pa.array(begin), pa.array((characters[cuts[1:]] - first).astype(np.int32)),
+                    pa.array(begin[earliest[same]]), *(pa.array(x.view(np.int64)) for x in digests)],
+                    ["doc_id", "start", "end", "first_start", "digest", "digest2"])
 
-    return documents.select("doc_id", "text").mapInArrow(chunks, "doc_id long, start int, end int, digest long, digest2 long")
+    return documents.select("doc_id", "text").mapInArrow(chunks, "doc_id long, start int, end int, first_start int, digest long, digest2 long")
 
 
 def repeated_passages(documents: DataFrame, least: int = 80) -> DataFrame:
-    """Stretches of ``documents`` (doc_id, text) that stand in a document with a smaller id as well.
+    """Stretches of ``documents`` (doc_id, text) that stand in a document with a smaller id, or earlier in the same one.
 
     Copied chunks that follow each other make one passage; those of fewer than ``least`` characters
     are left alone. Returns ``doc_id``, ``start`` and ``end`` (characters, end excluded) and
     ``first_doc_id``, the first document that has the passage's first chunk. Null and empty texts,
-    and rows without an id, have no passages.
+    and rows without an id, have no passages. Ids should be unique, as they tell where a passage stands.
     """
     chunks = document_chunks(documents.where(F.col("doc_id").isNotNull()))
-    firsts = (chunks.groupBy("digest", "digest2").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"))
-              .where("last > first_doc_id").drop("last"))
-    copies = chunks.join(firsts, ["digest", "digest2"]).where("doc_id > first_doc_id").select("doc_id", "start", "end", "first_doc_id").distinct()
+    firsts = (chunks.groupBy("digest", "digest2").agg(F.min_by("first_start", "doc_id").alias("first_start"), F.min("doc_id").alias("first_doc_id"), F.count("*").alias("n"))
+              .where("n > 1").drop("n"))
+    later = "doc_id > first_doc_id OR start > first_start AND doc_id = first_doc_id"
+    copies = chunks.drop("first_start").join(firsts, ["digest", "digest2"]).where(later).select("doc_id", "start", "end", "first_doc_id").distinct()
     in_order = Window.partitionBy("doc_id").orderBy("start")
     begins = F.coalesce(F.col("start") != F.lag("end").over(in_order), F.lit(True)).cast("int")
     passages = copies.withColumn("begins", begins).withColumn("passage", F.sum("begins").over(in_order))

@@ -236,6 +236,20 @@ def test_repeated_passages(spark):
         assert left[i]["text"] == whole
 
 
+def test_passages_repeated_within_a_document(spark):
+    draw = random.Random(8)
+    text = lambda n: " ".join("".join(draw.choices("abcdefghij", k=draw.randrange(2, 9))) for _ in range(n))
+    passage = text(80)
+    whole = " ".join(f"{text(30)} {passage}" for _ in range(5))
+    documents = spark.createDataFrame([(7, whole), (8, text(300))], DOCUMENTS)
+    passages = chunks.repeated_passages(documents)
+    found = sorted(passages.collect(), key=lambda row: row["start"])
+    assert [(row["doc_id"], row["first_doc_id"]) for row in found] == [(7, 7)] * 4
+    assert all(whole.index(whole[row["start"]:row["end"]]) < row["start"] for row in found)
+    left = by_id(chunks.remove_passages(documents, passages))[7]["text"]
+    assert passage in left and len(left) < len(whole) - 2 * len(passage)
+
+
 def test_empty_tables(spark, scratch_dir):
     none, path = spark.createDataFrame([], DOCUMENTS + ", lang string, held_out boolean"), tokenizer_path("word_bpe_49k.json", os.environ["TOKENIZER_DIR"])
     results = [overlap.link_documents(none), contamination.find_contamination(none, none.select(F.col("doc_id").alias("item_id"), "text")),
