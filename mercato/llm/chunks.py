@@ -2,25 +2,28 @@
 
 A rolling gear hash of the last bytes decides where a chunk ends, so the same passage is cut in the
 same places wherever it stands, and an insertion only changes the chunks next to it. Chunks with
-equal digests are copies; all but the first are reported, also within one document.
+equal digests are copies; all but the first are reported, also within one document. Where a run of
+copied chunks ends, the text is compared with the first one's, as the copy may reach into the next chunk.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from os.path import commonprefix
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mercato.llm.storage import read_table
+from mercato.llm.storage import Workspace, read_table
 from mercato.llm.words import mix, powers, text_chunks
 from mercato.session import ship_code
 
-#: A chunk ends where the top bits of the gear hash are zero (every 2^5 bytes on average), unless
+#: A chunk ends where the top bits of the gear hash are zero (every 2^4 bytes on average), unless
 #: such a place lies less than LEAST bytes before; a longer stretch without one is cut every MOST bytes.
-BITS, LEAST, MOST = 5, 24, 256
+BITS, LEAST, MOST = 4, 16, 256
 
 _GEAR = mix(np.arange(1000, 1256, dtype=np.uint64))
 _BYTES = [mix(np.arange(k, k + 256, dtype=np.uint64)) for k in (2000, 3000)]
@@ -28,9 +31,9 @@ _BASES = [0xA0761D6478BD642F, 0xE7037ED1A0B428DB]
 
 
 def gear_hash(data: np.ndarray) -> np.ndarray:
-    """Gear hash of the 32 bytes up to each byte, in five doublings of the window."""
+    """Gear hash of the 16 bytes up to each byte, in four doublings of the window."""
     hashes = _GEAR[data]
-    for width in (1, 2, 4, 8, 16):
+    for width in (1, 2, 4, 8):
         hashes[width:] = hashes[width:] + (hashes[:-width] << np.uint64(width))
     return hashes
 
@@ -79,24 +82,56 @@ def document_chunks(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(chunks, "doc_id long, start int, end int, first_start int, digest long, digest2 long")
 
 
+def _merged(spans: DataFrame, *same: str) -> DataFrame:
+    """One row for all spans with equal ``same`` that touch or overlap, with the first one's ``first_doc_id``."""
+    in_order = Window.partitionBy(*same).orderBy("start", "end")
+    before = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.coalesce(F.col("start") > before, F.lit(True)).cast("int")
+    return (spans.withColumn("begins", begins).withColumn("passage", F.sum("begins").over(in_order)).groupBy(*same, "passage")
+            .agg(F.min("start").alias("start"), F.max("end").alias("end"), *([] if "first_doc_id" in same else [F.min_by("first_doc_id", "start").alias("first_doc_id")]))
+            .drop("passage"))
+
+
+def _extended(runs: DataFrame, documents: DataFrame) -> DataFrame:
+    """Move the ends of copied ``runs`` outwards as far as the text equals that ``shift`` characters before in the first document.
+
+    A chunk has about MOST bytes at most, so a copy reaches no further than that beyond its whole chunks.
+    """
+    @F.pandas_udf("int")
+    def shared(a: pd.Series, b: pd.Series) -> pd.Series:
+        return pd.Series([len(commonprefix(pair)) for pair in zip(a, b)], dtype="int32")
+
+    texts = documents.select(F.col("doc_id").alias("_id"), "text")
+    left = lambda at: F.reverse(F.expr(f"substring(text, greatest({at} - {MOST}, 0) + 1, least({at}, {MOST}))"))
+    right = lambda at: F.expr(f"substring(text, {at} + 1, {MOST})")
+    own = runs.join(texts, F.col("doc_id") == F.col("_id")).withColumns({"before": left("start"), "after": right("end")}).drop("_id", "text")
+    return own.join(texts, F.col("first_doc_id") == F.col("_id")).select(
+        "doc_id", "first_doc_id", (F.col("start") - shared("before", left("(start - shift)"))).alias("start"),
+        (F.col("end") + shared("after", right("(end - shift)"))).alias("end"))
+
+
 def repeated_passages(documents: DataFrame, least: int = 80) -> DataFrame:
     """Stretches of ``documents`` (doc_id, text) that stand in a document with a smaller id, or earlier in the same one.
 
-    Copied chunks that follow each other make one passage; those of fewer than ``least`` characters
-    are left alone. Returns ``doc_id``, ``start`` and ``end`` (characters, end excluded) and
-    ``first_doc_id``, the first document that has the passage's first chunk. Null and empty texts,
-    and rows without an id, have no passages. Ids should be unique, as they tell where a passage stands.
+    Chunks that follow each other both here and where they stand first make one run, which is extended
+    to where the copy ends; runs that touch make one passage. Passages of fewer than ``least``
+    characters are left alone. A copy is found if its whole chunks make half of ``least``, which some
+    copies of little more than ``least`` fail. Returns ``doc_id``, ``start`` and ``end`` (characters,
+    end excluded) and ``first_doc_id``, the first document that has the passage's beginning. Null and
+    empty texts, and rows without an id, have no passages. Ids should be unique, as they tell where a
+    passage stands.
     """
-    chunks = document_chunks(documents.where(F.col("doc_id").isNotNull()))
+    documents = documents.where(F.col("doc_id").isNotNull())
+    chunks = document_chunks(documents)
     firsts = (chunks.groupBy("digest", "digest2").agg(F.min_by("first_start", "doc_id").alias("first_start"), F.min("doc_id").alias("first_doc_id"), F.count("*").alias("n"))
               .where("n > 1").drop("n"))
     later = "doc_id > first_doc_id OR start > first_start AND doc_id = first_doc_id"
-    copies = chunks.drop("first_start").join(firsts, ["digest", "digest2"]).where(later).select("doc_id", "start", "end", "first_doc_id").distinct()
-    in_order = Window.partitionBy("doc_id").orderBy("start")
-    begins = F.coalesce(F.col("start") != F.lag("end").over(in_order), F.lit(True)).cast("int")
-    passages = copies.withColumn("begins", begins).withColumn("passage", F.sum("begins").over(in_order))
-    return (passages.groupBy("doc_id", "passage").agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min_by("first_doc_id", "start").alias("first_doc_id"))
-            .where(F.col("end") - F.col("start") >= least).drop("passage"))
+    copies = (chunks.drop("first_start").join(firsts, ["digest", "digest2"]).where(later)
+              .select("doc_id", "start", "end", "first_doc_id", F.expr("start - first_start").alias("shift")))
+    runs = _merged(copies, "doc_id", "first_doc_id", "shift").where(F.col("end") - F.col("start") >= least / 2)
+    runs = Workspace(documents.sparkSession, "passages").save(runs)
+    return (_merged(_extended(runs, documents), "doc_id").where(F.col("end") - F.col("start") >= least)
+            .select("doc_id", "start", "end", "first_doc_id"))
 
 
 def remove_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:

@@ -250,6 +250,20 @@ def test_passages_repeated_within_a_document(spark):
     assert passage in left and len(left) < len(whole) - 2 * len(passage)
 
 
+def test_short_passages_are_found_whole(spark):
+    draw = random.Random(9)
+    text = lambda n: " ".join("".join(draw.choices("abcdefghijé", k=draw.randrange(2, 9))) for _ in range(n))
+    passages = [text(45) for _ in range(300)]
+    texts = {k: f"{text(30)} {passages[k % 300]} {text(30)}" for k in range(600)}
+    found = collections.defaultdict(list)
+    for row in chunks.repeated_passages(spark.createDataFrame(list(texts.items()), DOCUMENTS)).collect():
+        found[row["doc_id"]].append(row)
+    assert set(found) == set(range(300, 600))
+    for i, (row,) in found.items():
+        copied = texts[i][row["start"]:row["end"]]
+        assert row["first_doc_id"] == i - 300 and passages[i - 300] in copied and copied in texts[i - 300]
+
+
 def test_empty_tables(spark, scratch_dir):
     none, path = spark.createDataFrame([], DOCUMENTS + ", lang string, held_out boolean"), tokenizer_path("word_bpe_49k.json", os.environ["TOKENIZER_DIR"])
     results = [overlap.link_documents(none), contamination.find_contamination(none, none.select(F.col("doc_id").alias("item_id"), "text")),
