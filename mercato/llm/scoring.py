@@ -4,195 +4,103 @@ Contexts are states, and the n-grams seen after them are arcs with a discounted
 a state has no arc for a word, its failure arc leads to the next shorter context at the cost of a
 backoff weight, down to the root, where every word has its smoothed share of the corpus.
 
-All words are counted over the whole corpus. The automaton holds the n-grams that make up a stated
-share of it, so its size has a bound that doesn't grow with the corpus. The many rare words, which
-have no arcs, are looked up by a shuffle instead.
+The automaton grows with the corpus: every n-gram that occurs twice is an arc, in a table. Along a
+text the logarithms add up, so each n-gram has one weight, by which an arc differs from the failure
+arcs it saves, and a text's score is the sum over all its n-grams. The weights of frequent n-grams
+are sent to every task; those of the many others are looked up by a shuffle.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.llm.storage import Workspace, read_table
-from mercato.llm.words import HashIndex, hash_words, mix, text_chunks
+from mercato.llm.words import HashIndex, hash_windows, hash_words, text_chunks
 from mercato.session import ship_code
 
 #: Hash of the token that ends every text.
 END = np.uint64(0x5EED0FE11DE7A11E)
-#: Words with at least this share of all tokens are sent to every task (at most 2 million).
-FREQUENT_SHARE = 5e-7
-#: Words with at least this share can stand in n-grams (at most 10,000).
-COMMON_SHARE = 1e-4
-#: N-grams with at least this share of all tokens, and at least two occurrences, become arcs.
-ARC_SHARE = 1e-6
+#: Weights of n-grams with at least this share of all tokens are sent to every task (at most 1 million of each order).
+FREQUENT_SHARE = 1e-6
+#: Longer n-grams than single words become arcs if they occur so often.
+LEAST = 2
 ORDER = 3
 DISCOUNT = 0.75
-#: Tokens that one lane of the traversal scores.
-LANE = 64
+#: N-grams that a task holds to add up equal ones before it sends them.
+HELD = 2_000_000
 
 
-def _tokens(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """First text, number of texts, their tokens with the end token, and where each text begins."""
+def _grams(column: pa.Array) -> Iterator[tuple[int, np.ndarray, list[tuple[np.ndarray, ...]]]]:
+    """Runs of texts: the first one's row, their numbers of tokens, and of each order the n-grams.
+
+    N-grams are given by their text (from 0), hash, and the hashes without the last and the first word.
+    """
     for start, count, data, offsets in text_chunks(column):
         words, first = hash_words(data, offsets)
-        yield start, count, np.insert(words, first[1:], END), first + np.arange(count + 1)
-
-
-def _summed(batches: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
-    """Add up (keys, counts) before they leave the task; two million keys are held at most."""
-    def send() -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), *map(pa.array, totals.T)], names)
-
-    keys, totals, names = np.zeros(0, np.uint64), None, ["key"]
-    for more, counts in batches:
-        if totals is None:
-            totals, names = np.zeros((0, counts.shape[1]), np.int64), ["key", *(f"n{k}" for k in range(counts.shape[1]))]
-        every, which = np.unique(np.concatenate([keys, more]), return_inverse=True)
-        stacked = np.concatenate([totals, counts])
-        totals = np.stack([np.bincount(which, column, len(every)) for column in stacked.T], axis=1).astype(np.int64)
-        keys = every
-        if len(keys) > 2_000_000:
-            yield send()
-            keys, totals = keys[:0], totals[:0]
-    if len(keys):
-        yield send()
-
-
-class Automaton:
-    """States 1 to ``len(common)`` are single words; each later state is an n-gram that has been added.
-
-    ``words`` are the frequent words' hashes, ``logs`` their root weights, and ``common`` their
-    numbers from 1 if they can stand in n-grams, else 0.
+        tokens, sizes = np.insert(words, first[1:], END), np.diff(first) + 1
+        text, found, shorter = np.repeat(np.arange(count), sizes), [], np.zeros(len(tokens) + 1, np.uint64)
+        for order in range(1, ORDER + 1):
+            grams = hash_windows(tokens, order)
+            whole = np.flatnonzero(text[:len(grams)] == text[order - 1:order - 1 + len(grams)])
+            found.append((text[whole], grams[whole], shorter[whole], shorter[whole + 1]))
+            shorter = grams
+        yield start, sizes, found
+
+
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts of the n-grams of all training texts."""
+    def summed() -> pa.RecordBatch:
+        columns = [np.concatenate(x) for x in zip(*held)]
+        _, at, n = np.unique(columns[0], return_index=True, return_counts=True)
+        return pa.RecordBatch.from_arrays([*(pa.array(x[at].view(np.int64)) for x in columns[:3]), pa.array(columns[3][at]), pa.array(n)],
+                                          ["gram", "left", "right", "size", "n"])
+
+    held, size = [], 0
+    for batch in batches:
+        for _, _, found in _grams(batch["text"].filter(pa.array(~batch["held_out"].to_numpy(zero_copy_only=False)))):
+            for order, (_, *grams) in enumerate(found, 1):
+                held.append((*grams, np.full(len(grams[0]), order, np.int32)))
+                size += len(grams[0])
+            if size > HELD:
+                yield summed()
+                held, size = [], 0
+    if size:
+        yield summed()
+
+
+def build_weights(documents: DataFrame, space: Workspace) -> tuple[DataFrame, int, int]:
+    """The automaton of all ``documents`` (text, held_out) that aren't held out, and their numbers of tokens and distinct words.
+
+    Returns of each n-gram ``gram`` (hash), ``n``, ``known`` (1 for a word), ``base`` (log10 of a
+    word's count plus one) and ``weight``, what it adds to the score besides.
     """
-
-    def __init__(self, words: np.ndarray, counts: np.ndarray, common: np.ndarray, tokens: int, distinct: int):
-        self.index, self.known = HashIndex(words), counts > 0
-        self.unseen = -math.log10(tokens + distinct + 1)
-        self.logs = np.log10(counts + 1.0) + self.unseen
-        self.common = np.where(common & (counts > 0), np.cumsum(common & (counts > 0)), 0)
-        held = np.flatnonzero(self.common)
-        self.width = len(held) + 1
-        self.counts = np.concatenate([[tokens], counts[held]]).astype(np.float64)  # of each state
-        self.arc_chance = np.concatenate([[1.0], 10 ** self.logs[held]])  # of a state's last word after the ones before
-        self.failure = np.zeros(self.width, np.int64)
-        self.backoff = np.zeros(self.width)
-        self.arc_keys, self.last = np.zeros(0, np.uint64), np.arange(self.width)
-        self.arcs = HashIndex(self.arc_keys)
-
-    def key(self, state: np.ndarray, word: np.ndarray) -> np.ndarray:
-        return mix((state * self.width + word).astype(np.uint64))
-
-    def step(self, state: np.ndarray, word: np.ndarray) -> np.ndarray:
-        """State of the n-gram ``state`` + ``word``, or -1 if that is no arc."""
-        found = self.arcs.find(self.key(state, word))
-        return np.where(found >= 0, found + self.width, -1)
-
-    def add(self, state: np.ndarray, word: np.ndarray, counts: np.ndarray) -> None:
-        """Add the arcs of the next order, whose shorter forms are all there."""
-        shorter = self.failure[state]
-        suffix = np.where(state < self.width, word, self.step(shorter, word))
-        chance = (counts - DISCOUNT) / self.counts[state]
-        size = len(self.failure)
-        seen, lower = np.bincount(state, chance, size), np.bincount(state, self.arc_chance[suffix], size)
-        left = np.flatnonzero(seen)
-        self.backoff[left] = np.log10(np.maximum(1 - seen[left], 1e-12) / np.maximum(1 - lower[left], 1e-12))
-        self.failure = np.concatenate([self.failure, suffix])
-        self.backoff = np.concatenate([self.backoff, np.zeros(len(word))])
-        self.counts = np.concatenate([self.counts, counts])
-        self.arc_chance = np.concatenate([self.arc_chance, chance])
-        self.arc_keys = np.concatenate([self.arc_keys, self.key(state, word)])
-        self.arcs = HashIndex(self.arc_keys)
-
-    def read(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Of each token its place among the frequent words (or -1) and its number in n-grams (or 0)."""
-        place = self.index.find(tokens)
-        return place, np.where(place >= 0, self.common[place], 0) if len(self.common) else np.zeros(len(tokens), np.int64)
-
-    def score(self, place: np.ndarray, word: np.ndarray, first: np.ndarray) -> np.ndarray:
-        """Log10 probability of every token after those before it, without the root weight of rare words.
-
-        The texts are cut into lanes that are read side by side, left to right. A lane begins some
-        tokens early, so that it has the state a reading from the text's start would have there.
-        """
-        out, sizes = np.zeros(len(word)), np.diff(first)
-        lanes = -(-sizes // LANE)
-        text = np.repeat(np.arange(len(sizes)), lanes)
-        begin = first[text] + LANE * (np.arange(len(text)) - np.repeat(np.cumsum(lanes) - lanes, lanes))
-        end, at = np.minimum(begin + LANE, first[text + 1]), np.maximum(begin - ORDER + 1, first[text])
-        state = np.zeros(len(begin), np.int64)
-        log_root = np.where(place >= 0, self.logs[place], 0.0) if len(self.logs) else np.zeros(len(place))
-        while len(at):
-            here, weight, now = word[at], np.zeros(len(at)), np.full(len(at), -1)
-            left = np.arange(len(at))
-            while len(left):
-                current = state[left]
-                to = np.where(current == 0, here[left], np.where(here[left] > 0, self.step(current, here[left]), -1))
-                done = to >= 0
-                taken = left[done]
-                now[taken] = to[done]
-                weight[taken] += np.where(current[done] == 0, log_root[at[taken]], np.log10(self.arc_chance[to[done]]))
-                left = left[~done]
-                weight[left] += self.backoff[state[left]]
-                state[left] = self.failure[state[left]]
-            counts = at >= begin
-            out[at[counts]] = weight[counts]
-            state, at = now, at + 1
-            going = at < end
-            state, at, begin, end = state[going], at[going], begin[going], end[going]
-        return out
-
-
-def _build(documents: DataFrame, space: Workspace) -> tuple[Automaton, int]:
-    """Count all training tokens of ``documents`` and build the automaton; also returns their number."""
-    def counted(grams: Callable) -> Callable:
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _summed(found for batch in batches for found in grams(batch))
-        return count
-
-    def words(batch: pa.RecordBatch):
-        training = ~batch["held_out"].to_numpy(zero_copy_only=False)
-        for start, count, tokens, first in _tokens(batch["text"]):
-            own = np.repeat(training[start:start + count], np.diff(first))
-            yield tokens, np.stack([own, np.ones(len(own), bool)], axis=1).astype(np.int64)
-
-    counts = space.save(documents.mapInArrow(counted(words), "key long, n0 long, n1 long")
-                        .groupBy("key").agg(F.sum("n0").alias("n"), F.sum("n1").alias("every")))
-    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0), F.coalesce(F.sum("every"), F.lit(0))).first()
-    frequent = counts.where(F.col("every") >= FREQUENT_SHARE * total[2]).toPandas()
-    n = frequent["n"].to_numpy(np.int64)
-    model = Automaton(frequent["key"].to_numpy(np.int64).view(np.uint64), n, n >= COMMON_SHARE * total[0], total[0], total[1])
+    grams = space.save(documents.select("text", "held_out").mapInArrow(_count, "gram long, left long, right long, size int, n long")
+                       .groupBy("gram", "left", "right", "size").agg(F.sum("n").alias("n")).where(f"size = 1 OR n >= {LEAST}"))
+    tokens, distinct = grams.where("size = 1").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    shorter = grams.where("size = 1").select("gram", "n", ((F.col("n") + 1) / (tokens + distinct + 1)).alias("chance"))
+    zero = F.lit(0.0)
+    parts = [shorter.select("gram", "n", F.lit(1).alias("known"), F.log10(F.col("n") + 1.0).alias("base"), zero.alias("weight"))]
     for order in range(2, ORDER + 1):
-        shared = documents.sparkSession.sparkContext.broadcast(model)
-
-        def longer(batch: pa.RecordBatch, order: int = order, shared=shared):
-            model, training = shared.value, ~batch["held_out"].to_numpy(zero_copy_only=False)
-            for start, count, tokens, first in _tokens(batch["text"].filter(pa.array(training))):
-                word = model.read(tokens)[1]
-                state, at = word[:-1], np.arange(len(word) - 1)
-                inner = np.ones(len(word), bool)
-                inner[first[1:] - 1] = False  # no n-gram goes on after a text's end
-                good = (word[:-1] > 0) & (word[1:] > 0) & inner[:-1]
-                state, at = state[good], at[good]
-                for _ in range(order - 2):  # from n-grams that are arcs to those one word longer
-                    to = np.full(len(word), -1)
-                    to[at + 1] = model.step(state, word[at + 1])
-                    good = np.flatnonzero((to[:-1] > 0) & (to[1:] > 0) & inner[:-1])
-                    state, at = to[good], good
-                yield (state * model.width + word[at + 1]).astype(np.uint64), np.ones((len(at), 1), np.int64)
-
-        grams = (documents.mapInArrow(counted(longer), "key long, n0 long").groupBy("key").agg(F.sum("n0").alias("n"))
-                 .where(F.col("n") >= max(2.0, ARC_SHARE * total[0])).toPandas())
-        if not len(grams):
-            break
-        keys = grams["key"].to_numpy(np.int64)
-        model.add(keys // model.width, keys % model.width, grams["n"].to_numpy(np.float64))
-    return model, total[0]
+        arcs = space.save(grams.where(F.col("size") == order)
+                          .join(shorter.select(F.col("gram").alias("left"), F.col("n").alias("total")), "left")
+                          .join(shorter.select(F.col("gram").alias("right"), F.col("chance").alias("lower")), "right")
+                          .select("gram", "left", "n", "lower", ((F.col("n") - DISCOUNT) / F.col("total")).alias("chance")))
+        rest = lambda x: F.greatest(1 - F.sum(x), F.lit(1e-12))
+        failures = space.save(arcs.groupBy("left").agg(F.log10(rest("chance") / rest("lower")).alias("backoff")))
+        saved = F.log10(F.col("chance") / F.col("lower")) - F.col("backoff")
+        parts += [arcs.join(failures, "left").select("gram", "n", F.lit(0), zero, saved),
+                  failures.select("left", F.lit(0).cast("long"), F.lit(0), zero, "backoff")]
+        shorter = arcs.select("gram", "n", "chance")
+    weights = parts[0]
+    for part in parts[1:]:
+        weights = weights.union(part)
+    return space.save(weights.groupBy("gram").agg(*(F.sum(x).alias(x) for x in ("n", "known", "base", "weight")))), tokens, distinct
 
 
 def score_texts(documents: DataFrame) -> DataFrame:
@@ -202,43 +110,42 @@ def score_texts(documents: DataFrame) -> DataFrame:
     null text has that alone. Returns ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (tokens
     that occur in training texts), ``train_tokens``, ``base_score`` (log10 probability by word
     counts plus one) and ``score`` (by the automaton). Ids should be unique and not null: rows that
-    share one share their rare words' part.
+    share one share their rare n-grams' part.
     """
     spark = documents.sparkSession
     ship_code(spark)
     documents = documents.select("doc_id", "text", F.coalesce("held_out", F.lit(False)).alias("held_out"))
-    model, tokens = _build(documents, Workspace(spark, "word-counts"))
-    shared = spark.sparkContext.broadcast(model)
+    weights, tokens, distinct = build_weights(documents, Workspace(spark, "word-counts"))
+    frequent = F.col("n") >= max(1.0, FREQUENT_SHARE * tokens)
+    table, unseen = weights.where(frequent).toPandas(), -math.log10(tokens + distinct + 1)
+    shared = spark.sparkContext.broadcast((HashIndex(table["gram"].to_numpy(np.int64).view(np.uint64)),
+                                           np.vstack([table[["known", "base", "weight"]].to_numpy(np.float64), np.zeros(3)])))
 
     def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, count, tokens, first in _tokens(batch["text"]):
-                at = np.flatnonzero(shared.value.index.find(tokens) < 0)
-                text = pa.array(start + np.searchsorted(first, at, side="right") - 1)
-                yield pa.RecordBatch.from_arrays([pa.array(tokens[at].view(np.int64)), batch["doc_id"].take(text), batch["held_out"].take(text)],
-                                                 ["word", "doc_id", "held_out"])
-
-    def traverse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
+            for start, _, found in _grams(batch["text"]):
+                for text, grams, *_ in found:
+                    left = shared.value[0].find(grams) < 0
+                    yield pa.RecordBatch.from_arrays([pa.array(grams[left].view(np.int64)), batch["doc_id"].take(pa.array(start + text[left]))], ["gram", "doc_id"])
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index, values = shared.value
         for batch in batches:
-            for start, count, tokens, first in _tokens(batch["text"]):
-                place, word = model.read(tokens)
-                frequent = place >= 0
-                parts = [np.ones(len(tokens)), frequent & model.known[place] if len(model.known) else frequent,
-                         np.where(frequent, model.logs[place], 0.0) if len(model.logs) else np.zeros(len(tokens)), model.score(place, word, first)]
-                sums = [np.add.reduceat(x.astype(np.float64), first[:-1]) for x in parts]
-                part = batch.slice(start, count)
-                yield pa.RecordBatch.from_arrays([part["doc_id"], part["held_out"], *(pa.array(x.astype(np.int64)) for x in sums[:2]), *map(pa.array, sums[2:])],
-                                                 ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"])
-
-    seen = F.count_if(~F.col("held_out")).over(Window.partitionBy("word"))  # a rare word has few rows
-    of_rare = (documents.mapInArrow(rare, "word long, doc_id long, held_out boolean").withColumn("n", seen).groupBy("doc_id")
-               .agg(F.count_if(F.col("n") > 0).alias("rare_known"), F.sum(F.log10(F.col("n") + 1.0) + F.lit(model.unseen)).alias("rare_score")))
-    read = documents.mapInArrow(traverse, "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double")
-    rest = F.coalesce("rare_score", F.lit(0.0))
-    return read.join(of_rare, "doc_id", "left").select(
-        "doc_id", "held_out", "n_tokens", (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
-        F.lit(tokens).cast("long").alias("train_tokens"), (F.col("base_score") + rest).alias("base_score"), (F.col("score") + rest).alias("score"))
+            for start, sizes, found in _grams(batch["text"]):
+                sums = np.zeros((3, len(sizes)))
+                for text, grams, *_ in found:
+                    sums += [np.bincount(text, x, len(sizes)) for x in values[index.find(grams)].T]  # -1 is the row of zeros
+                part = batch.slice(start, len(sizes))
+                yield pa.RecordBatch.from_arrays([part["doc_id"], part["held_out"], pa.array(sizes), *map(pa.array, sums)],
+                                                 ["doc_id", "held_out", "n_tokens", "known", "base", "weight"])
+
+    of_rare = (documents.select("doc_id", "text").mapInArrow(rare, "gram long, doc_id long").join(weights.where(~frequent), "gram").groupBy("doc_id")
+               .agg(*(F.sum(x).alias(f"rare_{x}") for x in ("known", "base", "weight"))))
+    both = lambda x: F.col(x) + F.coalesce(f"rare_{x}", F.lit(0))
+    base = both("base") + F.col("n_tokens") * F.lit(unseen)
+    return documents.mapInArrow(read, "doc_id long, held_out boolean, n_tokens long, known double, base double, weight double").join(of_rare, "doc_id", "left").select(
+        "doc_id", "held_out", "n_tokens", both("known").cast("long").alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
+        base.alias("base_score"), (base + both("weight")).alias("score"))
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Training-data operators against plain versions of what they compute, on small rows made here."""
 
 import collections
+import functools
 import hashlib
 import math
 import os
@@ -180,19 +181,40 @@ def test_scores(spark):
     assert sum(row["score"] for row in unseen) > sum(row["base_score"] for row in unseen)
 
 
-def test_the_automaton_is_a_distribution():
-    """From every state the chances of all words, with one for unknown words, sum to 1."""
-    words = np.array([11, 22, 33], np.uint64) << np.uint64(50)
-    model = scoring.Automaton(words, np.array([5, 3, 2]), np.ones(3, bool), 10, 3)
-    model.add(np.array([1, 1, 2]), np.array([2, 3, 1]), np.array([3.0, 2.0, 2.0]))
-    model.add(np.array([4]), np.array([1]), np.array([2.0]))
-    for before in ([], [0], [1], [2], [0, 1], [0, 2]):
-        chance = 0.0
-        for k in (0, 1, 2, None):
-            place = np.array([*before, -1 if k is None else k])
-            score = model.score(place, np.where(place >= 0, place + 1, 0), np.array([0, len(place)]))[-1]
-            chance += 10 ** (score + (model.unseen if k is None else 0.0))
-        assert chance == pytest.approx(1.0)
+@pytest.mark.parametrize("share", [scoring.FREQUENT_SHARE, 1e-3])
+def test_scores_follow_a_backoff_distribution_of_all_words(spark, monkeypatch, share):
+    """Rare words stand in n-grams too, however large the corpus, and from every context the chances sum to 1."""
+    filler = [(1000 + k, " ".join(f"f{k}x{j}" for j in range(100)), False) for k in range(400)]
+    rows = [(i, text, i % 5 == 0) for i, text in odd_texts(100)] + filler + [(2000, "rare pair here", False), (2001, "a rare pair here", False), (2002, "rare pair here", True)]
+    counts = collections.Counter()
+    for _, text, held in rows:
+        tokens = (*words_of(text), None)
+        counts.update(tokens[i:i + n] for n in (1, 2, 3) for i in range(len(tokens) - n + 1) if not held)
+    words = [w for w in counts if len(w) == 1]
+    total, after = sum(counts[w] for w in words), collections.defaultdict(list)
+    for gram, n in counts.items():
+        if len(gram) > 1 and n >= 2:
+            after[gram[:-1]].append(gram[-1])
+
+    @functools.cache
+    def backoff(context):
+        return (1 - sum(chance(context, w) for w in after[context])) / (1 - sum(chance(context[1:], w) for w in after[context]))
+
+    @functools.cache
+    def chance(context, word):
+        if not context:
+            return (counts[word,] + 1) / (total + len(words) + 1)
+        if counts[*context, word] >= 2:
+            return (counts[*context, word] - 0.75) / counts[context]
+        return (backoff(context) if context in after else 1) * chance(context[1:], word)
+
+    for context in ((), ("rare",), ("rare", "pair"), ("w1",), ("w1", "w2"), ("f1x1", "f1x2")):
+        assert sum(chance(context, w) for w, in words) + chance(context, "unknown") == pytest.approx(1.0)
+    monkeypatch.setattr(scoring, "FREQUENT_SHARE", share)  # weights are sent to the tasks, or most of them looked up
+    found = by_id(scoring.score_texts(spark.createDataFrame(rows, DOCUMENTS + ", held_out boolean")))
+    for i, text, _ in rows:
+        tokens = (*words_of(text), None)
+        assert found[i]["score"] == pytest.approx(sum(math.log10(chance(tokens[max(0, k - 2):k], w)) for k, w in enumerate(tokens)))
 
 
 def test_languages(spark):
