@@ -145,16 +145,16 @@ def write_token_archive(documents: DataFrame, folder: str, tokenizer: str, end_i
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, shards, ids, texts, tokens, total = TaskContext.get(), [], [], [], 0, 0
+        encoder = text_encoder(tokenizer)
         for batch in batches:
-            for at in range(0, len(batch), 256):
-                part = batch.slice(at, 256)
-                for doc_id, text in zip(part["doc_id"].to_pylist(), text_encoder(tokenizer).encode(part["text"].to_pylist(), end_id)):
-                    ids.append(doc_id)
-                    texts.append(text)
-                    tokens += len(text)
-                    if tokens >= SHARD_TOKENS:
-                        shards.append(write_shard(ids, texts))
-                        ids, texts, tokens, total = [], [], 0, total + tokens
+            doc_ids = batch["doc_id"].to_pylist()
+            for row, text in encoder.encode_all(batch["text"], end_id):
+                ids.append(doc_ids[row])
+                texts.append(text)
+                tokens += len(text)
+                if tokens >= SHARD_TOKENS:
+                    shards.append(write_shard(ids, texts))
+                    ids, texts, tokens, total = [], [], 0, total + tokens
         if ids:
             shards.append(write_shard(ids, texts))
         if shards:

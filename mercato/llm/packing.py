@@ -99,14 +99,15 @@ def token_pieces(documents: DataFrame, tokenizer: str, end_id: int, capacity: in
     ship_code(documents.sparkSession)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = text_encoder(tokenizer, KEPT_WORDS)
         for batch in batches:
-            for at in range(0, len(batch), 256):
-                part, rows = batch.slice(at, 256), []
-                for doc_id, ids in zip(part["doc_id"].to_pylist(), text_encoder(tokenizer, KEPT_WORDS).encode(part["text"].to_pylist(), end_id)):
-                    ends = range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)
-                    for piece, end in enumerate(ends):
-                        start = max(0, end - capacity)
-                        rows.append((doc_id, piece, start, end - start, zlib.crc32(ids[start:end])))
+            rows, doc_ids = [], batch["doc_id"].to_pylist()
+            for row, ids in encoder.encode_all(batch["text"], end_id):
+                ends = range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)
+                for piece, end in enumerate(ends):
+                    start = max(0, end - capacity)
+                    rows.append((doc_ids[row], piece, start, end - start, zlib.crc32(ids[start:end])))
+            if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows), kinds)], names)
 
     names, kinds = ["doc_id", "piece", "start", "length", "ids_crc32"], [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]

@@ -1,106 +1,153 @@
-"""Token ids of whole texts, with the ids of words seen before kept per worker."""
+"""Token ids of whole texts, with the ids of words seen before kept per worker.
+
+Words repeat far more often than texts do. A batch's texts are split into words by Arrow, each
+distinct word is looked up once, and NumPy gathers the ids of all texts, so Python handles neither
+single tokens nor repeated words.
+"""
 
 from __future__ import annotations
 
 import functools
+import itertools
 import os
-import re
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from mercato.llm.words import text_chunks
+
+#: Bytes of text whose ids are gathered at once; a longer single text is still handled whole.
+CHUNK_BYTES = 1 << 22
+
+
+def fill_null_texts(texts: pa.Array) -> pa.Array:
+    """A null text counts as empty."""
+    return texts.cast(pa.large_string()).fill_null("")
+
+
+def slices(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[tuple[int, pa.Array]]:
+    """Runs of rows of bounded size: the first one's row, and their texts without nulls."""
+    texts = fill_null_texts(texts)
+    for start, count, _, _ in text_chunks(texts, max_bytes):
+        yield start, texts.slice(start, count)
+
+
+def gather(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """``values[start:start + size]`` of all ``starts`` and ``sizes``, end to end."""
+    before = np.cumsum(sizes) - sizes
+    return values[np.repeat(starts - before, sizes) + np.arange(int(sizes.sum()))]
+
 
-_MARKS = frozenset(".,;:!?")
-_SPACE_AFTER_SPACE = re.compile(r"\s ")
+class WordValues:
+    """Runs of numbers per word, computed by ``find`` for words not met before; at most ``max_words`` are kept."""
+
+    def __init__(self, find: Callable[[list[str]], list[np.ndarray]], max_words: int):
+        self.find, self.max_words = find, max_words
+        self.clear()
+
+    def clear(self) -> None:
+        self.numbers: dict[str, int] = {}
+        self.values, self.starts, self.sizes = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def lookup(self, words: list[str]) -> np.ndarray:
+        """Numbers of distinct ``words``, which stay valid until the next call; ``starts`` and ``sizes`` tell their values' places."""
+        if len(self.numbers) > self.max_words:
+            self.clear()
+        number = np.fromiter(map(self.numbers.get, words, itertools.repeat(-1)), np.int64, len(words))
+        new = np.flatnonzero(number < 0)
+        if len(new):
+            unknown = [words[k] for k in new.tolist()]
+            found = self.find(unknown)
+            sizes = np.fromiter(map(len, found), np.int64, len(found))
+            number[new] = np.arange(len(self.sizes), len(self.sizes) + len(new))
+            self.numbers.update(zip(unknown, number[new].tolist()))
+            self.starts = np.concatenate([self.starts, len(self.values) + np.cumsum(sizes) - sizes])
+            self.sizes = np.concatenate([self.sizes, sizes])
+            self.values = np.concatenate([self.values, *found]) if len(self.values) else np.concatenate(found)
+        return number
+
+
+def split_words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Distinct words between single blanks, each text's words as positions in that list, and the texts' offsets among them."""
+    parts = pc.split_pattern(texts, " ")
+    words = parts.flatten().dictionary_encode()
+    offsets = np.concatenate([[0], np.cumsum(pc.list_value_length(parts).to_numpy(zero_copy_only=False))]).astype(np.int64)
+    return words.dictionary.to_pylist(), words.indices.to_numpy(), offsets
 
 
 class TextEncoder:
     """Encodes texts with a tokenizer file of the ``tokenizers`` library, a word at a time.
 
     Both byte-level and word-end tokenizers treat a single blank between two words as a boundary
-    that no token crosses, so a text's ids are its words' ids in a row. Words repeat far more often
-    than texts do, so most are looked up. A text with a blank after other white space is encoded
-    whole, as runs of white space can form tokens of their own. At most ``max_words`` are kept.
+    that no token crosses, so a text's ids are its words' ids in a row. A text with a blank after
+    other white space is encoded whole, as runs of white space can form tokens of their own.
+    Strings of special tokens in a text become these tokens, as the library does by default, or
+    ordinary text if ``plain_specials`` is set.
     """
 
-    def __init__(self, path: str, max_words: int = 2_000_000):
+    #: A blank after white space, or the character that parts words while new ones are encoded.
+    WHOLE = r"[\s\x0b\x1c-\x1f\x85\p{Z}] |\x00"
+
+    def __init__(self, path: str, max_words: int = 1_000_000, plain_specials: bool = False):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # such strings in a text are ordinary text
-        self.border_id, border = next(iter(self.tokenizer.get_added_tokens_decoder().items()))
-        self.border = border.content
-        # In a row of words made of letters, tokens themselves tell where a word begins: with the blank
-        # before it, or behind a token that ends a word.
-        names = self.tokenizer.get_vocab()
-        self.word_ends = any(name.endswith("</w>") for name in names)
-        self.marks_word = np.zeros(max(names.values()) + 1, bool)
-        self.marks_word[[i for name, i in names.items() if (name.endswith("</w>") if self.word_ends else name[0] == "\u0120")]] = True
-        self.max_words = max_words
-        self.words: dict[str, bytes] = {}
-        self.marks = {mark: self._encode_text(mark) for mark in _MARKS}
-
-    def _encode_row(self, words: list[str]) -> list[bytes]:
-        """Ids of words of letters, each with a blank before it."""
-        found = []
-        for i in range(0, len(words), 16384):
-            part = words[i:i + 16384]
-            ids = np.array(self.tokenizer.encode_batch_fast([f" {' '.join(part)}"], add_special_tokens=False)[0].ids, "<u4")
-            cuts = np.flatnonzero(self.marks_word[ids]) + self.word_ends
-            cuts = (4 * cuts).tolist()
-            cuts = [0, *cuts] if self.word_ends else [*cuts, ids.nbytes]
-            data = ids.tobytes()
-            found += [data[a:b] for a, b in zip(cuts, cuts[1:])]
-        return found
+        self.tokenizer.encode_special_tokens = plain_specials
+        self.border = self.encode_text(" \x00")
+        self.words = WordValues(self.encode_words, max_words)
+
+    def encode_text(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        """Ids of many short strings: joined by borders they cost far less than one by one."""
-        if any("<|" in word for word in words):
-            return [self._encode_text(word) for word in words]
+    def encode_words(self, words: list[str]) -> list[np.ndarray]:
+        """Ids of every word with a blank before it: in a row, with a border between two words, they cost far less than one by one."""
         found = []
-        self.tokenizer.encode_special_tokens = False  # a special token is a border between words here
-        for i in range(0, len(words), 4096):
-            part = words[i:i + 4096]
-            ids = np.array(self.tokenizer.encode_batch_fast([self.border.join(part)], add_special_tokens=False)[0].ids, "<u4")
-            cuts = np.flatnonzero(ids == self.border_id)
-            data = ids.tobytes()
-            found += [data[a:b] for a, b in zip([0, *(4 * (cuts + 1)).tolist()], [*(4 * cuts).tolist(), len(data)])]
-        self.tokenizer.encode_special_tokens = True
+        for i in range(0, len(words), 8192):
+            row = "".join([f" {word} \x00" for word in words[i:i + 8192]])
+            ids = np.array(self.tokenizer.encode_batch_fast([row], add_special_tokens=False)[0].ids, np.uint32)
+            ends = np.flatnonzero(ids == self.border[-1]) + 1
+            found += [ids[a:b] for a, b in zip([0, *ends.tolist()], (ends - len(self.border)).tolist())]
         return found
 
-    def _encode_text(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
-
-    def encode(self, texts: list[str | None], end_id: int) -> list[np.ndarray]:
-        """Ids of every text and then ``end_id``, as little-endian unsigned 32-bit integers."""
-        end = np.array([end_id], dtype="<u4").tobytes()
-        if len(self.words) > self.max_words:
-            self.words.clear()
-        known, split = self.words, []
-        for text in texts:
-            if not text:
-                split.append([])
-            elif _SPACE_AFTER_SPACE.search(text):
-                split.append(None)
-            else:
-                first, *rest = text.split(" ")
-                split.append([" " + first, *rest])  # marks the first word, which has no blank before it
-        new = {word for word in set().union(*filter(None, split)) if word not in known}
-        # A mark after a letter is a token of its own, so "word," needs no ids beyond "word" and ",".
-        marked = [word for word in new if word[-1:] in _MARKS and "A" <= word[-2:-1] < "\u0250" and word[-2].isalpha()]
-        plain = new.difference(marked) | {word[:-1] for word in marked if word[:-1] not in known}
-        letters = [word for word in plain if word.isalpha() and max(word) < "\u0250"]
-        other = list(plain.difference(letters))
-        known.update(zip(letters, self._encode_row(letters)))
-        known.update(zip(other, self._encode_words([w[1:] if w[:1] == " " else " " + w for w in other])))
-        known.update((word, known[word[:-1]] + self.marks[word[-1]]) for word in marked)
-        return [np.frombuffer((self._encode_text(text) if words is None else b"".join(map(known.__getitem__, words))) + end,
-                              dtype="<u4") for text, words in zip(texts, split)]
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all ``texts`` (without nulls) end to end, and each text's offset among them."""
+        whole = pc.match_substring_regex(texts, self.WHOLE).to_numpy(zero_copy_only=False)
+        distinct, at, offsets = split_words(pc.if_else(pa.array(whole), "", texts) if whole.any() else texts)
+        number = self.words.lookup(distinct)[at]
+        starts, sizes = self.words.starts[number], self.words.sizes[number]
+        sizes[offsets[:-1]] = 0  # no blank stands before the first word
+        ids, before = gather(self.words.values, starts, sizes), np.concatenate([[0], np.cumsum(sizes)])[offsets]
+        first = pc.list_element(pc.split_pattern(texts, " ", max_splits=1), 0).to_pylist() if len(texts) else []
+        heads = [x.ids for x in self.tokenizer.encode_batch_fast(first, add_special_tokens=False)] if first else []
+        for k in np.flatnonzero(whole).tolist():
+            heads[k] = self.encode_text(texts[k].as_py())
+        head_sizes = np.fromiter(map(len, heads), np.int64, len(heads))
+        ends = before[1:] + np.cumsum(head_sizes)
+        result = np.empty(len(ids) + int(head_sizes.sum()), np.uint32)
+        places = np.repeat(before[:-1], head_sizes) + np.arange(int(head_sizes.sum()))
+        rest = np.ones(len(result), bool)
+        rest[places] = False
+        result[places] = np.concatenate([np.asarray(x, np.uint32) for x in heads]) if heads else 0
+        result[rest] = ids
+        return result, np.concatenate([[0], ends])
+
+    def encode_all(self, texts: pa.Array, end_id: int) -> Iterator[tuple[int, np.ndarray]]:
+        """Every text's row and its ids with ``end_id`` behind them, as little-endian unsigned 32-bit integers."""
+        for start, part in slices(texts):
+            ids, offsets = self.encode(part)
+            ids = np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False)
+            bounds = (offsets + np.arange(len(offsets))).tolist()
+            for k, (a, b) in enumerate(zip(bounds, bounds[1:]), start):
+                yield k, ids[a:b]
 
 
 @functools.lru_cache(maxsize=2)
-def text_encoder(path: str, max_words: int = 2_000_000) -> TextEncoder:
+def text_encoder(path: str, max_words: int = 1_000_000, plain_specials: bool = False) -> TextEncoder:
     """The encoder of a file, kept while its Python worker lives; a million words take about 250 MB."""
-    return TextEncoder(path, max_words)
+    return TextEncoder(path, max_words, plain_specials)
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:

@@ -10,13 +10,14 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from mercato.llm import (chunks, contamination, grammar, language, overlap, packing, scoring, secrets, vectors, warc)
 from mercato.llm.storage import connected_components
-from mercato.llm.tokens import tokenizer_path
+from mercato.llm.tokens import TextEncoder, tokenizer_path
 
 DOCUMENTS = "doc_id long, text string"
 FOLD = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
@@ -106,7 +107,6 @@ def test_contamination(spark, documents, monkeypatch, characters):
 
 def test_token_archive_and_packing(spark, documents, scratch_dir):
     word, byte = (Tokenizer.from_file(tokenizer_path(name)) for name in ("word_bpe_49k.json", "byte_bpe_50k.json"))
-    word.encode_special_tokens = byte.encode_special_tokens = True
     files = grammar.write_token_archive(documents, scratch_dir, tokenizer_path("word_bpe_49k.json"), 1)
     start, found = 0, by_id(grammar.read_token_archive(files))
     for i, text in odd_texts():
@@ -129,6 +129,23 @@ def test_token_archive_and_packing(spark, documents, scratch_dir):
     assert len(spans) <= -(-sum(row["length"] for row in pieces) // 64) + 1
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+@pytest.mark.parametrize("plain", [False, True])
+def test_ids_of_whole_batches_are_the_librarys(name, plain):
+    """Odd texts, made up here, stand beside plain ones and change none of their ids."""
+    parts = ["went", "The", "to", " ", "  ", "\n", "\t", "İstanbul", "İ", "'s", "don't", "ΟΔΟΣ", "e\u0301", "\u0301", "<|endoftext|>", "<|startoftext|>",
+             "\x00", "\u00a0", "\u3000", "12", "!?", "\r\n", "😀", "中文", "x" * 40, "."]
+    draw = random.Random(3)
+    texts = ["we went to İstanbul yesterday", "plain English text stands here", "", " ", *("".join(
+        draw.choice(parts) + draw.choice(["", " "]) for _ in range(draw.randrange(12))) for _ in range(3000))]
+    encoder = TextEncoder(tokenizer_path(name), max_words=500, plain_specials=plain)
+    library = Tokenizer.from_file(tokenizer_path(name))
+    library.encode_special_tokens = plain
+    for _ in range(2):  # the second time most words are known
+        found = dict(encoder.encode_all(pa.array(texts), 1))
+        assert [found[k].tolist() for k in range(len(texts))] == [x.ids + [1] for x in library.encode_batch(texts, add_special_tokens=False)]
+
+
 def test_a_shard_decodes_single_documents():
     draw = np.random.default_rng(1)
     texts = [draw.integers(0, 9, n).astype("<u4") for n in (1, 5_000, 3, 20_000)]
