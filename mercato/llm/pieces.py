@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import functools
 import hashlib
+import itertools
 import re
 from collections.abc import Iterator
 
@@ -42,7 +43,8 @@ class PieceEncoder:
 
     def __init__(self, path: str, max_words: int = 1_000_000):
         self.library = model = sentencepiece.SentencePieceProcessor(model_file=path)
-        every = range(model.get_piece_size())
+        self.width = model.get_piece_size()
+        every = range(self.width)
         self.byte_ids = [model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
         pieces = {model.id_to_piece(k): k for k in every
                   if not (model.is_byte(k) or model.is_control(k) or model.is_unknown(k) or model.is_unused(k))}
@@ -71,7 +73,7 @@ class PieceEncoder:
                 self.automaton.add_word(piece, own)
         self.automaton.make_automaton()
         self.pairs: dict[int, bool] = {}
-        self.words = WordValues(lambda words: [np.array(self.encode_word(BLANK + word), np.int64) for word in words], max_words)
+        self.words = WordValues(self.encode_words, max_words)
 
     def _reachable(self, token: int | None) -> bool:
         return token is not None and (self.turn[token] < 0 or token in self.halves)
@@ -95,24 +97,24 @@ class PieceEncoder:
         blanks = len(word) - len(word.lstrip(BLANK))
         text = word[max(0, blanks - 1):]
         last: list[int] = []  # of every prefix its last token
-        pairs, sizes = self.pairs, self.sizes
-        if len(pairs) > KEPT_PAIRS:
-            pairs.clear()
+        done, sizes, pairs = 0, self.sizes, self.pairs
         for end, token in self.automaton.iter(text):  # longer pieces first
-            if end < len(last):
+            if end < done:
                 continue
-            if end > len(last):
-                last += [_UNKNOWN] * (end - len(last))
+            if end > done:
+                last += [_UNKNOWN] * (end - done)
+                done = end
             before = end - sizes[token]
-            if before >= 0 and (left := last[before]) != _UNKNOWN:
-                key = left << 32 | token
-                apart = pairs.get(key)
+            if before >= 0:
+                pair = last[before] << 32 | token
+                apart = pairs.get(pair)
                 if apart is None:
-                    apart = pairs[key] = self._apart(left, token)
+                    apart = pairs[pair] = last[before] == _UNKNOWN or self._apart(last[before], token)
                 if not apart:
                     continue
             last.append(token)
-        last += [_UNKNOWN] * (len(text) - len(last))
+            done += 1
+        last += [_UNKNOWN] * (len(text) - done)
         ids, at = [], len(text)
         while at:
             token = last[at - 1]
@@ -133,6 +135,13 @@ class PieceEncoder:
             ids += reversed(run)
         return ids[::-1]
 
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words, each with a blank before it, and how many each has."""
+        if len(self.pairs) > KEPT_PAIRS:
+            self.pairs.clear()
+        found = [self.encode_word(BLANK + word) for word in words]
+        return np.fromiter(itertools.chain.from_iterable(found), np.int32), np.fromiter(map(len, found), np.int64, len(found))
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all ``texts`` (without nulls) end to end, and each text's offset among them."""
         several = pc.match_substring_regex(texts, f"^ |  |{BLANK}")

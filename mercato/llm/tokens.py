@@ -41,9 +41,12 @@ def gather(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndar
 
 
 class WordValues:
-    """Runs of numbers per word, computed by ``find`` for words not met before; at most ``max_words`` are kept."""
+    """Runs of numbers per word, computed by ``find`` for words not met before; at most ``max_words`` are kept.
 
-    def __init__(self, find: Callable[[list[str]], list[np.ndarray]], max_words: int):
+    ``find`` returns the values of some words end to end, and how many each word has.
+    """
+
+    def __init__(self, find: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], max_words: int):
         self.find, self.max_words = find, max_words
         self.clear()
 
@@ -59,13 +62,12 @@ class WordValues:
         new = np.flatnonzero(number < 0)
         if len(new):
             unknown = [words[k] for k in new.tolist()]
-            found = self.find(unknown)
-            sizes = np.fromiter(map(len, found), np.int64, len(found))
+            values, sizes = self.find(unknown)
             number[new] = np.arange(len(self.sizes), len(self.sizes) + len(new))
             self.numbers.update(zip(unknown, number[new].tolist()))
             self.starts = np.concatenate([self.starts, len(self.values) + np.cumsum(sizes) - sizes])
             self.sizes = np.concatenate([self.sizes, sizes])
-            self.values = np.concatenate([self.values, *found]) if len(self.values) else np.concatenate(found)
+            self.values = np.concatenate([self.values, values]) if len(self.values) else values
         return number
 
 
@@ -102,15 +104,22 @@ class TextEncoder:
     def encode_text(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
 
-    def encode_words(self, words: list[str]) -> list[np.ndarray]:
-        """Ids of every word with a blank before it: in a row, with a border between two words, they cost far less than one by one."""
-        found = []
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words, each with a blank before it, and how many each has.
+
+        In a row, with a border between two words, they cost far less than one by one.
+        """
+        found, sizes = [], []
         for i in range(0, len(words), 8192):
             row = "".join([f" {word} \x00" for word in words[i:i + 8192]])
             ids = np.array(self.tokenizer.encode_batch_fast([row], add_special_tokens=False)[0].ids, np.uint32)
-            ends = np.flatnonzero(ids == self.border[-1]) + 1
-            found += [ids[a:b] for a, b in zip([0, *ends.tolist()], (ends - len(self.border)).tolist())]
-        return found
+            borders = np.flatnonzero(ids == self.border[-1])
+            sizes.append(np.diff(borders, prepend=-1) - len(self.border))
+            own = np.ones(len(ids), bool)
+            for k in range(len(self.border)):
+                own[borders - k] = False
+            found.append(ids[own])
+        return np.concatenate(found), np.concatenate(sizes)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all ``texts`` (without nulls) end to end, and each text's offset among them."""
