@@ -8,7 +8,6 @@ stretch is compared.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,43 +19,26 @@ from mercato.llm.storage import Workspace, read_table
 from mercato.llm.words import NON_ALPHANUMERIC, hash_windows, hash_words, text_chunks
 from mercato.session import ship_code
 
-#: Characters of benchmark text that are sent to every task at once; a larger benchmark takes several passes.
-PASS_CHARACTERS = 32_000_000
+#: Characters of benchmark text whose windows are sent to every task at once; a larger benchmark takes several passes.
+PASS_CHARACTERS = 16_000_000
 #: Candidate places compared at once.
 BLOCK = 1 << 20
 
 
 class Windows:
-    """Distinct windows of benchmark items, found by their rarest word."""
-
-    def __init__(self, items: list[tuple[str, str]], size: int):
-        names = sorted({name for name, _ in items})
-        number = {name: k for k, name in enumerate(names)}
-        found: dict[tuple[int, int, int], tuple[np.ndarray, int]] = {}
-        for start, count, data, offsets in text_chunks(pa.array([text for _, text in items], pa.string())):
-            words, first = hash_words(data, offsets, NON_ALPHANUMERIC)
-            for k in range(count):
-                own = words[first[k]:first[k + 1]]
-                length = min(size, len(own))
-                for at, key in enumerate(hash_windows(own, length).tolist() if length else []):
-                    found[key, length, number[items[start + k][0]]] = own[at:at + length]
-        self.names = names
-        self.hashes = np.array([key for key, _, _ in found], np.uint64)
-        self.lengths = np.array([length for _, length, _ in found], np.int64)
-        self.items = np.array([item for _, _, item in found], np.int64)
-        self.words = list(found.values())
-        self.vocabulary = np.unique(np.concatenate([*self.words, np.zeros(0, np.uint64)]))
-
-    def order_by_rarity(self, counts: np.ndarray) -> None:
-        """Choose each window's rarest word; ``counts`` are the corpus counts of ``vocabulary``."""
-        self.offsets = np.array([np.argmin(counts[np.searchsorted(self.vocabulary, w)]) for w in self.words], np.int64)
-        rarest = np.array([w[k] for w, k in zip(self.words, self.offsets)], np.uint64)
-        order = np.argsort(rarest, kind="stable")
-        self.hashes, self.lengths, self.items, self.offsets = (x[order] for x in (self.hashes, self.lengths, self.items, self.offsets))
+    """Windows of benchmark items, found by their rarest word."""
+
+    def __init__(self, rows: pa.Table):
+        """``rows``: item, hash and length of every window, its rarest word and that word's place in it."""
+        names = rows["item"].combine_chunks().dictionary_encode() if len(rows) else pa.array([], pa.string()).dictionary_encode()
+        self.names, self.items = names.dictionary.to_pylist(), names.indices.to_numpy().astype(np.int64)
+        self.hashes, rarest = (rows[name].to_numpy().view(np.uint64) for name in ("window", "rarest"))
+        self.lengths, self.offsets = (rows[name].to_numpy().astype(np.int64) for name in ("length", "place"))
+        order = np.argsort(rarest, kind="stable")  # unsigned
+        self.items, self.hashes, self.lengths, self.offsets = (x[order] for x in (self.items, self.hashes, self.lengths, self.offsets))
         self.prefixes, self.starts, self.sizes = np.unique(rarest[order], return_index=True, return_counts=True)
         self.filter = np.zeros(1 << 20, bool)
         self.filter[(self.prefixes >> np.uint64(44)).astype(np.int64)] = True
-        del self.words, self.vocabulary
 
     def match(self, words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Words hit (a mark per word), and pairs of text and item with an occurrence."""
@@ -110,71 +92,91 @@ def _word_counts(documents: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
     return counts
 
 
-def find_contamination(documents: DataFrame, benchmark: DataFrame, size: int = 10) -> DataFrame:
-    """Compare whole ``documents`` (doc_id, text) with all items of ``benchmark`` (item_id, text).
-
-    A-Z count as a-z; words are runs of digits, letters and non-ASCII characters. A window is
-    ``size`` consecutive words of an item, or a shorter item as a whole. Returns per document:
-    ``doc_id``, ``n_words``, ``n_hit`` (words inside a window's occurrence), ``n_items``,
-    ``items_sha256`` (of the item ids, sorted as strings and joined by commas), ``contaminated``
-    and ``item_ids``. Null and empty texts have no words; items without an id or words match nothing.
-    A document's id should be unique: a benchmark that needs several passes merges rows that share it.
-    """
-    ship_code(documents.sparkSession)
-    items = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select(F.col("item_id").cast("string").alias("item_id"), "text")
-    characters = items.agg(F.sum(F.length("text") + 1)).first()[0] or 0
-    passes = characters // PASS_CHARACTERS + 1
-    found = [_scan(documents, items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k), size) for k in range(passes)]
-    if passes == 1:
-        return found[0].drop("hits")
-    space, every = Workspace(documents.sparkSession, "contamination"), found[0]
-    for more in found[1:]:
-        every = every.unionByName(more)
+def _build_windows(documents: DataFrame, items: DataFrame, size: int) -> Windows:
+    """The windows of all ``items`` (item_id, text), each with its rarest word in ``documents``."""
+    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, count, data, offsets in text_chunks(batch["text"]):
+                found, first = hash_words(data, offsets, NON_ALPHANUMERIC)
+                yield pa.RecordBatch.from_arrays([batch["item_id"].slice(start, count), pa.ListArray.from_arrays(
+                    pa.array(first, pa.int32()), pa.array(found.view(np.int64)))], ["item", "words"])
 
-    def merge(key: tuple, table: pa.Table) -> pa.Table:
-        hit = np.zeros(table["n_words"][0].as_py(), bool)
-        for marks in table["hits"].to_pylist():
-            hit |= np.unpackbits(np.frombuffer(marks, np.uint8), count=len(hit)).astype(bool) if marks else False
-        names = sorted({name for row in table["item_ids"].to_pylist() for name in row})
-        return pa.Table.from_pylist([_report(table["doc_id"][0].as_py(), hit, names, b"")], table.schema)
+    split = Workspace(documents.sparkSession, "benchmark-words").save(items.mapInArrow(words, "item string, words array<long>"))
+    vocabulary = np.sort(split.select(F.explode("words").alias("word")).distinct().toArrow()["word"].to_numpy().view(np.uint64))
+    shared = documents.sparkSession.sparkContext.broadcast((vocabulary, _word_counts(documents, vocabulary)))
 
-    return space.save(every).groupBy("doc_id", "n_words").applyInArrow(merge, _SCHEMA).drop("hits")
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary, counts = shared.value
+        for row in (row for batch in batches for row in zip(batch["item"], batch["words"])):
+            own = row[1].values.to_numpy().view(np.uint64)
+            length = min(size, len(own))
+            if length:
+                often = np.lib.stride_tricks.sliding_window_view(counts[np.searchsorted(vocabulary, own)], length)
+                place = often.argmin(axis=1)
+                n = len(place)
+                yield pa.RecordBatch.from_arrays([
+                    pa.array([row[0].as_py()] * n), pa.array(hash_windows(own, length).view(np.int64)), pa.array(np.full(n, length, np.int32)),
+                    pa.array(own[np.arange(n) + place].view(np.int64)), pa.array(place.astype(np.int32))], ["item", "window", "length", "rarest", "place"])
 
+    return Windows(split.mapInArrow(windows, "item string, window long, length int, rarest long, place int").distinct().toArrow())
 
-_SCHEMA = ("doc_id long, n_words long, n_hit long, n_items long, items_sha256 string, contaminated boolean, "
-           "item_ids array<string>, hits binary")
 
+def mark_contamination(documents: DataFrame, benchmark: DataFrame, size: int = 10) -> DataFrame:
+    """Add to whole ``documents`` (text, ...) what they share with all items of ``benchmark`` (item_id, text).
 
-def _report(doc_id: int | None, hit: np.ndarray, names: list[str], marks: bytes) -> dict:
-    n_hit = int(hit.sum())
-    return {"doc_id": doc_id, "n_words": len(hit), "n_hit": n_hit, "n_items": len(names),
-            "items_sha256": hashlib.sha256(",".join(names).encode()).hexdigest(), "contaminated": n_hit > 0,
-            "item_ids": names, "hits": marks}
+    A-Z count as a-z; words are runs of digits, letters and non-ASCII characters. A window is
+    ``size`` consecutive words of an item, or a shorter item as a whole. Adds ``n_words``, ``n_hit``
+    (words inside a window's occurrence), ``item_ids`` (as strings, sorted) and ``contaminated``;
+    columns of these names are replaced. Null and empty texts have no words; items without an id or
+    words match nothing. Every row stands for itself, whatever its other columns hold.
+    """
+    spark = documents.sparkSession
+    ship_code(spark)
+    items = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select(F.col("item_id").cast("string").alias("item_id"), "text")
+    characters = items.agg(F.sum(F.length("text") + 1)).first()[0] or 0
+    passes, space = characters // PASS_CHARACTERS + 1, Workspace(spark, "contamination")
+    documents = documents.drop("n_words", "n_hit", "item_ids", "contaminated", "_hits")
+    marked = documents.withColumns({"n_words": F.lit(0).cast("long"), "n_hit": F.lit(0).cast("long"), "item_ids": F.lit(None).cast("array<string>"), "_hits": F.lit(None).cast("binary")})
+    for k in range(passes):
+        windows = _build_windows(documents, items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k), size)
+        marked = _scan(space.save(marked) if k else marked, windows)
+    return marked.withColumn("contaminated", F.col("n_hit") > 0).drop("_hits")
 
 
-def _scan(documents: DataFrame, items: DataFrame, size: int) -> DataFrame:
-    windows = Windows([tuple(row) for row in items.toLocalIterator()], size)
-    windows.order_by_rarity(_word_counts(documents, windows.vocabulary))
-    shared = documents.sparkSession.sparkContext.broadcast(windows)
-    schema = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_hit", pa.int64()), ("n_items", pa.int64()),
-                        ("items_sha256", pa.string()), ("contaminated", pa.bool_()), ("item_ids", pa.list_(pa.string())), ("hits", pa.binary())])
+def _scan(marked: DataFrame, windows: Windows) -> DataFrame:
+    """Add the occurrences of ``windows`` to what earlier passes found."""
+    shared = marked.sparkSession.sparkContext.broadcast(windows)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         windows = shared.value
         for batch in batches:
-            doc_ids = batch["doc_id"].to_pylist()
+            names = batch.schema.names
             for start, count, data, offsets in text_chunks(batch["text"]):
                 words, first = hash_words(data, offsets, NON_ALPHANUMERIC)
                 hit, texts, found = windows.match(words, first)
+                part = batch.slice(start, count)
+                items, hits, n_hit = (part[name].to_pylist() for name in ("item_ids", "_hits", "n_hit"))
                 of_text = np.searchsorted(texts, np.arange(count + 1))
-                rows = []
-                for k in range(count):
-                    names = sorted(windows.names[x] for x in found[of_text[k]:of_text[k + 1]])
-                    own = hit[first[k]:first[k + 1]]
-                    rows.append(_report(doc_ids[start + k], own, names, np.packbits(own).tobytes() if names else b""))
-                yield pa.RecordBatch.from_pylist(rows, schema)
-
-    return documents.select("doc_id", "text").mapInArrow(scan, _SCHEMA)
+                for k in np.flatnonzero(np.diff(of_text)).tolist():
+                    own = np.packbits(hit[first[k]:first[k + 1]])
+                    own = own | np.frombuffer(hits[k], np.uint8) if hits[k] else own
+                    hits[k], n_hit[k] = own.tobytes(), int(np.unpackbits(own).sum())
+                    items[k] = sorted({*(items[k] or []), *(windows.names[x] for x in found[of_text[k]:of_text[k + 1]])})
+                columns = dict(zip(names, part.columns)) | {
+                    "n_words": pa.array(np.diff(first)), "n_hit": pa.array(n_hit, pa.int64()),
+                    "item_ids": pa.array([x or [] for x in items], pa.list_(pa.string())),
+                    "_hits": pa.array(hits, pa.binary())}
+                yield pa.RecordBatch.from_arrays(list(columns.values()), names)
+
+    return marked.mapInArrow(scan, marked.schema)
+
+
+def find_contamination(documents: DataFrame, benchmark: DataFrame, size: int = 10) -> DataFrame:
+    """What ``mark_contamination`` finds, per row of ``documents`` (doc_id, text): ``doc_id``, ``n_words``, ``n_hit``,
+    ``n_items``, ``items_sha256`` (of the item ids, joined by commas), ``contaminated`` and ``item_ids``."""
+    return mark_contamination(documents.select("doc_id", "text"), benchmark, size).select(
+        "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), "contaminated", "item_ids")
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:

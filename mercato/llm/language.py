@@ -2,7 +2,8 @@
 
 A text's subwords are all its runs of three and of five bytes, hashed to rows of an embedding
 table; their mean goes through a linear softmax. Both are trained by stochastic gradient descent on
-a bounded sample. As the layer is linear, each row's share of the outcome is computed once, and
+a bounded sample. Texts are rejected if the softmax is unsure, or if their subwords are rare in the
+sample, as those of a language that was not learned are: a softmax alone is often sure of these too. As the layer is linear, each row's share of the outcome is computed once, and
 reading a text only adds up numbers.
 """
 
@@ -22,9 +23,9 @@ from mercato.session import ship_code
 UNDETERMINED = "und"
 ROWS = 1 << 15
 DIMENSIONS = 16
-#: Bound of the training sample: about so many texts of each language, and so many characters of each.
+#: Bound of the training sample: about so many texts of each language and in all, and so many characters of each.
 TEXTS_PER_LANGUAGE = 1500
-LANGUAGES = 300
+TEXTS = 400_000
 CHARACTERS = 1500
 
 _FOLD = np.full(256, 32, np.uint8)  # ASCII other than letters parts words and tells nothing
@@ -42,11 +43,11 @@ def subwords(data: np.ndarray) -> np.ndarray:
 
 
 class LanguageModel:
-    """``shares[k]`` is row k's contribution to each language's score before the softmax."""
+    """``shares[k]`` is row k's contribution to each language's score before the softmax, ``often[k]`` the logarithm of its count."""
 
-    def __init__(self, languages: list[str], shares: np.ndarray, bias: np.ndarray):
-        self.languages, self.shares, self.bias = languages, shares, bias
-        self.sharpness, self.least_score = 1.0, 0.0
+    def __init__(self, languages: list[str], shares: np.ndarray, bias: np.ndarray, often: np.ndarray):
+        self.languages, self.shares, self.bias, self.often = languages, shares, bias, often
+        self.sharpness, self.least_score, self.least_familiar = 1.0, 0.0, 0.0
 
     def scores(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Probability of every language for every text (an empty text gets the bias alone)."""
@@ -58,6 +59,11 @@ class LanguageModel:
             logits[:, k] = (total[offsets[1:]] - total[offsets[:-1]]) / np.maximum(2 * sizes, 1) + self.bias[k]
         return _softmax(logits * self.sharpness)
 
+    def familiarity(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """How often every text's longer subwords occur in the training sample, as a mean of logarithms."""
+        total = np.concatenate([[0.0], np.cumsum(self.often[subwords(data)[1]], dtype=np.float64)])
+        return (total[offsets[1:]] - total[offsets[:-1]]) / np.maximum(np.diff(offsets), 1)
+
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
     e = np.exp(logits - logits.max(axis=1, keepdims=True))
@@ -67,8 +73,8 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
 def train(texts: list[str], labels: list[str], epochs: int = 6, batch: int = 32, rate: float = 0.5, seed: int = 7) -> LanguageModel:
     """Fit on parts of the texts of 20 bytes to their full length; every fifth text calibrates.
 
-    Calibration chooses the sharpness of the softmax with the least log loss, and ``least_score``,
-    under which a prediction is rejected: at most 1 in 1,000 right ones, and none above 0.35.
+    Calibration chooses the sharpness of the softmax with the least log loss, and the score and
+    familiarity under which a prediction is rejected: each at most 1 in 1,000 right ones.
     """
     languages, random = sorted(set(labels)), np.random.default_rng(seed)
     target = np.searchsorted(languages, labels)
@@ -95,7 +101,10 @@ def train(texts: list[str], labels: list[str], epochs: int = 6, batch: int = 32,
             weights -= step / len(chosen) * (mean.T @ wrong)
             bias -= step / len(chosen) * wrong.sum(axis=0)
             np.subtract.at(vectors, flat, step * 20 * back[which])  # each row is rare, so it moves further
-    model = LanguageModel(languages, vectors @ weights, bias)
+    counts = np.zeros(ROWS, np.int64)
+    for k in np.flatnonzero(~held | (len(data) < 50)):
+        counts += np.bincount(subwords(data[k])[1], minlength=ROWS)
+    model = LanguageModel(languages, vectors @ weights, bias, np.log1p(counts).astype(np.float32))
     test = [data[k] for k in np.flatnonzero(held)]
     if test:
         own, right = np.concatenate([[0], np.cumsum([len(x) for x in test])]), target[held]
@@ -103,23 +112,26 @@ def train(texts: list[str], labels: list[str], epochs: int = 6, batch: int = 32,
         losses = {s: -np.log(np.maximum(_softmax(plain * s)[np.arange(len(right)), right], 1e-300)).mean() for s in (0.5, 1, 2, 4, 8, 16)}
         model.sharpness = min(losses, key=losses.get)
         scores = _softmax(plain * model.sharpness)
-        sure = scores.max(axis=1)[scores.argmax(axis=1) == right]
-        model.least_score = min(0.35, float(np.quantile(sure, 0.001))) if len(sure) else 0.0
+        hit = scores.argmax(axis=1) == right
+        if hit.any():
+            model.least_score = float(np.quantile(scores.max(axis=1)[hit], 0.001))
+            model.least_familiar = float(np.quantile(model.familiarity(np.concatenate(test), own)[hit], 0.001))
     return model
 
 
 def train_on(labelled: DataFrame) -> LanguageModel | None:
     """Train on a sample of ``labelled`` (doc_id, text, lang), or return None if it has no usable row.
 
-    Of each of the ``LANGUAGES`` most frequent languages about ``TEXTS_PER_LANGUAGE`` texts are taken by a hash of their ids, and of a
-    longer text ``CHARACTERS`` characters from a place that the hash picks.
+    Of every language about ``TEXTS_PER_LANGUAGE`` texts are taken by a hash of their ids (fewer if all would exceed ``TEXTS``),
+    and of a longer text ``CHARACTERS`` characters from a place that the hash picks.
     """
     labelled = labelled.where("lang IS NOT NULL AND text IS NOT NULL AND text != ''")
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
-    counts = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES).collect()
+    counts = labelled.groupBy("lang").count().collect()  # a row per language
     if not counts:
         return None
-    rates = F.create_map(*[F.lit(x) for lang, n in counts for x in (lang, TEXTS_PER_LANGUAGE * 1e6 / n)])
+    each = min(TEXTS_PER_LANGUAGE, TEXTS / len(counts))
+    rates = F.create_map(*[F.lit(x) for lang, n in counts for x in (lang, each * 1e6 / n)])
     start = 1 + F.pmod(F.xxhash64("doc_id", F.lit(1)), F.greatest(F.lit(1), F.length("text") - CHARACTERS))
     rows = (labelled.where(draw < F.try_element_at(rates, "lang"))
             .select("lang", F.substr("text", start.cast("int"), F.lit(CHARACTERS)).alias("text"), F.xxhash64("doc_id").alias("at"))
@@ -151,10 +163,11 @@ def identify(documents: DataFrame, model: LanguageModel | None) -> DataFrame:
                 best = scores.argmax(axis=1)
                 names = np.array(model.languages if model else [UNDETERMINED], object)[best]
                 top = np.where(known, np.clip(scores.max(axis=1), 0, 1), 0.0)
+                accepted = known & (top >= model.least_score) & (model.familiarity(data, offsets) >= model.least_familiar) if model else known
                 part = batch.slice(start, count)
                 yield pa.RecordBatch.from_arrays(
-                    [*part.columns, pa.array(np.where(known, names, UNDETERMINED), pa.string()), pa.array(top),
-                     pa.array(known & (top >= (model.least_score if model else 0)))], [*part.schema.names, "lang_pred", "score", "accepted"])
+                    [*part.columns, pa.array(np.where(known, names, UNDETERMINED), pa.string()), pa.array(top), pa.array(accepted)],
+                    [*part.schema.names, "lang_pred", "score", "accepted"])
 
     fields = ", ".join(f"`{name}` {kind}" for name, kind in [*documents.dtypes, ("lang_pred", "string"), ("score", "double"), ("accepted", "boolean")])
     return documents.mapInArrow(predict, fields)

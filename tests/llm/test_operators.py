@@ -129,6 +129,19 @@ def test_token_archive_and_packing(spark, documents, scratch_dir):
     assert len(spans) <= -(-sum(row["length"] for row in pieces) // 64) + 1
 
 
+@pytest.mark.parametrize("characters", [10**9, 100])
+def test_contamination_keeps_every_row(spark, monkeypatch, characters):
+    """Rows without an id, or with the same one, each keep what they hold, in one pass and in several."""
+    monkeypatch.setattr(contamination, "PASS_CHARACTERS", characters)
+    item = " ".join(f"word{k}" for k in range(30))
+    rows = [(None, f"so {item}"), (None, "so 1 2 3"), (7, "a clean text"), (7, f"{item} so"), (7, f"{item} so"), (None, None)]
+    items = [(k, f"{item} {k}") for k in range(6)]
+    documents = spark.createDataFrame(rows, DOCUMENTS).withColumn("n_hit", F.lit("x"))
+    found = contamination.find_contamination(documents, spark.createDataFrame(items, "item_id long, text string"))
+    counts = collections.Counter((row["doc_id"], row["n_words"], row["n_hit"], row["n_items"]) for row in found.collect())
+    assert counts == {(None, 31, 30, 6): 1, (None, 4, 0, 0): 1, (7, 3, 0, 0): 1, (7, 31, 30, 6): 2, (None, 0, 0, 0): 1}
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 @pytest.mark.parametrize("plain", [False, True])
 def test_ids_of_whole_batches_are_the_librarys(name, plain):
@@ -247,6 +260,18 @@ def test_languages(spark):
     assert [odd[k]["lang_pred"] for k in (1, 2, 3, 4)] == ["und", "und", "und", "cc"]
 
 
+def test_unknown_languages_are_rejected(spark, sf01):
+    """Texts in a language that was left out of training are rejected, and those of the others stay."""
+    folder = os.path.join(os.path.dirname(sf01), "sf0.1")  # the sample that calibrates must hold some hundred texts of each
+    labelled = spark.read.parquet(f"{folder}/documents.parquet").where("lang IS NOT NULL AND length(text) > 20")
+    for left_out in ("de", "fr"):
+        model = language.train_on(labelled.where(F.col("lang") != left_out).where("doc_id % 4 != 2"))
+        found = language.identify(labelled.where("doc_id % 4 = 2"), model)
+        shares = {row["unknown"]: row["share"] for row in found.groupBy((F.col("lang") == left_out).alias("unknown"))
+                  .agg(F.avg(F.col("accepted").cast("int")).alias("share")).collect()}
+        assert shares[True] < 0.05 and shares[False] > 0.98
+
+
 def test_web_archives(spark, scratch_dir):
     page = "<p>" + "text " * 40
     rows = [(5, "http://a.example/x y", page), (3, None, page), (9, "http://b.example/\r\nX: 1", page), (1, "u", "short"), (2, "u", "short"), (4, "u", None), (6, "u", "é\r\n\r\nWARC/1.1\r\n" * 20)]
