@@ -1,14 +1,14 @@
 """Model selection: fitted preparation, model families, cross-validation, save, load and scoring.
 
 Preparation is fitted on training rows only and stored as SQL inside an MLlib ``PipelineModel``
-(a ``SQLTransformer`` holding the fitted constants, then a ``VectorAssembler``), so it saves and
+(lookup tables, a ``SQLTransformer`` holding the fitted constants, then a ``VectorAssembler``), so it saves and
 loads with standard MLlib persistence and applies to any rows without dropping one:
 
 * date columns become day, month and year;
 * numeric columns are filled with their training mean;
 * text columns are filled with their training mode, then two levels become a 0/1 code, up to
   ``max_one_hot`` levels become indicator columns (unseen levels: all zeros), and more levels
-  become a smoothed training mean of the label (target encoding).
+  become a smoothed training mean of the label (target encoding), looked up in a stored table.
 
 Model families that have a closed form (baseline, least squares and its penalised variants,
 ridge classifier, Gaussian classifiers) are fitted from aggregated statistics and also stored as
@@ -33,13 +33,14 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mercato.functions.columns import NUMERIC_TYPES, q
 from mercato.operators import linear, models
-from mercato.operators.metrics import classification_metrics, regression_metrics
+from mercato.operators.lookup import fit_lookup
+from mercato.operators.metrics import classification_metrics, multiclass_metrics, regression_metrics
 from mercato.operators.outliers import remove_outliers
 from mercato.operators.prepare import category_levels, fit_mean_imputer, fit_mode_imputer
 from mercato.session import checkpoint_dir, fresh_subdir, ship_code
@@ -76,12 +77,14 @@ def _safe(name: str) -> str:
 
 
 def fit_preparation(train: DataFrame, features: list[str], target: str | None, task: str,
-                    max_one_hot: int = 25, smoothing: float = 10.0, coercion: dict[str, str] | None = None):
+                    max_one_hot: int = 25, smoothing: float = 10.0, coercion: dict[str, str] | None = None,
+                    classes: list[str] | None = None):
     """Fit the preparation on training rows; returns ``(PipelineModel, prepared_columns, names)``.
 
     ``coercion`` (from :func:`mercato.operators.prepare.coercion_exprs`) types raw columns first;
     its SQL is embedded, so the saved preparation reads raw rows. ``prepared_columns`` are the
-    ``prep_*`` columns the model reads; ``names`` maps each to a readable name for exports."""
+    ``prep_*`` columns the model reads; ``names`` maps each to a readable name for exports. With
+    ``classes``, the texts of a class label, a many-level column gets a code for each class, its share."""
     coercion = coercion or {}
     raw_cols = set(train.columns)
     if coercion:
@@ -116,9 +119,11 @@ def fit_preparation(train: DataFrame, features: list[str], target: str | None, t
         e = _on_raw(e, src, features)
         exprs.append((f"CASE WHEN {e} IS NULL OR isnan({e}) THEN {fill} ELSE {e} END", name))
     modes = fit_mode_imputer(train, texts) if texts else {}
-    label_num = None
+    targets: list[tuple[str, Column]] = []  # numbers whose means code a column of many levels
     if target is not None:
-        label_num = F.col(q(target)).cast("double")
+        text = F.col(q(target)).cast("string")
+        targets = [(f"_{c}", (text == F.lit(c)).cast("double")) for c in classes] if classes else [("", F.col(q(target)).cast("double"))]
+    lookups: list[tuple[int, Column, str]] = []  # first place among the expressions, text in training rows, and in raw rows
     for c in texts:
         filled = f"COALESCE(CAST({src(c)} AS STRING), {_lit(modes[c])})"
         levels = category_levels(train, c, max_one_hot)
@@ -128,14 +133,9 @@ def fit_preparation(train: DataFrame, features: list[str], target: str | None, t
         elif levels is not None:
             for lv in levels:
                 exprs.append((f"CASE WHEN {filled} = {_lit(lv)} THEN CAST(1 AS DOUBLE) ELSE CAST(0 AS DOUBLE) END", f"{c}_{lv}"))
-        elif label_num is not None:
-            labelled = train.where(label_num.isNotNull())
-            prior = labelled.agg(F.avg(label_num)).first()[0]
-            codes = (labelled.groupBy(F.coalesce(F.col(q(c)).cast("string"), F.lit(modes[c])).alias("lv"))
-                     .agg(F.count("*").alias("n"), F.avg(label_num).alias("m")).collect())
-            cases = " ".join(f"WHEN {_lit(r['lv'])} THEN {_lit((r['n'] * r['m'] + smoothing * prior) / (r['n'] + smoothing))}"
-                             for r in codes)
-            exprs.append((f"CASE {filled} {cases} ELSE {_lit(prior)} END" if cases else _lit(prior), c))
+        elif targets:
+            lookups.append((len(exprs), F.coalesce(F.col(q(c)).cast("string"), F.lit(modes[c])), filled))
+            exprs += [(None, f"{c}{suffix}") for suffix, _ in targets]
     cols = []
     select = []
     taken: set[str] = set()
@@ -147,9 +147,11 @@ def fit_preparation(train: DataFrame, features: list[str], target: str | None, t
         out = f"prep_{i}_{_safe(name)}"[:120]
         cols.append(out)
         names[out] = name
-        select.append(f"{e} AS {q(out)}")
+        if e is not None:
+            select.append(f"{e} AS {q(out)}")
+    stages = [fit_lookup(train, text, sql, [t for _, t in targets], cols[k:k + len(targets)], smoothing) for k, text, sql in lookups]
     statement = "SELECT *" + "".join(", " + s for s in select) + " FROM __THIS__"
-    model = PipelineModel(stages=[SQLTransformer(statement=statement),
+    model = PipelineModel(stages=[*stages, SQLTransformer(statement=statement),
                                   VectorAssembler(inputCols=cols, outputCol="features", handleInvalid="keep")])
     return model, cols, names
 
@@ -172,16 +174,26 @@ def _sigmoid(expr: str) -> str:
 
 
 class KnnModel:
-    """k-nearest-neighbour predictor holding its training rows (saved as Parquet)."""
+    """k-nearest-neighbour predictor holding its training rows (saved as Parquet).
 
-    def __init__(self, train: DataFrame, cols: list[str], k: int, task: str):
-        self.train, self.cols, self.k, self.task = train, cols, k, task
+    With ``classes`` (their number), each class has its share of the neighbours as a score."""
+
+    def __init__(self, train: DataFrame, cols: list[str], k: int, task: str, classes: int = 0):
+        self.train, self.cols, self.k, self.task, self.classes = train, cols, k, task, classes
 
     def transform(self, df: DataFrame) -> DataFrame:
         rid = "_qid"
         q_rows = models.with_row_ids(df, rid)
         t = self.train.select(F.col("_rid"), F.col("label"), *self.cols)
-        pred = models.knn_predict(t, q_rows.withColumnRenamed(rid, "_rid"), self.cols, "label", self.k)
+        asked = q_rows.withColumnRenamed(rid, "_rid")
+        if self.classes:
+            found = q_rows
+            for c in range(self.classes):
+                share = models.knn_predict(t.withColumn("label", (F.col("label") == c).cast("double")), asked, self.cols, "label", self.k)
+                found = found.join(share.select(F.col("_rid").alias(rid), F.col("prediction").alias(f"_share_{c}")), rid, "left")
+            shares = [f"_share_{c}" for c in range(self.classes)]
+            return _add_best_class(found.withColumn("scores", F.array(*shares)).drop(rid, *shares))
+        pred = models.knn_predict(t, asked, self.cols, "label", self.k)
         out = q_rows.join(pred.withColumnRenamed("_rid", rid), rid, "left").drop(rid)
         if self.task == "classification":
             out = out.withColumn("score", F.col("prediction")).withColumn(
@@ -191,13 +203,13 @@ class KnnModel:
     def save(self, path: str) -> None:
         self.train.write.mode("overwrite").parquet(f"{path}/train")
         spark = self.train.sparkSession
-        meta = json.dumps({"cols": self.cols, "k": self.k, "task": self.task})
+        meta = json.dumps({"cols": self.cols, "k": self.k, "task": self.task, "classes": self.classes})
         spark.createDataFrame([(meta,)], "meta string").coalesce(1).write.mode("overwrite").text(f"{path}/meta")
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> "KnnModel":
         meta = json.loads(spark.read.text(f"{path}/meta").first()[0])
-        return KnnModel(spark.read.parquet(f"{path}/train"), meta["cols"], meta["k"], meta["task"])
+        return KnnModel(spark.read.parquet(f"{path}/train"), meta["cols"], meta["k"], meta["task"], meta.get("classes", 0))
 
 
 def fit_family(family: str, task: str, train: DataFrame, cols: list[str], seed: int = 42, tree_params=None):
@@ -256,11 +268,54 @@ def fit_family(family: str, task: str, train: DataFrame, cols: list[str], seed:
     raise ValueError(f"unknown model family {family!r}")
 
 
+# --------------------------------------------------------------------------------------------
+# more than two classes
+# --------------------------------------------------------------------------------------------
+
+_BEST_CLASS = "CAST(array_position(scores, array_max(scores)) - 1 AS DOUBLE)"  # the first of equally good ones
+
+
+def _add_best_class(df: DataFrame) -> DataFrame:
+    return df.withColumn("prediction", F.expr(_BEST_CLASS))
+
+
+def fit_classes(family: str, train: DataFrame, cols: list[str], classes: int, seed: int = 42):
+    """Fit one family on prepared rows whose ``label`` is a class from 0 to ``classes - 1``.
+
+    Returns a model whose ``transform(df)`` adds ``prediction`` and ``scores``, one per class. The
+    baseline, Gaussian, tree, forest and neighbour models know any number of classes; for the
+    others each class is fitted against all the rest, and the one with the highest score wins."""
+    if family == "knn":
+        return KnnModel(models.with_row_ids(train.select("label", *cols)), cols, 5, "classification", classes)
+    if family == "baseline":
+        counts = {int(r["label"]): r["count"] for r in train.groupBy("label").count().collect()}
+        shares = ", ".join(_lit(counts.get(c, 0) / max(1, sum(counts.values()))) for c in range(classes))
+        return PipelineModel(stages=[SQLTransformer(statement=f"SELECT *, array({shares}) AS scores FROM __THIS__"), _best_class_stage()])
+    if family in ("naive_bayes", "linear_discriminant", "quadratic_discriminant"):
+        return _ChainModel([GaussianScorer(spec=json.dumps(_gaussian_spec(family, train, cols)))])
+    if family in ("decision_tree", "random_forest"):
+        return _ChainModel([models.tree_estimator(family, "classification", "label", seed).fit(train), ClassScore(source="classes")])
+    stages = []
+    for c in range(classes):
+        own = fit_family(family, "classification", train.withColumn("label", (F.col("label") == c).cast("double")), cols, seed)
+        stages += own.pipeline.stages if isinstance(own, _ChainModel) else own.stages
+        drop = "prediction, score" + (", rawPrediction, probability" if family == "boosted_trees" else "")
+        stages.append(SQLTransformer(statement=f"SELECT * EXCEPT ({drop}), score AS _score_{c} FROM __THIS__"))
+    names = ", ".join(f"_score_{c}" for c in range(classes))
+    stages.append(SQLTransformer(statement=f"SELECT * EXCEPT ({names}), array({names}) AS scores FROM __THIS__"))
+    return PipelineModel(stages=[*stages, _best_class_stage()])
+
+
+def _best_class_stage() -> SQLTransformer:
+    return SQLTransformer(statement=f"SELECT *, {_BEST_CLASS} AS prediction FROM __THIS__")
+
+
 class ClassScore(Transformer, DefaultParamsReadable, DefaultParamsWritable):
     """Adds ``score``, the model's probability of class 1, from its probability vector or (for
-    margin classifiers) the logistic function of its raw margin."""
+    margin classifiers) the logistic function of its raw margin; or, for ``classes``, all
+    probabilities as ``scores``."""
 
-    source = Param(Params._dummy(), "source", "probability or raw", typeConverter=TypeConverters.toString)
+    source = Param(Params._dummy(), "source", "probability, raw or classes", typeConverter=TypeConverters.toString)
 
     @keyword_only
     def __init__(self, source: str = "probability"):
@@ -269,6 +324,8 @@ class ClassScore(Transformer, DefaultParamsReadable, DefaultParamsWritable):
         self._set(**self._input_kwargs)
 
     def _transform(self, df: DataFrame) -> DataFrame:
+        if self.getOrDefault(self.source) == "classes":
+            return df.withColumn("scores", vector_to_array(F.col("probability")))
         if self.getOrDefault(self.source) == "probability":
             score = vector_to_array(F.col("probability"))[1]
         else:
@@ -324,8 +381,8 @@ def _gaussian_spec(family: str, train: DataFrame, cols: list[str]) -> dict:
 
 class GaussianScorer(Transformer, DefaultParamsReadable, DefaultParamsWritable):
     """Scores a fitted Gaussian classifier (``spec`` as JSON) in Arrow batches: ``prediction``
-    (largest log prior plus Gaussian log density, smaller class on ties) and ``score`` (posterior
-    probability of the larger class)."""
+    (largest log prior plus Gaussian log density, smaller class on ties), ``score`` (posterior
+    probability of the largest class) and ``scores`` (of the classes from 0 on)."""
 
     spec = Param(Params._dummy(), "spec", "fitted classifier as JSON", typeConverter=TypeConverters.toString)
 
@@ -339,7 +396,9 @@ class GaussianScorer(Transformer, DefaultParamsReadable, DefaultParamsWritable):
         spec = json.loads(self.getOrDefault(self.spec))
         classes = spec["classes"]
 
-        @F.pandas_udf("prediction double, score double")
+        places = [int(cl["label"]) for cl in classes]
+
+        @F.pandas_udf("prediction double, score double, scores array<double>")
         def score(rows: pd.DataFrame) -> pd.DataFrame:
             x = rows.to_numpy(dtype=np.float64)
             s = []
@@ -352,12 +411,14 @@ class GaussianScorer(Transformer, DefaultParamsReadable, DefaultParamsWritable):
             labels = np.asarray([cl["label"] for cl in classes])
             top = s - s.max(axis=1, keepdims=True)
             post = np.exp(top) / np.exp(top).sum(axis=1, keepdims=True)
-            return pd.DataFrame({"prediction": labels[best], "score": post[:, -1]})
+            every = np.zeros((len(x), max(places) + 1))
+            every[:, places] = post
+            return pd.DataFrame({"prediction": labels[best], "score": post[:, -1], "scores": list(every)})
 
         ship_code(df.sparkSession)
         inputs = F.struct(*[F.col(q(c)).cast("double").alias(f"x{i}") for i, c in enumerate(spec["cols"])])
         out = df.withColumn("_g", score(inputs))
-        return out.withColumn("prediction", F.col("_g.prediction")).withColumn("score", F.col("_g.score")).drop("_g")
+        return out.withColumn("prediction", F.col("_g.prediction")).withColumn("score", F.col("_g.score")).withColumn("scores", F.col("_g.scores")).drop("_g")
 
 
 # --------------------------------------------------------------------------------------------
@@ -366,32 +427,39 @@ class GaussianScorer(Transformer, DefaultParamsReadable, DefaultParamsWritable):
 
 
 def prepare_fold(train: DataFrame, held: DataFrame, features, target, task, outliers: bool, seed: int,
-                 coercion: dict[str, str] | None = None):
-    """Fit preparation on ``train`` (then drop its outliers) and apply it to both sides."""
-    prep, cols, names = fit_preparation(train, features, target, task, coercion=coercion)
-    tr = prep.transform(train).withColumn("label", F.col(q(target)).cast("double"))
+                 coercion: dict[str, str] | None = None, classes: list[str] | None = None):
+    """Fit preparation on ``train`` (then drop its outliers) and apply it to both sides.
+
+    ``label`` is the target as a number, or its place in ``classes``."""
+    prep, cols, names = fit_preparation(train, features, target, task, coercion=coercion, classes=classes)
+    label = F.col(q(target)).cast("double")
+    if classes:
+        label = (F.array_position(F.array(*map(F.lit, classes)), F.col(q(target)).cast("string")) - 1).cast("double")
+    tr = prep.transform(train).withColumn("label", label)
     if outliers and cols:
         tr = remove_outliers(tr, cols, 0.05, seed=seed)
-    te = prep.transform(held).withColumn("label", F.col(q(target)).cast("double"))
+    te = prep.transform(held).withColumn("label", label)
     return prep, cols, names, tr, te
 
 
-def _fold_predictions(fold: int, data: DataFrame, features, target, task, families, outliers, seed, coercion) -> str:
+def _fold_predictions(fold: int, data: DataFrame, features, target, task, families, outliers, seed, coercion, classes) -> str:
     """Write one fold's held-out predictions of every family; returns their folder.
 
-    Columns: ``model, fold, label, prediction, score``."""
+    Columns: ``model, fold, label, prediction`` and ``score``, or ``scores`` of each of ``classes``."""
     train = data.where(F.col("fold") != fold).drop("fold")
     held = data.where(F.col("fold") == fold).drop("fold")
-    _, cols, _, tr, te = prepare_fold(train, held, features, target, task, outliers, seed, coercion)
+    _, cols, _, tr, te = prepare_fold(train, held, features, target, task, outliers, seed, coercion, classes)
+    name, kind = ("scores", "array<double>") if classes else ("score", "double")
     tr = tr.select("label", "features", *cols).persist()
     te = te.select("label", "features", *cols).persist()
     result = None
     for fam in families:
-        scored = fit_family(fam, task, tr, cols, seed).transform(te)
-        score = F.col("score") if "score" in scored.columns else F.lit(None)
+        model = fit_classes(fam, tr, cols, len(classes), seed) if classes else fit_family(fam, task, tr, cols, seed)
+        scored = model.transform(te)
+        score = F.col(name) if name in scored.columns else F.lit(None)
         part = scored.select(F.lit(fam).alias("model"), F.lit(fold).alias("fold"), "label",
                              F.col("prediction").cast("double").alias("prediction"),
-                             score.cast("double").alias("score"))
+                             score.cast(kind).alias(name))
         result = part if result is None else result.unionByName(part)
     path = fresh_subdir(checkpoint_dir(data.sparkSession), "fold")
     result.write.parquet(path)
@@ -402,9 +470,11 @@ def _fold_predictions(fold: int, data: DataFrame, features, target, task, famili
 
 def cross_validate(data: DataFrame, features: list[str], target: str, task: str, folds: int = 10,
                    families=None, outliers: bool = True, seed: int = 42, threads: int = 10,
-                   coercion: dict[str, str] | None = None) -> DataFrame:
+                   coercion: dict[str, str] | None = None, classes: list[str] | None = None) -> DataFrame:
     """Mean held-out metrics per family over ``folds`` folds (``data`` carries ``fold``).
 
+    ``classes`` are the texts of a class label; without them, a class label is 0 or 1.
+
     The folds are drawn once and shared by all fits. Each fold's predictions are written to the
     checkpoint folder, and one aggregation over all of them gives the metrics."""
     families = families or (REGRESSION_FAMILIES if task == "regression" else CLASSIFICATION_FAMILIES)
@@ -413,17 +483,19 @@ def cross_validate(data: DataFrame, features: list[str], target: str, task: str,
     data = data.persist()
 
     def run(fold):
-        return _fold_predictions(fold, data, features, target, task, families, outliers, seed, coercion)
+        return _fold_predictions(fold, data, features, target, task, families, outliers, seed, coercion, classes)
 
     with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
         written = list(pool.map(run, range(1, folds + 1)))
     data.unpersist()
-    preds = spark.read.schema("model string, fold int, label double, prediction double, score double").parquet(*written)
+    score = "scores array<double>" if classes else "score double"
+    preds = spark.read.schema(f"model string, fold int, label double, prediction double, {score}").parquet(*written)
     if task == "regression":
         per_fold = regression_metrics(preds, "label", "prediction", by=["model", "fold"])
         metrics, key = ["mae", "mse", "rmse", "r2", "rmsle", "mape"], "r2"
     else:
-        per_fold = classification_metrics(preds, "label", "prediction", "score", by=["model", "fold"])
+        per_fold = (multiclass_metrics(preds, len(classes), by=["model", "fold"]) if classes else
+                    classification_metrics(preds, "label", "prediction", "score", by=["model", "fold"]))
         metrics, key = ["accuracy", "auc", "recall", "precision", "f1", "kappa", "mcc"], "accuracy"
     rows = per_fold.groupBy("model").agg(*[F.avg(m).alias(m) for m in metrics]).collect()  # a row per family
     board = spark.createDataFrame(rows, "model string, " + ", ".join(f"{m} double" for m in metrics))
@@ -435,8 +507,11 @@ def cross_validate(data: DataFrame, features: list[str], target: str, task: str,
 # --------------------------------------------------------------------------------------------
 
 
-def save_model(path: str, prep: PipelineModel, model, family: str, task: str, features, target) -> None:
-    """Save preparation and model side by side under ``path`` (replacing an earlier save)."""
+def save_model(path: str, prep: PipelineModel, model, family: str, task: str, features, target, classes: list[str] | None = None,
+               source: str | None = None) -> None:
+    """Save preparation and model side by side under ``path`` (replacing an earlier save).
+
+    ``source`` names the data that the model was made for."""
     spark = SparkSession.getActiveSession()
     prep.write().overwrite().save(f"{path}/preparation")
     if isinstance(model, KnnModel):
@@ -445,7 +520,7 @@ def save_model(path: str, prep: PipelineModel, model, family: str, task: str, fe
         pm = model.pipeline if isinstance(model, _ChainModel) else (
             model if isinstance(model, PipelineModel) else PipelineModel(stages=[model]))
         pm.write().overwrite().save(f"{path}/model")
-    meta = json.dumps({"family": family, "task": task, "features": list(features), "target": target})
+    meta = json.dumps({"family": family, "task": task, "features": list(features), "target": target, "classes": classes, "source": source})
     spark.createDataFrame([(meta,)], "meta string").coalesce(1).write.mode("overwrite").text(f"{path}/meta")
 
 
@@ -459,10 +534,15 @@ class SavedModel:
             self.model = PipelineModel.load(f"{path}/model")
 
     def score(self, df: DataFrame) -> DataFrame:
-        """Every input row, unchanged, plus ``prediction`` (and ``score`` for classes)."""
+        """Every input row, unchanged, plus ``prediction`` (and ``score`` for a 0/1 label).
+
+        Of a label with texts, the prediction is the text."""
         cols = df.columns
         prepared = self.prep.transform(df)
         out = self.model.transform(prepared)
+        if classes := self.meta.get("classes"):
+            text = F.element_at(F.array(*map(F.lit, classes)), F.col("prediction").cast("int") + 1)
+            return out.select(*[F.col(q(c)) for c in cols], text.alias("prediction"))
         extra = [F.col("prediction")]
         if self.meta["task"] == "classification":
             extra = [F.col("prediction").cast("int").alias("prediction"),
@@ -475,12 +555,12 @@ def load_model(spark: SparkSession, path: str) -> SavedModel:
 
 
 def fit_and_save(data: DataFrame, features, target, task, family: str, path: str, outliers: bool = True,
-                 seed: int = 42, coercion: dict[str, str] | None = None):
+                 seed: int = 42, coercion: dict[str, str] | None = None, classes: list[str] | None = None, source: str | None = None):
     """Refit a family with its preparation on all training rows and save both."""
-    prep, cols, _, tr, _ = prepare_fold(data, data.limit(0), features, target, task, outliers, seed, coercion)
+    prep, cols, _, tr, _ = prepare_fold(data, data.limit(0), features, target, task, outliers, seed, coercion, classes)
     tr = tr.select("label", "features", *cols)
-    model = fit_family(family, task, tr, cols, seed)
-    save_model(path, prep, model, family, task, features, target)
+    model = fit_classes(family, tr, cols, len(classes), seed) if classes else fit_family(family, task, tr, cols, seed)
+    save_model(path, prep, model, family, task, features, target, classes, source)
     return prep, model
 
 

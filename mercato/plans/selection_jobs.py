@@ -23,6 +23,7 @@ from mercato.sources.files import write_csv
 
 TARGETS = {"regression": "annual_spend", "classification": "churned"}
 OTHER = {"regression": "churned", "classification": "annual_spend"}
+MOST_CLASSES = 100
 
 
 def _root(spark: SparkSession) -> str:
@@ -33,37 +34,44 @@ def model_path(spark: SparkSession, task: str) -> str:
     return f"{_root(spark)}/{task}/model"
 
 
-def modelling_data(spark: SparkSession, folder: str, task: str, folds: int = 10, seed: int = 42):
-    """Raw training rows with folds, the coercion SQL and the chosen features.
+def modelling_choice(raw: DataFrame, task: str, target: str | None = None, features: list[str] | None = None, folds: int = 10, seed: int = 42) -> dict:
+    """A checked choice of target and features of any table: its training rows with folds, and how to type its columns.
 
-    Rows without a target are dropped; the split is stratified for classification."""
-    raw = model_jobs.churn(spark, folder)
-    target = TARGETS[task]
-    feats, target = prep.resolve_features(raw.columns, task, [c for c in raw.columns if c not in (target, OTHER[task])],
-                                          target)
+    Rows without a target are dropped; the split is stratified for classification. ``classes`` are the
+    texts of a class label, or None if it is 0 or 1."""
+    feats, target = prep.resolve_features(raw.columns, task, features, target)
     coercion = prep.coercion_exprs(raw)
     labelled = raw.where(F.expr(coercion[target]).isNotNull())
-    strat = target if task == "classification" else None
+    strat, classes = None, None
+    if task == "classification":
+        strat, classes = target, prep.category_levels(labelled, target, MOST_CLASSES)
+        if classes is None or len(classes) < 2:
+            raise ValueError(f"the target {target!r} must have 2 to {MOST_CLASSES} classes")
+        classes = None if classes == ["0", "1"] else classes
     split = prep.train_test_split(labelled, 0.7, stratify=strat, seed=seed)
     train = split.where(F.col("split") == "train").drop("split")
     test = split.where(F.col("split") == "test").drop("split")
     train_folds = prep.assign_folds(train, folds, stratify=strat, seed=seed)
     return {"raw": raw, "labelled": labelled, "train": train, "test": test, "folds": train_folds,
-            "coercion": coercion, "features": feats, "target": target}
+            "coercion": coercion, "features": feats, "target": target, "classes": classes}
+
 
+def modelling_data(spark: SparkSession, folder: str, task: str, folds: int = 10) -> dict:
+    """The choice for the churn upload: all columns but the targets are features."""
+    raw, target = model_jobs.churn(spark, folder), TARGETS[task]
+    return modelling_choice(raw, task, target, [c for c in raw.columns if c not in (target, OTHER[task])], folds)
 
-def _leaderboard(spark, folder, task, folds=10):
-    d = modelling_data(spark, folder, task, folds)
-    board = pl.cross_validate(d["folds"], d["features"], d["target"], task, folds, coercion=d["coercion"])
-    return board, d
+
+def _compare(d: dict, task: str, folds: int = 10, outliers: bool = True) -> DataFrame:
+    return pl.cross_validate(d["folds"], d["features"], d["target"], task, folds, outliers=outliers, coercion=d["coercion"], classes=d["classes"])
 
 
 def compare_regressors(spark: SparkSession, folder: str) -> DataFrame:
-    return _leaderboard(spark, folder, "regression")[0]
+    return _compare(modelling_data(spark, folder, "regression"), "regression")
 
 
 def compare_classifiers(spark: SparkSession, folder: str) -> DataFrame:
-    return _leaderboard(spark, folder, "classification")[0]
+    return _compare(modelling_data(spark, folder, "classification"), "classification")
 
 
 def setup_rows(d: dict, task: str, folds: int, outliers: bool, train_rows: int) -> list[tuple[str, str]]:
@@ -106,7 +114,7 @@ def setup_summary(spark: SparkSession, folder: str) -> DataFrame:
 def cleaned_frame(d: dict, task: str) -> DataFrame:
     """The prepared modelling table: readable feature columns beside the target (training fit)."""
     prep_model, cols, names = pl.fit_preparation(d["train"], d["features"], d["target"], task,
-                                                 coercion=d["coercion"])
+                                                 coercion=d["coercion"], classes=d["classes"])
     out = prep_model.transform(d["labelled"])
     return out.select(*[F.col(q(c)).alias(names[c]) for c in cols],
                       F.expr(d["coercion"][d["target"]]).alias(d["target"]))
@@ -131,34 +139,53 @@ def cleaned_dataset_plain(spark: SparkSession, folder: str, target_path: str | N
     return frame
 
 
-def _selection(spark, folder, task) -> DataFrame:
-    board, d = _leaderboard(spark, folder, task)
+def select_model(table: DataFrame, task: str, target: str | None = None, features: list[str] | None = None,
+                 outliers: bool = True, folds: int = 10, base: str | None = None, source: str | None = None) -> DataFrame:
+    """Model selection end to end on any ``table``: returns the leaderboard, best family first.
+
+    ``target`` is a number, or a class label as 0 and 1 or as texts; by default it is the last column
+    and all others are ``features``. Under ``base`` (by default a folder of the task in the warehouse)
+    it writes ``setup_summary``, ``cleaned_dataset.csv`` and the winner, refitted with its preparation on
+    all training rows, as ``model`` (see :func:`mercato.operators.pipeline.load_model`). ``source`` is stored with it."""
+    spark = table.sparkSession
+    base = base or f"{_root(spark)}/{task}"
+    d = modelling_choice(table, task, target, features, folds)
+    board = _compare(d, task, folds, outliers)
     rows = board.collect()
-    base = f"{_root(spark)}/{task}"
-    _, cols, _, tr, _ = pl.prepare_fold(d["train"], d["train"].limit(0), d["features"], d["target"], task,
-                                        True, 42, d["coercion"])
-    spark.createDataFrame(setup_rows(d, task, 10, True, tr.count()), "description string, value string") \
+    train_rows = d["train"].count()
+    if outliers:
+        train_rows = pl.prepare_fold(d["train"], d["train"].limit(0), d["features"], d["target"], task, True, 42, d["coercion"], d["classes"])[3].count()
+    spark.createDataFrame(setup_rows(d, task, folds, outliers, train_rows), "description string, value string") \
         .write.mode("overwrite").parquet(f"{base}/setup_summary")
     write_csv(cleaned_frame(d, task), f"{base}/cleaned_dataset.csv")
-    winner = rows[0]["model"]
-    pl.fit_and_save(d["train"], d["features"], d["target"], task, winner, model_path(spark, task),
-                    coercion=d["coercion"])
+    pl.fit_and_save(d["train"], d["features"], d["target"], task, rows[0]["model"], f"{base}/model", outliers,
+                    coercion=d["coercion"], classes=d["classes"], source=source)
     return spark.createDataFrame(rows, board.schema)
 
 
+def _select_on_churn(spark: SparkSession, folder: str, task: str) -> DataFrame:
+    raw = model_jobs.churn(spark, folder)
+    features = [c for c in raw.columns if c not in (TARGETS[task], OTHER[task])]
+    return select_model(raw, task, TARGETS[task], features, source=folder.rstrip("/"))
+
+
 def regression_model_selection(spark: SparkSession, folder: str) -> DataFrame:
-    return _selection(spark, folder, "regression")
+    return _select_on_churn(spark, folder, "regression")
 
 
 def classification_model_selection(spark: SparkSession, folder: str) -> DataFrame:
-    return _selection(spark, folder, "classification")
+    return _select_on_churn(spark, folder, "classification")
 
 
-def _saved_classifier(spark, folder) -> pl.SavedModel:
+def _saved_classifier(spark: SparkSession, folder: str) -> pl.SavedModel:
+    """The classifier selected for the table in ``folder``; selected now if none was, or one for another folder."""
     path = model_path(spark, "classification")
     saved = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/meta")
-    if not saved.getFileSystem(spark._jsc.hadoopConfiguration()).exists(saved):
-        classification_model_selection(spark, folder)
+    if saved.getFileSystem(spark._jsc.hadoopConfiguration()).exists(saved):
+        model = pl.load_model(spark, path)
+        if model.meta.get("source") == folder.rstrip("/"):
+            return model
+    classification_model_selection(spark, folder)
     return pl.load_model(spark, path)
 
 
@@ -170,7 +197,7 @@ def score_with_saved_model(spark: SparkSession, folder: str) -> DataFrame:
 def model_save_reload(spark: SparkSession, folder: str) -> DataFrame:
     """Fit the selected family, save it to a folder, load it back, and count rows scored identically.
 
-    The family is that of the saved classifier; a selection runs first only if none was saved."""
+    The family is that of the classifier saved for this folder; a selection runs first only if there is none."""
     winner = _saved_classifier(spark, folder).meta["family"]
     d = modelling_data(spark, folder, "classification")
     path = f"{_root(spark)}/save_reload/model"
