@@ -211,40 +211,38 @@ def test_scores(spark):
     assert sum(row["score"] for row in unseen) > sum(row["base_score"] for row in unseen)
 
 
-@pytest.mark.parametrize("share", [scoring.FREQUENT_SHARE, 1e-3])
-def test_scores_follow_a_backoff_distribution_of_all_words(spark, monkeypatch, share):
+@pytest.mark.parametrize("size", [10**9, 700])
+def test_scores_follow_a_backoff_distribution_of_all_words(spark, monkeypatch, size):
     """Rare words stand in n-grams too, however large the corpus, and from every context the chances sum to 1."""
     filler = [(1000 + k, " ".join(f"f{k}x{j}" for j in range(100)), False) for k in range(400)]
     rows = [(i, text, i % 5 == 0) for i, text in odd_texts(100)] + filler + [(2000, "rare pair here", False), (2001, "a rare pair here", False), (2002, "rare pair here", True)]
+    rows += [(None, "w1 w2 rare pair here", False), (2002, "w3 unknown w1", None)]
     counts = collections.Counter()
     for _, text, held in rows:
         tokens = (*words_of(text), None)
         counts.update(tokens[i:i + n] for n in (1, 2, 3) for i in range(len(tokens) - n + 1) if not held)
     words = [w for w in counts if len(w) == 1]
-    total, after = sum(counts[w] for w in words), collections.defaultdict(list)
-    for gram, n in counts.items():
-        if len(gram) > 1 and n >= 2:
-            after[gram[:-1]].append(gram[-1])
-
-    @functools.cache
-    def backoff(context):
-        return (1 - sum(chance(context, w) for w in after[context])) / (1 - sum(chance(context[1:], w) for w in after[context]))
+    total = sum(counts[w] for w in words)
 
     @functools.cache
     def chance(context, word):
         if not context:
             return (counts[word,] + 1) / (total + len(words) + 1)
-        if counts[*context, word] >= 2:
-            return (counts[*context, word] - 0.75) / counts[context]
-        return (backoff(context) if context in after else 1) * chance(context[1:], word)
+        own = math.sqrt(counts[context])
+        here = counts[*context, word] / counts[context] if own else 0
+        return (own * here + 4 * chance(context[1:], word)) / (own + 4)
 
     for context in ((), ("rare",), ("rare", "pair"), ("w1",), ("w1", "w2"), ("f1x1", "f1x2")):
-        assert sum(chance(context, w) for w, in words) + chance(context, "unknown") == pytest.approx(1.0)
-    monkeypatch.setattr(scoring, "FREQUENT_SHARE", share)  # weights are sent to the tasks, or most of them looked up
-    found = by_id(scoring.score_texts(spark.createDataFrame(rows, DOCUMENTS + ", held_out boolean")))
-    for i, text, _ in rows:
+        assert sum(chance(context, w) for w, in words) + chance(context, "never seen") == pytest.approx(1.0)
+    monkeypatch.setattr(scoring, "SLICE_TOKENS", size)  # all texts of a task are one slice, or many
+    monkeypatch.setattr(scoring, "BUCKET_TOKENS", size)
+    found = scoring.score_texts(spark.createDataFrame(rows, DOCUMENTS + ", held_out boolean")).collect()
+    expected = []
+    for i, text, held in rows:
         tokens = (*words_of(text), None)
-        assert found[i]["score"] == pytest.approx(sum(math.log10(chance(tokens[max(0, k - 2):k], w)) for k, w in enumerate(tokens)))
+        expected.append((i or 0, len(tokens), bool(held), sum(math.log10(chance(tokens[max(0, k - 2):k], w)) for k, w in enumerate(tokens))))
+    for row, own in zip(sorted((row["doc_id"] or 0, row["n_tokens"], row["held_out"], row["score"]) for row in found), sorted(expected), strict=True):
+        assert row == pytest.approx(own)
 
 
 def test_languages(spark):
