@@ -30,8 +30,8 @@ ORDER = 3
 #: A context seen c times gives its own counts sqrt(c) parts of the probability, and the next shorter context so many.
 SHORTER_PARTS = 4.0
 #: Tokens of a slice (a longer text is one slice), and of each order's n-grams that are counted together.
-SLICE_TOKENS = 2_000_000
-BUCKET_TOKENS = 3_000_000
+SLICE_TOKENS = 600_000
+BUCKET_TOKENS = 1_500_000
 #: Tokens that the automaton reads one by one; so long stretches of texts are read side by side.
 STRETCH = 256
 #: The last bit of an n-gram's hash tells whether it stands in a training text.
@@ -227,7 +227,8 @@ def score_texts(documents: DataFrame) -> DataFrame:
     total, distinct = counts.where("size = 1").agg(*(F.coalesce(F.sum(x), F.lit(0)) for x in ("total", "distinct"))).first()
 
     def score(row: pa.Table, answers: pa.Table) -> pa.Table:
-        own, row = Slice(row.to_pylist()[0]), row.to_pylist()[0]
+        row = row.to_pylist()[0]
+        own = Slice(row)
         found: list[list[np.ndarray]] = [[np.zeros(0, np.int64)] for _ in range(ORDER)]
         for answer in answers.sort_by([("size", "ascending"), ("bucket", "ascending")]).to_pylist():
             found[answer["size"] - 1].append(_unpack(answer["n"], np.int64))
