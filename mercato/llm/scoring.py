@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,21 +31,21 @@ ORDER = 3
 #: A context seen c times gives its own counts sqrt(c) parts of the probability, and the next shorter context so many.
 SHORTER_PARTS = 4.0
 #: Tokens of a slice (a longer text is one slice), and of each order's n-grams that are counted together.
-SLICE_TOKENS = 600_000
+SLICE_TOKENS = 800_000
 BUCKET_TOKENS = 1_500_000
 #: Tokens that the automaton reads one by one; so long stretches of texts are read side by side.
 STRETCH = 256
-#: The last bit of an n-gram's hash tells whether it stands in a training text.
-TRAINING = np.uint64(1)
+#: N-grams are told apart by the first 56 bits of their hashes; the last bit then tells whether one stands in a training text.
+GRAM, TRAINING, BITS = np.uint64(0xFFFFFFFFFFFFFF00), np.uint64(1), np.uint64(8)
 
 
 def _pack(values: np.ndarray) -> bytes:
-    """The values' first bytes, then their second bytes and so on: small values compress well that way."""
-    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    """The values' first bytes, then their second bytes and so on, compressed: small values take little room that way."""
+    return zstandard.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), 1)
 
 
 def _unpack(data: bytes, kind: type) -> np.ndarray:
-    return np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
+    return np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
 
 
 def _groups(ascending: np.ndarray) -> np.ndarray:
@@ -86,10 +87,10 @@ class Slice:
         self.held_out = np.asarray(row["held_out"], bool)
 
     def grams(self, order: int) -> tuple[np.ndarray, np.ndarray]:
-        """Where an n-gram starts that lies in one text, and its hash without the last bit."""
+        """Where an n-gram starts that lies in one text, and its hash."""
         found = hash_windows(self.words[self.tokens], order)
         whole = np.flatnonzero(self.text[:len(found)] == self.text[order - 1:order - 1 + len(found)])
-        return whole, found[whole] & ~TRAINING
+        return whole, found[whole] & GRAM
 
 
 def _count_requests(buckets: int):
@@ -103,14 +104,14 @@ def _count_requests(buckets: int):
                 start, grams = own.grams(order)
                 grams |= ~own.held_out[own.text[start]]
                 grams.sort()
-                at = _groups(grams & ~TRAINING)
+                at = _groups(grams & GRAM)
                 if len(at):
-                    n, grams = np.add.reduceat((grams & TRAINING).astype(np.int64), at), grams[at] & ~TRAINING
+                    n, grams = np.add.reduceat((grams & TRAINING).astype(np.int64), at), grams[at] & GRAM
                     cuts = [*np.searchsorted(grams, bounds).tolist(), len(grams)]
                     some = [(k, a, b) for k, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
                     yield pa.RecordBatch.from_arrays([
                         pa.array([order] * len(some), pa.int32()), pa.array([k for k, _, _ in some]), pa.array([row["slice"]] * len(some)),
-                        pa.array([_pack(np.diff(grams[a:b], prepend=np.uint64(0))) for _, a, b in some]), pa.array([_pack(n[a:b]) for _, a, b in some])],
+                        pa.array([_pack(np.diff(grams[a:b] >> BITS, prepend=np.uint64(0))) for _, a, b in some]), pa.array([_pack(n[a:b]) for _, a, b in some])],
                         ["size", "bucket", "slice", "grams", "n"])
     return ask
 
