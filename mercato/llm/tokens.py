@@ -10,6 +10,7 @@ from __future__ import annotations
 import functools
 import itertools
 import os
+import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -91,6 +92,9 @@ class TextEncoder:
 
     #: A blank after white space, or the character that parts words while new ones are encoded.
     WHOLE = r"[\s\x0b\x1c-\x1f\x85\p{Z}] |\x00"
+    #: Letters of English and western European languages; each has a lower-case form of one letter.
+    LETTERS = "".join(c for c in map(chr, range(0x100)) if c.isalpha() and c not in "ªµº")
+    PLAIN = re.compile(f"([{LETTERS}]+)([.,;:!?]*)")
 
     def __init__(self, path: str, max_words: int = 1_000_000, plain_specials: bool = False):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -99,17 +103,44 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = plain_specials
         self.border = self.encode_text(" \x00")
+        self.before = self.as_seen("a")[:-1]
+        self.letters = {ord(c): self.as_seen(c).removeprefix(self.before) for c in self.LETTERS}
+        self.encode_marks = functools.cache(lambda marks: self.encode_text(marks).tolist())
         self.words = WordValues(self.encode_words, max_words)
 
+    def as_seen(self, word: str) -> str:
+        """What the tokenizer's model is given for a blank and then ``word``, which must be one piece."""
+        text = self.tokenizer.normalizer.normalize_str(f" {word}") if self.tokenizer.normalizer else f" {word}"
+        (piece, _), = self.tokenizer.pre_tokenizer.pre_tokenize_str(text)
+        return piece
+
     def encode_text(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
 
     def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all words, each with a blank before it, and how many each has.
 
-        In a row, with a border between two words, they cost far less than one by one.
+        A word of common letters is one piece to the tokenizer, and so are punctuation marks behind it,
+        so its model is given the letters as it is used to see them. That takes a third of the time.
         """
-        found, sizes = [], []
+        find, plain, places, rest = self.tokenizer.model.tokenize, [], [], []
+        for k, word in enumerate(words):
+            if found := self.PLAIN.fullmatch(word):
+                letters, marks = found.groups()
+                ids = [token.id for token in find(self.before + letters.translate(self.letters))]
+                plain.append(ids + self.encode_marks(marks) if marks else ids)
+                places.append(k)
+            else:
+                rest.append(k)
+        values, lengths = self.encode_in_rows([words[k] for k in rest])
+        lengths = np.concatenate([np.fromiter(map(len, plain), np.int64, len(plain)), lengths])
+        values = np.concatenate([np.fromiter(itertools.chain.from_iterable(plain), np.uint32), values])
+        order = np.argsort(np.array(places + rest, np.int64))
+        return gather(values, (np.cumsum(lengths) - lengths)[order], lengths[order]), lengths[order]
+
+    def encode_in_rows(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of any words; in a row, with a border between two words, they cost less than one by one."""
+        found, sizes = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
         for i in range(0, len(words), 8192):
             row = "".join([f" {word} \x00" for word in words[i:i + 8192]])
             ids = np.array(self.tokenizer.encode_batch_fast([row], add_special_tokens=False)[0].ids, np.uint32)

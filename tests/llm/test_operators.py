@@ -151,6 +151,7 @@ def test_ids_of_whole_batches_are_the_librarys(name, plain):
     draw = random.Random(3)
     texts = ["we went to İstanbul yesterday", "plain English text stands here", "", " ", *("".join(
         draw.choice(parts) + draw.choice(["", " "]) for _ in range(draw.randrange(12))) for _ in range(3000))]
+    texts += [f"so {chr(c)}x{chr(c)} and {chr(c)}?! {chr(c)}\u0301 or x{chr(c)}, too" for c in range(0x250)]
     encoder = TextEncoder(tokenizer_path(name), max_words=500, plain_specials=plain)
     library = Tokenizer.from_file(tokenizer_path(name))
     library.encode_special_tokens = plain
