@@ -35,6 +35,15 @@ def slices(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[tuple[int,
         yield start, texts.slice(start, count)
 
 
+def fold_case(texts: pa.Array) -> pa.Array:
+    """A-Z as a-z."""
+    small = np.arange(256, dtype=np.uint8)
+    small[65:91] += 32
+    for _, count, data, offsets in text_chunks(texts, 1 << 62):
+        return pa.LargeStringArray.from_buffers(count, pa.py_buffer(offsets), pa.py_buffer(small[data]))
+    return texts
+
+
 def gather(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """``values[start:start + size]`` of all ``starts`` and ``sizes``, end to end."""
     before = np.cumsum(sizes) - sizes
@@ -105,6 +114,10 @@ class TextEncoder:
         self.border = self.encode_text(" \x00")
         self.before = self.as_seen("a")[:-1]
         self.letters = {ord(c): self.as_seen(c).removeprefix(self.before) for c in self.LETTERS}
+        #: Where A-Z count as a-z they are made so first, which leaves fewer words; not in a text with a special token's string in any case.
+        self.folds = all(self.letters[k] == self.letters[k + 32] for k in range(ord("A"), ord("Z") + 1))
+        specials = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.whole = self.WHOLE + (f"|(?i:{'|'.join(specials)})" if self.folds and specials else "")
         self.encode_marks = functools.cache(lambda marks: self.encode_text(marks).tolist())
         self.words = WordValues(self.encode_words, max_words)
 
@@ -123,19 +136,20 @@ class TextEncoder:
         A word of common letters is one piece to the tokenizer, and so are punctuation marks behind it,
         so its model is given the letters as it is used to see them. That takes a third of the time.
         """
-        find, plain, places, rest = self.tokenizer.model.tokenize, [], [], []
+        find, ids, ends, places, rest = self.tokenizer.model.tokenize, [], [], [], []
         for k, word in enumerate(words):
             if found := self.PLAIN.fullmatch(word):
                 letters, marks = found.groups()
-                ids = [token.id for token in find(self.before + letters.translate(self.letters))]
-                plain.append(ids + self.encode_marks(marks) if marks else ids)
+                ids += [token.id for token in find(self.before + letters.translate(self.letters))]
+                if marks:
+                    ids += self.encode_marks(marks)
+                ends.append(len(ids))
                 places.append(k)
             else:
                 rest.append(k)
         values, lengths = self.encode_in_rows([words[k] for k in rest])
-        lengths = np.concatenate([np.fromiter(map(len, plain), np.int64, len(plain)), lengths])
-        values = np.concatenate([np.fromiter(itertools.chain.from_iterable(plain), np.uint32), values])
-        order = np.argsort(np.array(places + rest, np.int64))
+        lengths = np.concatenate([np.diff(np.array(ends, np.int64), prepend=0), lengths])
+        values, order = np.concatenate([np.array(ids, np.uint32), values]), np.argsort(np.array(places + rest, np.int64))
         return gather(values, (np.cumsum(lengths) - lengths)[order], lengths[order]), lengths[order]
 
     def encode_in_rows(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -154,8 +168,9 @@ class TextEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all ``texts`` (without nulls) end to end, and each text's offset among them."""
-        whole = pc.match_substring_regex(texts, self.WHOLE).to_numpy(zero_copy_only=False)
-        distinct, at, offsets = split_words(pc.if_else(pa.array(whole), "", texts) if whole.any() else texts)
+        whole = pc.match_substring_regex(texts, self.whole).to_numpy(zero_copy_only=False)
+        by_word = pc.if_else(pa.array(whole), "", texts) if whole.any() else texts
+        distinct, at, offsets = split_words(fold_case(by_word) if self.folds else by_word)
         number = self.words.lookup(distinct)[at]
         starts, sizes = self.words.starts[number], self.words.sizes[number]
         sizes[offsets[:-1]] = 0  # no blank stands before the first word

@@ -146,7 +146,7 @@ def test_contamination_keeps_every_row(spark, monkeypatch, characters):
 @pytest.mark.parametrize("plain", [False, True])
 def test_ids_of_whole_batches_are_the_librarys(name, plain):
     """Odd texts, made up here, stand beside plain ones and change none of their ids."""
-    parts = ["went", "The", "to", " ", "  ", "\n", "\t", "İstanbul", "İ", "'s", "don't", "ΟΔΟΣ", "e\u0301", "\u0301", "<|endoftext|>", "<|startoftext|>",
+    parts = ["went", "The", "to", " ", "  ", "\n", "\t", "İstanbul", "İ", "'s", "don't", "ΟΔΟΣ", "e\u0301", "\u0301", "<|endoftext|>", "<|startoftext|>", "<|EndOfText|>",
              "\x00", "\u00a0", "\u3000", "12", "!?", "\r\n", "😀", "中文", "x" * 40, "."]
     draw = random.Random(3)
     texts = ["we went to İstanbul yesterday", "plain English text stands here", "", " ", *("".join(
@@ -156,7 +156,7 @@ def test_ids_of_whole_batches_are_the_librarys(name, plain):
     library = Tokenizer.from_file(tokenizer_path(name))
     library.encode_special_tokens = plain
     for _ in range(2):  # the second time most words are known
-        found = dict(encoder.encode_all(pa.array(texts), 1))
+        found = dict(encoder.encode_all(pa.array(["É so", *texts]).slice(1), 1))
         assert [found[k].tolist() for k in range(len(texts))] == [x.ids + [1] for x in library.encode_batch(texts, add_special_tokens=False)]
 
 
