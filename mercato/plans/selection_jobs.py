@@ -13,13 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.functions.columns import col, q
-from mercato.operators import models
+from mercato.operators import clusters, models
 from mercato.operators import pipeline as pl
 from mercato.operators import prepare as prep
+from mercato.operators import shop
 from mercato.operators.outliers import remove_outliers
 from mercato.plans import model_jobs
-from mercato.session import warehouse_dir
+from mercato.session import checkpoint_dir, fresh_subdir, warehouse_dir
 from mercato.sources.files import write_csv
+from mercato.sources.shop import read_table
 
 TARGETS = {"regression": "annual_spend", "classification": "churned"}
 OTHER = {"regression": "churned", "classification": "annual_spend"}
@@ -213,10 +215,8 @@ def model_save_reload(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame([(rows.count(), same.count())], "rows_scored bigint, rows_identical bigint")
 
 
-def clustering_model_build(spark: SparkSession, folder: str) -> DataFrame:
-    """Impute, drop the 5% most anomalous rows, fit k-means with four clusters, export and save."""
-    df = model_jobs.segments(spark, folder)
-    cols = model_jobs.SEGMENT_COLUMNS
+def _clustering_data(df: DataFrame, cols: list[str]) -> tuple[PipelineModel, DataFrame]:
+    """A preparation that fills missing numbers with the column's mean, and its rows without the 5% most anomalous."""
     means = prep.fit_mean_imputer(df, cols)
     exprs = ", ".join(
         f"CASE WHEN {q(c)} IS NULL OR isnan(CAST({q(c)} AS DOUBLE)) THEN {pl._lit(means[c])} "
@@ -225,8 +225,14 @@ def clustering_model_build(spark: SparkSession, folder: str) -> DataFrame:
         SQLTransformer(statement=f"SELECT *, {exprs} FROM __THIS__"),
         VectorAssembler(inputCols=[f"prep_{c}" for c in cols], outputCol="features")])
     imputed = prep_model.transform(df).select(*[F.col(f"prep_{c}").alias(c) for c in cols])
-    kept = remove_outliers(imputed, cols, 0.05, seed=42)
-    kept = models.with_row_ids(kept, "_row")
+    return prep_model, models.with_row_ids(remove_outliers(imputed, cols, 0.05, seed=42), "_row")
+
+
+def clustering_model_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Impute, drop the 5% most anomalous rows, fit k-means with four clusters, export and save."""
+    df = model_jobs.segments(spark, folder)
+    cols = model_jobs.SEGMENT_COLUMNS
+    prep_model, kept = _clustering_data(df, cols)
     out, km = models.kmeans(kept, cols, k=4, seed=42)
     out = out.select(*cols, "cluster")
     base = f"{_root(spark)}/clustering"
@@ -241,3 +247,31 @@ def clustering_model_build(spark: SparkSession, folder: str) -> DataFrame:
     km.stages[-1].write().overwrite().save(f"{base}/model/kmeans")
     return out
 
+
+def cluster_count_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """K-means of the segment upload for 2 to 10 clusters, with their quality; the best is saved with its preparation."""
+    cols = model_jobs.SEGMENT_COLUMNS
+    prep_model, kept = _clustering_data(model_jobs.segments(spark, folder), cols)
+    found = clusters.fit_centroids(kept, cols, list(range(2, 11)))
+    best = max(found, key=lambda k: (found[k]["silhouette_squared"], -k))
+    base = f"{_root(spark)}/cluster_counts/model"
+    prep_model.write().overwrite().save(f"{base}/preparation")
+    clusters.nearest_centroid_model(found[best]["centroids"], [f"prep_{c}" for c in cols]).write().overwrite().save(f"{base}/clusters")
+    names = ("n_rows", "within_ss", "silhouette_squared", "calinski_harabasz", "smallest_cluster")
+    return spark.createDataFrame([(k, *(own[x] for x in names), k == best) for k, own in sorted(found.items())],
+                                 "k int, n_rows bigint, within_ss double, silhouette_squared double, calinski_harabasz double, smallest_cluster bigint, best boolean")
+
+
+SEGMENTATION_FEATURES = ["orders", "spend", "days_since_last"]
+
+
+def customer_segmentation(spark: SparkSession, folder: str) -> DataFrame:
+    """Four segments of the shop's customers by their orders, spend and days since the last order; the model is saved."""
+    lines = shop.customer_behaviour(read_table(spark, folder, "shop_orders"), read_table(spark, folder, "order_details"))
+    path = fresh_subdir(checkpoint_dir(spark), "customers")
+    lines.write.parquet(path)
+    customers = spark.read.schema(lines.schema).parquet(path)
+    found = clusters.fit_centroids(customers, SEGMENTATION_FEATURES, [4])[4]
+    model = f"{_root(spark)}/customer_segments/model"
+    clusters.nearest_centroid_model(found["centroids"], SEGMENTATION_FEATURES).write().overwrite().save(model)
+    return PipelineModel.load(model).transform(customers)

@@ -6,9 +6,10 @@ warehouse folder (``spark.sql.warehouse.dir``) unless a target folder is given.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mercato.operators import shop
+from mercato.operators import references, shop
 from mercato.session import warehouse_dir
 from mercato.sources.shop import SHOP_TABLES, read_table
 
@@ -77,6 +78,36 @@ def delivery_time_summary(spark: SparkSession, folder: str) -> DataFrame:
     return shop.delivery_time_summary(_t(spark, folder, "shop_orders"), _t(spark, folder, "shipping"))
 
 
+def repeat_purchase_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return shop.repeat_purchase_gaps(_t(spark, folder, "shop_orders"))
+
+
+def discount_uplift(spark: SparkSession, folder: str) -> DataFrame:
+    return shop.discount_uplift(_t(spark, folder, "shop_orders"), _t(spark, folder, "order_details"),
+                                _t(spark, folder, "products"), _t(spark, folder, "discounts"))
+
+
+def shop_references_check(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Count, per reference between shop tables, the rows that refer to nothing, and set them aside.
+
+    The dashboard's joins drop such rows without a word. They are written whole, with the reference
+    that failed, to ``target`` (by default the warehouse folder's ``quarantine`` subfolder), a table
+    for each shop table; a row that fails twice is there twice. The shop tables stay as they are.
+    """
+    target = (target or f"{warehouse_dir(spark)}/quarantine").rstrip("/")
+    found, aside = [], set()
+    for ref in references.SHOP_REFERENCES:
+        child = _t(spark, folder, ref.child)
+        counts = references.reference_counts(child, ref.column, _t(spark, folder, ref.parent)).persist()
+        n = lambda condition: F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0))
+        found.append((*ref, *counts.agg(n(F.lit(True)), n(F.col("value").isNull()), n(~F.col("resolves"))).first()))
+        lost = references.dangling_rows(child, ref.column, counts).withColumns({"failed_column": F.lit(ref.column), "parent_table": F.lit(ref.parent)})
+        lost.write.mode("append" if ref.child in aside else "overwrite").parquet(f"{target}/{ref.child}")
+        aside.add(ref.child)
+        counts.unpersist()
+    return spark.createDataFrame(found, "child_table string, child_column string, parent_table string, n_rows bigint, n_null bigint, n_dangling bigint")
+
+
 # The ten dashboard queries, by the table name they are published under.
 DASHBOARD_QUERIES = {
     "total_revenue": total_revenue,

@@ -2,7 +2,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from mercato.operators import linear, pipeline
+from mercato.operators import linear, metrics, pipeline
+from mercato.operators.prepare import coercion_exprs
+from mercato.plans import selection_jobs
 
 
 @pytest.fixture
@@ -28,3 +30,72 @@ def test_cross_validation_ranks_the_true_model_first(spark, rows):
 def test_nearest_neighbours_take_part_in_cross_validation(spark, rows):
     board = pipeline.cross_validate(rows, ["a", "b"], "y", "regression", 2, ["baseline", "knn"], outliers=False).collect()
     assert [r["model"] for r in board] == ["knn", "baseline"] and board[0]["r2"] > 0.9
+
+
+@pytest.fixture
+def tiers(spark):
+    """A made-up upload with a label of three texts that two of its columns tell."""
+    return spark.range(900).select(
+        ((F.col("id") * 37) % 100).cast("double").alias("spend"), F.when(F.col("id") % 50 != 0, ((F.col("id") * 11) % 7).cast("string")).alias("visits"),
+        F.concat(F.lit("D"), (F.col("id") * 13 % 60).cast("string")).alias("district"), F.lit("unused").alias("note"),
+        F.when((F.col("id") * 37) % 100 < 30, "low").when((F.col("id") * 37) % 100 < 60, "it's mid").when(F.col("id") % 90 != 1, "high").alias("tier"))
+
+
+def test_a_text_label_of_three_classes(spark, tiers, scratch_dir):
+    board = selection_jobs.select_model(tiers, "classification", "tier", ["spend", "visits", "district"], outliers=False, folds=2, base=scratch_dir).collect()
+    assert {r["model"] for r in board} == set(pipeline.CLASSIFICATION_FAMILIES)
+    scores = {r["model"]: r["accuracy"] for r in board}
+    assert [r["accuracy"] for r in board] == sorted(scores.values(), reverse=True) and board[0]["accuracy"] >= scores["baseline"] + 0.1
+    assert all(0 <= r[m] <= 1 for r in board for m in ("accuracy", "auc", "recall", "precision", "f1")) and all(-1 <= r[m] <= 1 for r in board for m in ("kappa", "mcc"))
+    unseen = tiers.withColumn("district", F.when(F.col("spend") < 50, "never seen").otherwise(F.col("district")))
+    scored = pipeline.load_model(spark, f"{scratch_dir}/model").score(unseen)
+    assert scored.columns == [*tiers.columns, "prediction"] and scored.count() == 900
+    assert {r[0] for r in scored.select("prediction").distinct().collect()} == {"low", "it's mid", "high"}
+    assert scored.where(F.col("prediction") == F.col("tier")).count() > 0.9 * tiers.where("tier IS NOT NULL").count()
+    exported = spark.read.csv(f"{scratch_dir}/cleaned_dataset.csv", header=True)
+    assert exported.columns[-1] == "tier" and exported.count() == tiers.where("tier IS NOT NULL").count()
+
+
+def test_metrics_of_several_classes_equal_plain_ones(spark):
+    draw = np.random.default_rng(4)
+    y, p, s = draw.integers(0, 3, 200), draw.integers(0, 3, 200), draw.integers(0, 5, (200, 3)) / 4
+    found = metrics.multiclass_metrics(spark.createDataFrame([(float(a), float(b), c.tolist()) for a, b, c in zip(y, p, s)], "label double, prediction double, scores array<double>"), 3).first()
+    table = np.array([[((y == a) & (p == b)).sum() for b in range(3)] for a in range(3)], float)
+    share, recall, precision = table.sum(axis=1) / 200, np.diag(table) / table.sum(axis=1), np.diag(table) / table.sum(axis=0)
+    auc = [np.mean([(u > v) + (u == v) / 2 for u in s[y == c, c] for v in s[y != c, c]]) for c in range(3)]
+    chance = share @ table.sum(axis=0) / 200
+    # the correlation of the classes' indicator columns
+    a, b = np.eye(3)[y] - share, np.eye(3)[p] - table.sum(axis=0) / 200
+    plain = {"n": 200, "accuracy": np.trace(table) / 200, "auc": share @ auc, "recall": share @ recall, "precision": share @ precision,
+             "f1": share @ (2 * recall * precision / (recall + precision)), "kappa": (np.trace(table) / 200 - chance) / (1 - chance),
+             "mcc": (a * b).sum() / np.sqrt((a * a).sum() * (b * b).sum())}
+    assert found.asDict() == pytest.approx(plain)
+
+
+def test_a_column_of_a_hundred_thousand_levels(spark, scratch_dir):
+    """Codes are looked up in a table, so they are fitted, saved, loaded and applied whatever their number."""
+    rows = spark.range(200_000).select(F.concat(F.lit("level "), (F.col("id") % 100_000).cast("string")).alias("code"), (F.col("id") % 100_000 % 2).cast("double").alias("y"))
+    prep, cols, _ = pipeline.fit_preparation(rows, ["code"], "y", "regression", coercion=coercion_exprs(rows))
+    prep.write().save(scratch_dir + "/preparation")
+    again = type(prep).load(scratch_dir + "/preparation")
+    asked = spark.createDataFrame([("level 7",), ("level 8",), ("never seen",)], "code string")
+    codes = {r["code"]: r[cols[0]] for r in again.transform(asked).collect()}
+    assert codes == pytest.approx({"level 7": (2 + 10 * 0.5) / 12, "level 8": (0 + 10 * 0.5) / 12, "never seen": 0.5})
+    assert again.transform(rows).count() == 200_000
+
+
+def test_a_saved_model_of_another_folder_is_not_used(spark, monkeypatch, scratch_dir, sf001, sf01):
+    """Scoring a folder takes the model selected for it, and selects one if the saved model is another folder's."""
+    selected = []
+
+    def select(spark, folder):
+        selected.append(folder)
+        data = selection_jobs.modelling_data(spark, folder, "classification")
+        pipeline.fit_and_save(data["train"], data["features"], data["target"], "classification", "baseline", f"{scratch_dir}/model", coercion=data["coercion"], source=folder)
+
+    monkeypatch.setattr(selection_jobs, "model_path", lambda spark, task: f"{scratch_dir}/model")
+    monkeypatch.setattr(selection_jobs, "classification_model_selection", select)
+    for folder in (sf001, sf001, sf01, sf01):
+        scored = selection_jobs.score_with_saved_model(spark, folder)
+        assert scored.count() == spark.read.parquet(f"{folder}/shopper_churn.parquet").count() and scored.where("prediction IS NULL").isEmpty()
+    assert selected == [sf001, sf01]

@@ -4,9 +4,11 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from mercato.operators import shop
+from mercato.operators import references, shop
 from mercato.plans import shop_jobs
+from mercato.sources.shop import SHOP_SCHEMAS
 from tests.helpers import assert_matches_sql
 
 ORDERED = {"best_sellers", "top_customers", "low_stock_alert", "monthly_discount_share",
@@ -120,3 +122,37 @@ def test_delivery_days_counts_midnights(spark):
         "order_id bigint, shipping_date timestamp_ntz, status string")
     rows = sorted([tuple(r) for r in shop.delivery_days(orders, ship).collect()], key=str)
     assert rows == sorted([(1, 1), (1, None)], key=str)
+
+
+@pytest.mark.parametrize("name,sql", [
+    ("repeat_purchase_gaps", shop.REPEAT_PURCHASE_GAPS_SQL), ("discount_uplift", shop.DISCOUNT_UPLIFT_SQL),
+    ("shop_references_check", references.SHOP_REFERENCES_SQL)])
+def test_newer_shop_queries_match_sql(spark, sf01, name, sql):
+    assert_matches_sql(getattr(shop_jobs, name)(spark, sf01), sf01, sql)
+
+
+def test_gaps_of_a_reseller_with_most_orders(spark):
+    """Made-up orders: one customer has thousands on two days, others few."""
+    rows = [(1, "2024-01-01 23:59:00")] * 3000 + [(1, "2024-01-02 00:01:00")] + [(2, "2024-01-05 10:00:00"), (2, "2024-01-15 09:00:00"), (3, "2024-02-01 00:00:00"), (None, "2024-01-01 00:00:00")]
+    orders = spark.createDataFrame(rows, "customer_id bigint, at string").selectExpr("customer_id", "cast(at AS timestamp_ntz) AS order_date")
+    assert [tuple(r) for r in shop.repeat_purchase_gaps(orders).collect()] == [("2024-01", 2, 3001, 0.0, 0.0)]
+
+
+def test_overlapping_discounts_count_once(spark):
+    stamp = lambda df, *names: df.withColumns({n: F.col(n).cast("timestamp_ntz") for n in names})
+    orders = stamp(spark.createDataFrame([(1, "2024-01-01"), (2, "2024-01-03"), (3, "2024-01-11")], "id bigint, order_date string"), "order_date")
+    lines = spark.createDataFrame([(1, 5, 8), (2, 5, 3), (2, 5, 3), (3, 5, None), (9, 5, 100), (2, 6, 1)], "order_id bigint, product_id bigint, quantity int")
+    products = spark.createDataFrame([(5, 50), (6, 60)], "id bigint, category_id bigint")
+    discounts = stamp(spark.createDataFrame([(5, None, True, "2024-01-02", "2024-01-04"), (None, 50, True, "2024-01-03", "2024-01-06"), (5, 50, True, "2023-01-01", "2023-02-01"),
+                                             (6, None, False, "2024-01-02", "2024-01-04"), (6, None, True, "2024-01-04", "2024-01-02"), (6, None, None, "2024-01-02", "2024-01-04")],
+                                            "product_id bigint, category_id bigint, is_active boolean, start_date string, end_date string"), "start_date", "end_date")
+    assert [tuple(r) for r in shop.discount_uplift(orders, lines, products, discounts).collect()] == [(5, 4.0, 6.0, 6, 8, 1.5, 8 / 6, 1.5 / (8 / 6))]
+
+
+def test_dangling_rows_are_set_aside_whole(spark, sf01, scratch_dir):
+    found = {(r.child_table, r.child_column): r.n_dangling for r in shop_jobs.shop_references_check(spark, sf01, scratch_dir).collect()}
+    for (child, column), n in found.items():
+        aside = spark.read.parquet(f"{scratch_dir}/{child}")
+        assert aside.columns == [*spark.read.parquet(f"{sf01}/{child}.parquet").select(*[f.name for f in SHOP_SCHEMAS[child].fields]).columns, "failed_column", "parent_table"]
+        assert aside.where(F.col("failed_column") == column).count() == n
+    assert found["order_details", "product_id"] > 0
