@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from mercato.functions.columns import ratio_half_up
 from mercato.operators.neighbors import approximate_neighbors, nearest_neighbors, sparse_vectors
 
 
@@ -130,11 +131,12 @@ FROM ranked WHERE rank <= 2
 
 
 def active_reviews(reviews: DataFrame, products: DataFrame, above: int = 25,
-                   by: str = "customer_id") -> DataFrame:
+                   by: str = "customer_id", also: tuple[str, ...] = ()) -> DataFrame:
     """Reviews with product names, kept for groups of ``by`` with more than ``above`` review rows.
 
     Rows are counted per group with partial aggregation; the qualifying keys then semi-join the
     log, so a reviewer with a third of all reviews is split across tasks, not gathered in one.
+    ``also`` names further columns of ``reviews`` to keep.
     """
     if by not in ("customer_id", "product_id"):
         raise ValueError("by must be 'customer_id' or 'product_id'")
@@ -142,7 +144,7 @@ def active_reviews(reviews: DataFrame, products: DataFrame, above: int = 25,
     names = products.select(F.col("id").alias("product_id"), "name")
     return (reviews.join(keys, by, "left_semi")
             .join(names, "product_id")
-            .select(F.col("id").alias("review_id"), "customer_id", "product_id", "name", "rating"))
+            .select(F.col("id").alias("review_id"), "customer_id", "product_id", "name", "rating", *also))
 
 
 def rating_matrix(active: DataFrame, item: str = "product_id") -> DataFrame:
@@ -220,6 +222,85 @@ def recommend_all(active: DataFrame, neighbors: DataFrame, n_neighbors: int = 2,
     return rank_votes(candidate_products(active, neighbors, n_neighbors, min_rating), n_recommendations)
 
 
+def neighbor_votes(active: DataFrame, neighbors: DataFrame, min_rating: int = 4) -> DataFrame:
+    """Votes of each neighbour for each name that the customer hasn't reviewed: ``customer_id, neighbor_rank, name, votes``.
+
+    The votes of the first n neighbours are those with a rank up to n, so one table answers for every
+    number of neighbours. Reviews are counted per reviewer and name before they are joined.
+    """
+    liked = (active.where((F.col("rating") >= min_rating) & F.col("name").isNotNull())
+             .groupBy(F.col("customer_id").alias("neighbor_id"), "name").agg(F.count("*").alias("votes")))
+    seen = active.where(F.col("name").isNotNull()).select("customer_id", "name").distinct()
+    return (neighbors.select("customer_id", "neighbor_id", F.col("rank").alias("neighbor_rank")).join(liked, "neighbor_id")
+            .join(seen, ["customer_id", "name"], "left_anti").select("customer_id", "neighbor_rank", "name", "votes"))
+
+
+def _top_names(votes: DataFrame, n: int, keys: list[str]) -> DataFrame:
+    """The ``n`` names with most votes per ``keys``, ties by name, with their ``rank``."""
+    w = Window.partitionBy(*keys).orderBy(F.col("votes").desc(), F.col("name"))
+    return votes.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= n)
+
+
+def serving_table(matrix: DataFrame, votes: DataFrame, buckets: int) -> DataFrame:
+    """All that answers a request, by customer: ``neighbor_votes`` and a row without name for every known customer.
+
+    Stored by ``bucket`` (see :func:`customer_bucket`), a request reads its customers' buckets only.
+    """
+    known = known_customers(matrix).select("customer_id", F.lit(0).alias("neighbor_rank"), F.lit(None).cast("string").alias("name"), F.lit(0).cast("long").alias("votes"))
+    return known.unionByName(votes).withColumn("bucket", customer_bucket(buckets))
+
+
+def customer_bucket(buckets: int):
+    return F.pmod(F.xxhash64(F.col("customer_id").cast("long")), F.lit(buckets)).cast("int")
+
+
+def answer_requests(serving: DataFrame, requests: DataFrame, buckets: int, n_neighbors: int = 3, n_recommendations: int = 3) -> DataFrame:
+    """Recommendations for each distinct ``customer_id`` of ``requests`` from a stored ``serving_table``.
+
+    Returns ``customer_id, status, rank, name, votes``. A customer's names have the status
+    ``recommended``; a customer without any has one row, ``none`` if known and ``unknown`` otherwise.
+    """
+    asked = requests.select(F.col("customer_id").cast("long").alias("customer_id")).distinct().withColumn("bucket", customer_bucket(buckets))
+    found = asked.join(serving.where(F.col("neighbor_rank") <= n_neighbors), ["bucket", "customer_id"], "left")
+    votes = found.groupBy("customer_id", "name").agg(F.sum("votes").alias("votes"), F.max("neighbor_rank").isNotNull().alias("known"))
+    # a known customer's row without a name has no votes, so it comes behind all names and shows only if there is none
+    top = _top_names(votes, n_recommendations, ["customer_id"]).where("name IS NOT NULL OR rank = 1")
+    named = F.col("name").isNotNull()
+    status = F.when(named, "recommended").when(F.col("known"), "none").otherwise("unknown")
+    return top.select("customer_id", status.alias("status"), F.when(named, F.col("rank")).alias("rank"), "name", F.when(named, F.col("votes")).alias("votes"))
+
+
+def hide_latest_liked(active: DataFrame, min_rating: int = 4) -> tuple[DataFrame, DataFrame]:
+    """Withhold from each customer the name liked last: ``(customer_id, hidden)``, and the log without those rows.
+
+    ``active`` also has ``review_date``; of reviews at the same time the one with the larger id is the latest.
+    """
+    liked = active.where((F.col("rating") >= min_rating) & F.col("name").isNotNull())
+    hidden = liked.groupBy("customer_id").agg(F.max_by("name", F.struct("review_date", "review_id")).alias("hidden"))
+    left = active.join(hidden, "customer_id", "left").where(~F.col("name").eqNullSafe(F.col("hidden")) | F.col("hidden").isNull())
+    return hidden, left.drop("hidden", "review_date")
+
+
+def hit_rates(votes: DataFrame, hidden: DataFrame, most_neighbors: int = 10, n_recommendations: int = 3) -> DataFrame:
+    """How often the ``hidden`` names are recommended, for 1 to ``most_neighbors`` neighbours.
+
+    ``votes`` are the ``neighbor_votes`` of the log without the hidden names. Returns ``n_neighbors,
+    tested_customers, served_customers, hits, hit_rate`` (in per cent).
+    """
+    spark = votes.sparkSession
+    tested = hidden.count()
+    counted = votes.join(hidden.select("customer_id"), "customer_id", "left_semi").withColumn(
+        "n_neighbors", F.explode(F.sequence("neighbor_rank", F.lit(most_neighbors)))).groupBy("n_neighbors", "customer_id", "name").agg(F.sum("votes").alias("votes"))
+    top = _top_names(counted, n_recommendations, ["n_neighbors", "customer_id"]).join(hidden, "customer_id")
+    served = top.groupBy("n_neighbors", "customer_id").agg(F.max((F.col("name") == F.col("hidden")).cast("long")).alias("hit"))
+    totals = served.groupBy("n_neighbors").agg(F.count("*").alias("served_customers"), F.sum("hit").alias("hits"))
+    rows = spark.range(1, most_neighbors + 1).select(F.col("id").cast("int").alias("n_neighbors"), F.lit(tested).cast("long").alias("tested_customers"))
+    none = F.lit(0).cast("long")
+    return (rows.join(totals, "n_neighbors", "left")
+            .select("n_neighbors", "tested_customers", F.coalesce("served_customers", none).alias("served_customers"), F.coalesce("hits", none).alias("hits"))
+            .withColumn("hit_rate", F.when(F.col("tested_customers") > 0, ratio_half_up(F.col("hits") * 100, F.col("tested_customers")))).orderBy("n_neighbors"))
+
+
 def recommend_products(active: DataFrame, matrix: DataFrame, customer_id: int, n_neighbors: int = 2,
                        n_recommendations: int = 3, neighbors: DataFrame | None = None,
                        min_rating: int = 4) -> DataFrame:
