@@ -2,14 +2,15 @@
 
 * :func:`monthly_orders_stream` - orders per month of order date, kept current as order rows land,
   however late. State is one row per month; each micro-batch upserts the months it touched.
-* :func:`product_ratings_stream` - per-product review count and rating average, upserted by
-  product as reviews land.
+* :func:`product_ratings_stream` - per-product review count and rating average, merged by product
+  into one table as reviews land.
 * :func:`delivery_days_stream` - delivered shipments matched to orders (a stream-static join),
   appended exactly once to a Parquet table.
 
-Upserted tables are written merge-on-read: micro-batch ``b`` writes the new values of the keys it
+The monthly table is written merge-on-read, as it gets a few rows a batch: micro-batch ``b`` writes the new values of the keys it
 touched to ``<table>/batch_id=b`` (overwriting that folder if the batch is replayed after a
 failure, so a replay never duplicates), and :func:`read_upserts` returns the latest value per key.
+The ratings table has a row per product in buckets of products, and a batch rewrites those it touches.
 Checkpoints live under the session's shared checkpoint folder, so a stopped job resumes exactly
 where it left off.
 """
@@ -26,6 +27,10 @@ from mercato.operators.shop import is_status
 from mercato.sources.shop import SHOP_SCHEMAS
 
 
+#: Buckets of a merged table; a batch rewrites those that hold one of its keys.
+MERGE_BUCKETS = 64
+
+
 def landing_stream(spark: SparkSession, table: str, source: str, files_per_batch: int | None = None) -> DataFrame:
     """Read a shop table's landing files (a folder or a glob) as a stream with its declared schema.
 
@@ -42,6 +47,29 @@ def _upsert_writer(table_path: str):
     return write
 
 
+def _merge_writer(table_path: str, checkpoint: str, key: str):
+    """Replace the rows of a batch's keys in the table, bucket by bucket; other buckets stay untouched.
+
+    The new buckets are first written whole beside the checkpoint. If a batch is replayed after its
+    buckets were written there, these are put in place again, as the table may hold only some of them."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark, staged = batch.sparkSession, f"{checkpoint.rstrip('/')}/merged/{batch_id}"
+        done = spark._jvm.org.apache.hadoop.fs.Path(f"{staged}/_SUCCESS")
+        if not done.getFileSystem(spark._jsc.hadoopConfiguration()).exists(done):
+            new = batch.withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(MERGE_BUCKETS)).cast("int")).persist()
+            touched = [row[0] for row in new.select("bucket").distinct().collect()]
+            try:
+                old = spark.read.schema(new.schema).parquet(table_path).where(F.col("bucket").isin(touched))
+                merged = old.join(new.select(key), key, "left_anti").unionByName(new)
+            except AnalysisException:  # the first batch
+                merged = new
+            merged.write.mode("overwrite").parquet(staged)
+            new.unpersist()
+        (spark.read.parquet(staged).repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("bucket").parquet(table_path))
+    return write
+
+
 def read_upserts(spark: SparkSession, table_path: str, keys: list[str], schema: str | None = None) -> DataFrame:
     """The current table: for every key, the row written by the latest micro-batch (an empty
     table of ``schema`` when no batch has written anything yet)."""
@@ -105,12 +133,15 @@ def product_ratings_stream(spark: SparkSession, source: str, table_path: str, ch
     per_product = (reviews.groupBy("product_id")
                    .agg(F.count("*").alias("review_rows"), F.count("rating").alias("total_reviews"),
                         F.sum("rating").alias("rating_sum")))
-    return _start(per_product, "update", checkpoint, once, foreach_batch=_upsert_writer(table_path))
+    return _start(per_product, "update", checkpoint, once, foreach_batch=_merge_writer(table_path, checkpoint, "product_id"))
 
 
 def read_product_ratings(spark: SparkSession, table_path: str) -> DataFrame:
-    cur = read_upserts(spark, table_path, ["product_id"],
-                       "product_id bigint, review_rows bigint, total_reviews bigint, rating_sum bigint")
+    schema = "product_id bigint, review_rows bigint, total_reviews bigint, rating_sum bigint"
+    try:
+        cur = spark.read.schema(schema).parquet(table_path)
+    except AnalysisException:  # no batch has written anything yet
+        cur = spark.createDataFrame([], schema)
     return cur.select("product_id", "review_rows", "total_reviews",
                       F.when(F.col("total_reviews") > 0, ratio_half_up(F.col("rating_sum"), F.col("total_reviews")))
                       .alias("average_rating")).orderBy("product_id")

@@ -67,6 +67,23 @@ def test_product_ratings_upsert(spark, sf01, scratch_dir):
     assert got == want
 
 
+def test_merged_rows_replace_their_keys_only(spark, scratch_dir):
+    """A replayed batch puts its own buckets in place again, also when the table had lost one."""
+    table, schema = f"{scratch_dir}/table", "product_id bigint, review_rows bigint, total_reviews bigint, rating_sum bigint"
+    write = jobs._merge_writer(table, f"{scratch_dir}/ck", "product_id")
+    rows = lambda: {r[0]: r[1] for r in jobs.read_product_ratings(spark, table).collect()}
+    assert rows() == {}
+    write(spark.createDataFrame([(k, 1, 1, 5) for k in range(200)], schema), 0)
+    second = spark.createDataFrame([(k, 2, 2, 9) for k in (3, 500)], schema)
+    write(second, 1)
+    expected = {**dict.fromkeys(range(200), 1), 3: 2, 500: 2}
+    assert rows() == expected
+    bucket = spark.read.parquet(table).where("product_id = 3").select("bucket").first()[0]
+    shutil.rmtree(f"{table}/bucket={bucket}")  # as if the job had died while it replaced this bucket
+    write(second, 1)
+    assert rows() == expected and spark.read.parquet(table).count() == 201
+
+
 def test_delivery_days_exactly_once(spark, sf01, scratch_dir):
     table, ck = os.path.join(scratch_dir, "table"), os.path.join(scratch_dir, "ck")
     orders = read_table(spark, sf01, "shop_orders")
