@@ -4,8 +4,7 @@ Every fitted step learns its statistics from training rows only (one aggregation
 applies them as plain column expressions, so applying a fitted step to other rows never changes
 it, and the fitted state can be written out as SQL (see :mod:`mercato.operators.pipeline`).
 
-Random choices (train/test split, folds, outlier sampling) come from a seeded hash of the row's
-values, never from partition layout: identical rows land on the same side, and the result is the
+Random choices of the split and the folds come from a seeded hash of the row's values, never from partition layout: identical rows land on the same side, and the result is the
 same however the input is ordered or partitioned.
 """
 
@@ -15,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mercato.functions.columns import FLOAT_TYPES, INTEGRAL_TYPES, NUMERIC_TYPES, col, is_missing, q
+from mercato.functions.columns import FLOAT_TYPES, NUMERIC_TYPES, col, is_missing, q
 
 TASKS = ("regression", "classification", "clustering")
 
@@ -312,15 +311,6 @@ def decode_labels(index_col, levels: list[str]):
     return F.element_at(F.array(*[F.lit(lv) for lv in levels]), index_col.cast("int") + 1)
 
 
-def numeric_feature_columns(df: DataFrame, columns: list[str]) -> list[str]:
-    return [c for c in columns if isinstance(df.schema[c].dataType, NUMERIC_TYPES)
-            and not isinstance(df.schema[c].dataType, T.BooleanType)]
-
-
-def is_integral(df: DataFrame, c: str) -> bool:
-    return isinstance(df.schema[c].dataType, INTEGRAL_TYPES)
-
-
 __all__ = ["coerce_types", "select_features", "resolve_features", "train_test_split", "assign_folds",
            "impute", "impute_categories", "expand_dates", "encode_categories", "target_encode",
            "encode_labels", "decode_labels", "fit_mean_imputer", "fit_mode_imputer", "q"]

@@ -14,6 +14,7 @@ from tests.helpers import assert_matches_sql
     ("active_reviews", rec.ACTIVE_REVIEWS_SQL),
     ("active_reviews_by_product", rec.ACTIVE_REVIEWS_BY_PRODUCT_SQL),
     ("rating_matrix", rec.RATING_MATRIX_SQL),
+    ("customer_vectors", rec.CUSTOMER_VECTORS_SQL),
     ("known_customers", rec.KNOWN_CUSTOMERS_SQL),
     ("similar_customers", rec.SIMILAR_CUSTOMERS_SQL),
     ("similar_customers_euclidean", rec.SIMILAR_CUSTOMERS_EUCLIDEAN_SQL),
