@@ -23,6 +23,8 @@ from mercato.session import fresh_subdir, ship_code, warehouse_dir
 
 #: Tokens after which a shard is closed; a longer document fills one alone.
 SHARD_TOKENS = 1 << 20
+#: Words whose ids a worker keeps, in about 400 MB.
+KEPT_WORDS = 1_700_000
 _HEADER = struct.Struct("<8s5q")
 _MAGIC = b"REPAIR01"
 
@@ -145,7 +147,7 @@ def write_token_archive(documents: DataFrame, folder: str, tokenizer: str, end_i
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, shards, ids, texts, tokens, total = TaskContext.get(), [], [], [], 0, 0
-        encoder = text_encoder(tokenizer)
+        encoder = text_encoder(tokenizer, KEPT_WORDS)
         for batch in batches:
             doc_ids = batch["doc_id"].to_pylist()
             for row, text in encoder.encode_all(batch["text"], end_id):
