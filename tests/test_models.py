@@ -176,6 +176,18 @@ def test_cluster_metrics_match_brute_force(spark):
     assert math.isclose(got["calinski_harabasz"], (between / 2) / (within / (len(x) - 3)), rel_tol=1e-9)
 
 
+def test_silhouette_exchanges_one_row_of_sums_for_a_block_that_meets_many():
+    """What crosses between tasks doesn't grow with the pairs of rows that are compared."""
+    rows = pd.DataFrame({"_rid": range(1000), "_cluster": [i % 3 for i in range(1000)], "x": [float(i % 89) for i in range(1000)]})
+    blocks = pd.concat(models._pack_rows(["x"], 20)(iter([rows])))
+    met = blocks.iloc[:1].merge(blocks[["x", "clusters"]].add_prefix("other_"), how="cross")
+    found = list(models._add_distances(1, {0: 0, 1: 1, 2: 2})(iter([met[:30], met[30:]])))
+    assert len(met) == 50 and len(found) == 1 and len(found[0]) == 1
+    first = rows[:20].sort_values("_cluster")
+    plain = [[(rows["x"][rows["_cluster"] == c] - x).abs().sum() for c in range(3)] for x in first["x"]]
+    np.testing.assert_allclose(found[0]["sums"][0].reshape(-1, 3), plain)
+
+
 def test_tree_jobs_beat_baselines(spark, sf01):
     out = model_jobs.fit_decision_tree(spark, sf01)
     reg = out.where("task = 'regression'").select("annual_spend", "prediction").toPandas()
