@@ -207,6 +207,12 @@ def test_boosting_error_never_rises(spark, sf01):
     assert err[-1] < err[0]
 
 
+def test_rows_in_one_piece_are_dealt_over_the_cores(spark):
+    pieces = models.spread(spark.range(0, 90_000, 1, 1)).groupBy(F.spark_partition_id()).count().collect()
+    assert len(pieces) == 4 and all(r["count"] == 22_500 for r in pieces)
+    assert models.spread(spark.range(0, 500, 1, 3)).rdd.getNumPartitions() == 1
+
+
 def test_infer_task(spark, sf01):
     got = {r["column"]: r["task"] for r in model_jobs.infer_task(spark, sf01).collect()}
     assert got["churned"] == "classification" and got["annual_spend"] == "regression"
