@@ -99,3 +99,17 @@ def test_a_saved_model_of_another_folder_is_not_used(spark, monkeypatch, scratch
         scored = selection_jobs.score_with_saved_model(spark, folder)
         assert scored.count() == spark.read.parquet(f"{folder}/shopper_churn.parquet").count() and scored.where("prediction IS NULL").isEmpty()
     assert selected == [sf001, sf01]
+
+
+def test_a_refit_keeps_its_prepared_rows_on_all_cores(spark, monkeypatch, scratch_dir):
+    """Fits pass over the rows many times: they are prepared once, and not left in the one piece that they came in."""
+    seen = []
+
+    def fit(family, task, train, cols, seed):
+        seen.append((train.rdd.getNumPartitions(), train.storageLevel.useMemory))
+        return pipeline._sql_model("1D AS prediction")
+
+    monkeypatch.setattr(pipeline, "fit_family", fit)
+    rows = spark.range(0, 50_000, 1, 1).select((F.col("id") % 17).cast("double").alias("a"), (F.col("id") % 5).cast("double").alias("y"))
+    pipeline.fit_and_save(rows, ["a"], "y", "regression", "baseline", scratch_dir + "/m", outliers=False)
+    assert seen == [(3, True)]
