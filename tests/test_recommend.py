@@ -142,7 +142,7 @@ def full_tile(customers: int = 2048, items: int = 60, catalogue: int = 2000) ->
     return pd.DataFrame(rows).assign(sq_norm=[float(r["vals"] @ r["vals"]) for r in rows])
 
 
-@pytest.mark.parametrize("metric, k", [("euclidean", 2), ("cosine", 2)])
+@pytest.mark.parametrize("metric, k", [("euclidean", 2), ("cosine", 2), ("cosine", 10)])
 def test_two_full_blocks_are_compared_in_little_memory(metric, k):
     tile = full_tile()
     tracemalloc.start()
