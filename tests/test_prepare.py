@@ -113,3 +113,14 @@ def test_remove_outliers_on_segments(spark, sf01):
     assert 0.04 * n <= n - k <= 0.06 * n
     big = df.where("Income > 300000").count()
     assert kept.where("Income > 300000").count() <= 0.1 * big
+
+
+def test_texts_that_look_unlike_numbers_are_not_cast(spark):
+    """A failed cast is slow, so types are decided after a look at the text; every text that can be cast must pass it."""
+    texts = ["1", " 7", "\t7", "7\t", "+5", "1d", "1.5f", "2e-5", "0x1p-3", "-inf", "+Infinity", "NaN", "1.e+5", ".5", "5.", "-.5e-3D", "2020-01-02", "no", "D23", "infinite", "1e", "--1"]
+    t = F.col("t")
+    cast = spark.createDataFrame([(x,) for x in texts], "t string").select(
+        "t", t.try_cast("bigint").isNotNull().alias("whole"), t.try_cast("double").isNotNull().alias("number"),
+        t.rlike(prep._MAYBE_WHOLE_RE).alias("maybe_whole"), t.rlike(prep._MAYBE_NUMBER_RE).alias("maybe_number")).collect()
+    assert all(r["maybe_whole"] >= r["whole"] and r["maybe_number"] >= r["number"] for r in cast)
+    assert not any(r["maybe_whole"] or r["maybe_number"] for r in cast if r["t"] in ("2020-01-02", "no", "D23"))
