@@ -113,3 +113,17 @@ def test_a_refit_keeps_its_prepared_rows_on_all_cores(spark, monkeypatch, scratc
     rows = spark.range(0, 50_000, 1, 1).select((F.col("id") % 17).cast("double").alias("a"), (F.col("id") % 5).cast("double").alias("y"))
     pipeline.fit_and_save(rows, ["a"], "y", "regression", "baseline", scratch_dir + "/m", outliers=False)
     assert seen == [(3, True)]
+
+
+def test_folds_that_run_side_by_side_share_the_cores(spark, monkeypatch):
+    """A fit passes over its rows hundreds of times, so ten folds at once must not have a task per core each."""
+    seen, fit = [], pipeline.fit_family
+
+    def watch(family, task, train, cols, seed):
+        seen.append(train.rdd.getNumPartitions())
+        return fit(family, task, train, cols, seed)
+
+    monkeypatch.setattr(pipeline, "fit_family", watch)
+    rows = spark.range(0, 90_000, 1, 4).select((F.col("id") % 10 + 1).cast("int").alias("fold"), (F.col("id") % 17).cast("double").alias("a"), (F.col("id") % 17).cast("double").alias("y"))
+    pipeline.cross_validate(rows, ["a"], "y", "regression", 10, ["baseline"], outliers=False)
+    assert seen == [1] * 10
