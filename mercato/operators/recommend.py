@@ -14,11 +14,17 @@ The pipeline is a chain of lazy DataFrames:
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from mercato.functions.columns import ratio_half_up
 from mercato.operators.neighbors import approximate_neighbors, nearest_neighbors, sparse_vectors
+from mercato.session import ship_code
 
 
 class UnknownCustomer(ValueError):
@@ -335,18 +341,51 @@ def most_active_customer(active: DataFrame, matrix: DataFrame) -> int | None:
 # --------------------------------------------------------------------------------------------
 
 
+#: Cells of the wide table that a task makes at a time.
+CELLS_AT_ONCE = 1_000_000
+
+
+def _widen(items: list, fill: str | None):
+    """Customers with their ``entries`` (item ``i``, value ``v``) as rows with a column per item."""
+    order = np.argsort(np.array(items))
+    ascending = np.array(items)[order]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        step = max(1, CELLS_AT_ONCE // len(items))
+        for batch in batches:
+            for start in range(0, len(batch), step):
+                part = batch.slice(start, step)
+                entries = part.column("entries")
+                rows = np.repeat(np.arange(len(part)), entries.value_lengths().to_numpy())
+                own, values = (entries.flatten().field(k) for k in ("i", "v"))
+                own = own.to_numpy(zero_copy_only=False)
+                place = np.minimum(np.searchsorted(ascending, own), len(items) - 1)
+                known = ascending[place] == own
+                source = np.full((len(items), len(part)), -1)
+                source[order[place[known]], rows[known]] = np.flatnonzero(known)
+                cells = values.take(pa.array(source.ravel(), mask=source.ravel() < 0))
+                cells = cells if fill is None else cells.fill_null(fill)
+                columns = [cells.slice(k * len(part), len(part)) for k in range(len(items))]
+                yield pa.RecordBatch.from_arrays([part.column("customer_id"), *columns], names=["customer_id", *map(str, items)])
+    return run
+
+
 def rating_pivot(matrix: DataFrame, items: list | None = None, fill: str | None = "") -> DataFrame:
     """The wide customer ratings table: one row per customer, one column per product id.
 
     ``items`` fixes the columns (default: every product in the matrix, ascending). With
     ``fill=""`` the cells are text and unrated cells are blank, as shown to users; with
     ``fill=None`` they stay doubles and unrated cells are null.
+
+    Only the ratings are exchanged and sorted, a list per customer; rows become wide at the end.
     """
     if items is None:
         items = [r[0] for r in matrix.select("product_id").distinct().orderBy("product_id").collect()]
-    wide = matrix.groupBy("customer_id").pivot("product_id", items).agg(F.first("rating"))
-    wide = wide.select("customer_id", *[F.col(f"`{i}`").alias(str(i)) for i in items])
-    if fill is None:
-        return wide.orderBy("customer_id")
-    cells = [F.coalesce(F.col(f"`{i}`").cast("string"), F.lit(fill)).alias(str(i)) for i in items]
-    return wide.select("customer_id", *cells).orderBy("customer_id")
+    if not items:
+        return matrix.select("customer_id").distinct().orderBy("customer_id")
+    ship_code(matrix.sparkSession)
+    kind = T.DoubleType() if fill is None else T.StringType()
+    entry = F.struct(F.col("product_id").alias("i"), F.col("rating").cast(kind).alias("v"))
+    lists = matrix.groupBy("customer_id").agg(F.collect_list(entry).alias("entries")).orderBy("customer_id")
+    schema = T.StructType([matrix.schema["customer_id"], *[T.StructField(str(i), kind) for i in items]])
+    return lists.mapInArrow(_widen(items, fill), schema)

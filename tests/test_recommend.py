@@ -167,3 +167,13 @@ def test_customers_in_the_same_buckets_are_compared_once(spark, monkeypatch):
 
 def test_tiles_are_dealt_to_many_tasks(spark):
     assert neighbors._in_tasks(spark.range(10), ["id"], 400).rdd.getNumPartitions() == 100
+
+
+def test_wide_ratings_are_exchanged_as_lists(spark):
+    """Only the last step makes a column per product, whose order the caller may choose; other products are left out."""
+    matrix = spark.createDataFrame([(2, 30, 4.5), (1, 10, 3.0), (1, 20, 5.0), (3, 99, 1.0)], "customer_id bigint, product_id bigint, rating double")
+    wide = rec.rating_pivot(matrix, [30, 10, 20])
+    assert wide.columns == ["customer_id", "30", "10", "20"]
+    assert [tuple(r) for r in wide.collect()] == [(1, "", "3.0", "5.0"), (2, "4.5", "", ""), (3, "", "", "")]
+    assert [tuple(r) for r in rec.rating_pivot(matrix, fill=None).collect()] == [(1, 3.0, 5.0, None, None), (2, None, None, 4.5, None), (3, None, None, None, 1.0)]
+    assert "pivotfirst" not in wide._jdf.queryExecution().toString()
