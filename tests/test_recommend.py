@@ -10,6 +10,7 @@ import pytest
 from mercato.operators import neighbors
 from mercato.operators import recommend as rec
 from mercato.plans import recommend_jobs
+from mercato.sources import files
 from tests.helpers import assert_matches_sql
 
 
@@ -177,3 +178,11 @@ def test_wide_ratings_are_exchanged_as_lists(spark):
     assert [tuple(r) for r in wide.collect()] == [(1, "", "3.0", "5.0"), (2, "4.5", "", ""), (3, "", "", "")]
     assert [tuple(r) for r in rec.rating_pivot(matrix, fill=None).collect()] == [(1, 3.0, 5.0, None, None), (2, None, None, 4.5, None), (3, None, None, None, 1.0)]
     assert "pivotfirst" not in wide._jdf.queryExecution().toString()
+
+
+def test_a_wide_ratings_file_is_read_without_a_copy_per_product(spark, scratch_dir):
+    with open(f"{scratch_dir}/wide.csv", "w") as f:
+        f.write("customer_id,20,10\n7,,4.5\n8,3.0,\n9,,\n")
+    long = files.read_rating_pivot(spark, f"{scratch_dir}/wide.csv")
+    assert sorted(tuple(r) for r in long.collect()) == [(7, 10, 4.5), (8, 20, 3.0)]
+    assert "Expand" not in long._jdf.queryExecution().toString()
